@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellar.operators.relational import number_rows
+
 TOKEN = r"[\p{L}\p{N}]+"
 _NOT_TOKEN = r"[^\p{L}\p{N}]"
 
@@ -248,23 +250,6 @@ def page_cursor(matches: DataFrame, order_cols: list[str], cursor: list | None,
     return rows.orderBy(*order_cols).limit(limit)
 
 
-def number_rows(df: DataFrame, order_cols: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``position`` (1-based) in the total order ``order_cols`` without a single-partition window.
-
-    Rows are range-partitioned by the order, numbered within their partition,
-    and shifted by the row counts of the partitions before them; that table has
-    one row per partition, so broadcasting it is bounded.
-    """
-    ranged = (df.repartitionByRange(partitions, *order_cols) if partitions
-              else df.repartitionByRange(*order_cols)).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.withColumn("_start", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
-    return (local.join(F.broadcast(starts.select("_part", "_start")), "_part")
-            .withColumn("position", (F.col("_start") + F.col("_local")).cast("int"))
-            .drop("_part", "_local", "_start"))
-
-
 def cursor_pages(matches: DataFrame, order_cols: list[str], page_size: int) -> DataFrame:
     """Every match with its ``page`` and ``position`` as a cursor walk would return them.
 
