@@ -148,3 +148,20 @@ def range_map(col: str | Column, lo, hi, target, default=None) -> Column:
     c = _c(col)
     other = c if default is None else F.lit(default)
     return F.when(c.isNull(), F.lit(None)).when(c.between(lo, hi), F.lit(target)).otherwise(other)
+
+
+def split_drop_trailing(col: str | Column, pattern: str) -> Column:
+    """Split on the regex ``pattern`` the way Java's String.split does: trailing empty pieces are
+    dropped, a value with no match is one piece ('' gives ['']), and a value made only of
+    separators gives no piece."""
+    c = _c(col)
+    parts = F.split(c, pattern, -1)
+    last = F.array_position(F.transform(F.reverse(parts), lambda x: x != ""), True)
+    return (F.when(c == "", F.array(F.lit("")))
+            .when(last == 0, F.array().cast("array<string>"))
+            .otherwise(F.slice(parts, 1, F.size(parts) - last + 1)))
+
+
+def fields_on_whitespace(col: str | Column) -> Column:
+    """The non-empty pieces of text split on runs of white space."""
+    return F.filter(F.split(_c(col), r"\s+", -1), lambda x: x != "")
