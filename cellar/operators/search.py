@@ -63,55 +63,70 @@ def phrase(col: str | Column, text: str) -> Column:
     return F.coalesce(F.lower(_c(col)).rlike(_token_run(words)), F.lit(False))
 
 
+def _positions_of(toks: Column, w: str) -> Column:
+    """Ascending token positions where ``w`` occurs."""
+    return F.filter(F.transform(toks, lambda x, i: F.when(x == w, i).otherwise(F.lit(-1))), lambda p: p >= 0)
+
+
+def _shifted(k: int):
+    return lambda p: p - k
+
+
+def _in_window(lo: Column, hi: Column):
+    return lambda p: (p >= lo) & (p <= hi)
+
+
 def proximity(col: str | Column, text: str, slop: int) -> Column:
     """Phrase within ``slop`` position moves: distinct positions p_i of terms 1..n with
     max(p_i - i) - min(p_i - i) <= slop.
 
-    Evaluated on token arrays with higher-order functions: for each anchor m,
-    term i must occur in positions [m + i, m + i + slop]. Terms that repeat in
-    the query need distinct positions, checked by counting occurrences.
+    The positions of each distinct term are computed once per document (bound
+    through a one-step ``aggregate``). The anchor m = min(p_i - i) is one of the
+    shifted positions; for each candidate anchor, term i needs a position in
+    [m + i, m + i + slop]. Terms that repeat in the query are given distinct
+    positions greedily. Documents missing a term are rejected by a cheap
+    regular expression before any tokenizing.
     """
     words = analyze(text)
     if not words:
         return F.lit(False)
-    toks = tokens(col)
     n = len(words)
     distinct_words = sorted(set(words))
+    slot = {w: f"p{k}" for k, w in enumerate(distinct_words)}
 
-    def window_has(m: Column, i: int) -> Column:
-        # get() is null outside the array, which never counts as a hit.
-        return F.exists(F.sequence(m + i, m + i + slop), lambda p: F.get(toks, p) == words[i])
-
-    def repeated_fits(m: Column, w: str) -> Column:
-        # Query indexes of a repeated term have windows of equal length with
-        # rising starts, so taking for each the first free position in order
-        # finds distinct positions whenever they exist.
-        conds, prev = [], None
-        for i in [k for k, x in enumerate(words) if x == w]:
-            pos = F.array_min(F.filter(F.sequence(m + i, m + i + slop), _free_hit(toks, w, prev)))
-            conds.append(pos.isNotNull())
-            prev = pos
-        return reduce(lambda a, b: a & b, conds)
-
-    def anchored(m: Column) -> Column:
+    def anchored(pos: Column, m: Column) -> Column:
         conds = []
         for w in distinct_words:
-            if words.count(w) > 1:
-                conds.append(repeated_fits(m, w))
-            else:
-                conds.append(window_has(m, words.index(w)))
+            ps = pos[slot[w]]
+            idx = [k for k, x in enumerate(words) if x == w]
+            if len(idx) == 1:
+                conds.append(F.exists(ps, _in_window(m + idx[0], m + idx[0] + slop)))
+                continue
+            # Windows of a repeated term have equal length and rising starts, so
+            # taking for each the first free position in order finds distinct
+            # positions whenever they exist.
+            prev = None
+            for i in idx:
+                window = _in_window(m + i, m + i + slop)
+                pick = window if prev is None else _after(window, prev)
+                chosen = F.array_min(F.filter(ps, pick))
+                conds.append(chosen.isNotNull())
+                prev = chosen
         return reduce(lambda a, b: a & b, conds)
 
+    def decide(pos: Column) -> Column:
+        anchors = F.array_distinct(F.concat(*[F.transform(pos[slot[words[i]]], _shifted(i)) for i in range(n)]))
+        return F.exists(anchors, lambda m: anchored(pos, m))
+
+    toks = tokens(col)
+    bound = F.struct(*[_positions_of(toks, w).alias(slot[w]) for w in distinct_words])
+    within = F.aggregate(F.array(F.lit(0)), bound, lambda acc, _: acc, decide)
     has_all = reduce(lambda a, b: a & b, [term(col, w) for w in distinct_words])
-    within = F.exists(F.sequence(F.lit(-(n + slop)), F.greatest(F.size(toks), F.lit(0))), anchored)
     return has_all & F.coalesce(within, F.lit(False))
 
 
-def _free_hit(toks: Column, w: str, prev: Column | None):
-    """Predicate on a position: the token there is ``w`` and it lies after ``prev``."""
-    if prev is None:
-        return lambda p: F.get(toks, p) == w
-    return lambda p: (F.get(toks, p) == w) & (p > prev)
+def _after(window, prev: Column):
+    return lambda p: window(p) & (p > prev)
 
 
 def wildcard_to_like(pattern: str) -> str:
