@@ -155,25 +155,27 @@ def window_join(spark: SparkSession, left_stream: DataFrame, right_stream: DataF
     """
     floor_t = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / step_s) * step_s)
 
-    def side(stream, topic, prefix, time_col, expand):
-        msgs = stream.where(F.col("topic") == topic).withColumn("text", F.col("value").cast("string"))
-        msgs = msgs.withColumn("_t", floor_t)
-        keys = MESSAGE_ID
-        if expand:
-            msgs = (msgs.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-                    .withColumn("_t", F.timestamp_seconds(F.unix_seconds("_t") + F.col("_k") * step_s)))
-            keys = MESSAGE_ID + ["_k"]
-        # The join time carries the only watermark; deduplication uses it too.
-        msgs = msgs.withColumnRenamed("_t", time_col).withWatermark(time_col, LATE).dropDuplicatesWithinWatermark(keys)
+    def side(stream, topic, prefix):
+        # The floored time carries the only watermark of the side; deduplication uses it.
+        msgs = (stream.where(F.col("topic") == topic).withColumn("text", F.col("value").cast("string"))
+                .withColumn(f"{prefix}_t", floor_t).withWatermark(f"{prefix}_t", LATE)
+                .dropDuplicatesWithinWatermark(MESSAGE_ID))
         valid, _ = valid_population(msgs)
-        return valid.select(F.col("state").alias("state" if expand else "right_state"),
+        return valid.select(F.col("state").alias(f"{prefix}_state"),
                             F.col("partition").alias(f"{prefix}_partition"), F.col("offset").alias(f"{prefix}_offset"),
                             F.col("city").alias(f"{prefix}_city"), F.col("population").alias(f"{prefix}_population"),
-                            time_col)
-
-    left = side(left_stream, "population", "left", "meet_t", True)
-    right = side(right_stream, "population_b", "right", "right_t", False)
-    pairs = left.join(right, (F.col("state") == F.col("right_state")) & (F.col("meet_t") == F.col("right_t")))
+                            f"{prefix}_t")
+
+    left = (side(left_stream, "population", "left")
+            .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+            .withColumn("meet_t", F.timestamp_seconds(F.unix_seconds("left_t") + F.col("_k") * step_s)).drop("_k"))
+    right = side(right_stream, "population_b", "right")
+    span = F.expr(f"INTERVAL {(batches - 1) * step_s} SECONDS")
+    # Equality on (state, meeting time) is the join key; the range on the two
+    # watermarked times lets each side's state expire.
+    pairs = left.join(right, (F.col("left_state") == F.col("right_state")) & (F.col("meet_t") == F.col("right_t"))
+                      & (F.col("left_t") >= F.col("right_t") - span) & (F.col("left_t") <= F.col("right_t")))
+    pairs = pairs.withColumnRenamed("left_state", "state")
     out = pairs.select("state", "left_partition", "left_offset", "left_city", "left_population",
                        "right_partition", "right_offset", "right_city", "right_population")
     run_available(out.writeStream.foreachBatch(BatchFolderSink(f"{root}/pairs")), f"{root}/checkpoint")

@@ -61,20 +61,49 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
     return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def _start(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None,
+           no_data_batches: bool) -> StreamingQuery:
+    """Start ``writer`` with per-query settings.
+
+    A query copies the session's settings when it starts, so these are set
+    only around ``start()``: ``state_partitions`` is the number of state store
+    partitions (fixed by the first run of a checkpoint); ``no_data_batches``
+    runs extra micro-batches without input only to evict expired state, which a
+    run over what is available now can leave to the next run.
+    """
+    spark = SparkSession.active()
+    wanted = {"spark.sql.streaming.noDataMicroBatches.enabled": str(no_data_batches).lower()}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    saved = {k: spark.conf.get(k, None) for k in wanted}
+    try:
+        for k, v in wanted.items():
+            spark.conf.set(k, v)
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None,
+                  no_data_batches: bool = False) -> StreamingQuery:
     """Run a query over everything available now (respecting rate limits), then stop; failures raise."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = _start(writer, checkpoint, state_partitions, no_data_batches)
     q.awaitTermination()
     return q
 
 
-def run_some_batches(writer: DataStreamWriter, checkpoint: str, batches: int, poll_s: float = 0.2) -> int:
+def run_some_batches(writer: DataStreamWriter, checkpoint: str, batches: int, poll_s: float = 0.2,
+                     state_partitions: int | None = None) -> int:
     """Start a query over what is available and stop it after ``batches`` micro-batches complete.
 
     Returns the number of batches that completed. A restart from the same
     checkpoint continues after the last committed batch.
     """
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = _start(writer, checkpoint, state_partitions, False)
     done = 0
     while q.isActive:
         done = len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0])
