@@ -10,6 +10,7 @@ rows with a null key always stay. Source deletes are not propagated.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,18 +56,15 @@ def archive_full(spark: SparkSession, source: DataFrame, archive_path: str) -> D
     return spark.read.schema(archive_schema).parquet(archive_path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "append",
-                      files_per_value: int = 4) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "append") -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
-    Rows are shuffled by the partition values plus a hash bucket of the whole
-    row, so each value is written by up to ``files_per_value`` tasks: a hot
-    value does not end up in one task, and a cold one does not scatter into
-    one small file per input split.
+    The rebalance hint shuffles rows by the partition values and lets adaptive
+    execution split a hot value over several tasks and merge small values, so
+    files come out near the advisory size instead of one per value and input
+    split.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    (df.repartition(*[F.col(c) for c in partition_cols], spread)
-       .write.mode(mode).partitionBy(*partition_cols).parquet(path))
+    df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 
 def archive_snapshot(spark: SparkSession, source: DataFrame, archive_path: str, run_date: str,
@@ -103,18 +101,29 @@ def archive_by_partition(spark: SparkSession, source: DataFrame, archive_path: s
     return rows
 
 
-def archive_incremental(archive: DataFrame, changes: DataFrame, key: str | list[str]) -> DataFrame:
+def archive_incremental(archive: DataFrame, changes: DataFrame, key: str | list[str],
+                        archive_is_distinct: bool = False) -> DataFrame:
     """Changed rows UNION the archived rows whose key matches no change.
 
     Positional set union with the changes' column names: rows identical in
     every column collapse, null keys never match. The change keys are reduced
     to distinct values first, so a hot key costs one row on that side; the
     adaptive planner broadcasts them when the day's changes are small.
+
+    When the archive is known to hold no repeated rows (every snapshot this
+    merge publishes), a kept archived row cannot equal a change (its key is
+    not a changed key), so only the changes and the null-key rows need
+    de-duplicating and the archive itself is never shuffled.
     """
     keys = [key] if isinstance(key, str) else list(key)
     change_keys = changes.select(*keys).dropna().distinct()
     kept = archive.join(change_keys, keys, "left_anti").select(*archive.columns)
-    return changes.union(kept).distinct()
+    if not archive_is_distinct:
+        return changes.union(kept).distinct()
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    keyed_changes = changes.where(~any_null).distinct()
+    null_rows = changes.where(any_null).union(kept.where(any_null)).distinct()
+    return keyed_changes.union(kept.where(~any_null)).union(null_rows)
 
 
 def merge_audit(spark: SparkSession, archive: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -185,7 +185,7 @@ def salt(key: str | list[str], buckets: int) -> Column:
 def salted_write(df: DataFrame, key: str | list[str], buckets: int, path: str) -> str:
     """Write ``df`` partitioned by a salt bucket of its key, spreading hot key ranges over buckets."""
     salted = df.withColumn("salt", salt(key, buckets))
-    salted.repartition(buckets, "salt").write.mode("errorifexists").partitionBy("salt").parquet(path)
+    salted.hint("rebalance", "salt").write.mode("errorifexists").partitionBy("salt").parquet(path)
     return path
 
 

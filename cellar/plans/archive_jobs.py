@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellar.operators import archive as A
 from cellar.session import work_dir
-from cellar.sources.tables import new_snapshot_id, publish_snapshot, read_latest_snapshot, read_table
+from cellar.sources.tables import (has_mark, latest_snapshot_path, mark, new_snapshot_id, publish_snapshot,
+                                  read_table)
+
+DISTINCT_MARK = "_DISTINCT_ROWS"
 
 RUN_DATE = "2026-03-14"
 MERGE_KEY = "user_id"
@@ -76,12 +79,17 @@ def merge_into_archive(spark: SparkSession, source: DataFrame, archive_root: str
     back. A rerun of the same date starts again from the snapshot before that
     date, so it publishes the same rows.
     """
-    previous = read_latest_snapshot(spark, archive_root, before=run_date)
-    if previous is None:
-        previous = spark.createDataFrame([], source.schema)
+    previous_path = latest_snapshot_path(spark, archive_root, before=run_date)
+    if previous_path is None:
+        previous, distinct = spark.createDataFrame([], source.schema), True
+    else:
+        previous = spark.read.schema(source.schema).parquet(previous_path)
+        distinct = has_mark(spark, previous_path, DISTINCT_MARK)
     changes = A.changed_rows(source, run_date)
-    merged = A.archive_incremental(previous.select(*source.columns), changes, key)
+    merged = A.archive_incremental(previous.select(*source.columns), changes, key, archive_is_distinct=distinct)
     path = publish_snapshot(merged, archive_root, new_snapshot_id(run_date))
+    # Every merged snapshot is a set, which lets the next merge skip de-duplicating the archive.
+    mark(spark, path, DISTINCT_MARK)
     return spark.read.schema(source.schema).parquet(path)
 
 

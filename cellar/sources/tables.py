@@ -63,6 +63,22 @@ def publish_snapshot(df: DataFrame, root: str, snapshot_id: str, partition_by: l
     return path
 
 
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Leave an empty marker file ``name`` in ``folder`` (a property of a written snapshot)."""
+    fs, hpath = _fs_and_path(spark, f"{folder.rstrip('/')}/{name}")
+    fs.create(hpath, True).close()
+
+
+def has_mark(spark: SparkSession, folder: str, name: str) -> bool:
+    return path_exists(spark, f"{folder.rstrip('/')}/{name}")
+
+
+def latest_snapshot_path(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """Path of the newest complete snapshot, optionally the newest one older than ``before``."""
+    names = [n for n in list_snapshots(spark, root) if before is None or n < before]
+    return snapshot_path(root, names[-1]) if names else None
+
+
 def read_latest_snapshot(spark: SparkSession, root: str, before: str | None = None) -> DataFrame | None:
     """The newest complete snapshot, optionally the newest one older than ``before``."""
     names = [n for n in list_snapshots(spark, root) if before is None or n < before]

@@ -53,3 +53,27 @@ def test_merge_odd_rows(spark):
     changes = spark.createDataFrame([(1, "a", 5), (9, "a", 6), (5, None, 2), (5, None, 2)], schema)
     got = sorted(A.archive_incremental(archive, changes, "user_id").collect())
     assert got == sorted([(1, "a", 5), (9, "a", 6), (5, None, 2), (2, "b", 1), (3, None, 1), (4, "c", 1)])
+
+
+def test_merge_on_distinct_snapshot_equals_full_union(spark, tables):
+    from cellar.session import work_dir
+    from cellar.sources.tables import publish_snapshot, read_table
+
+    root = work_dir(spark, "chain")
+    publish_snapshot(read_table(spark, tables, "stat_archive"), root, "0000-00-00")
+    src = read_table(spark, tables, "user_stats")
+    first = J.merge_into_archive(spark, src, root, "2026-03-13")
+    second = J.merge_into_archive(spark, src, root, "2026-03-14")
+    full = A.archive_incremental(first, A.changed_rows(src, "2026-03-14"), "user_id")
+    assert second.exceptAll(full).count() == 0 and full.exceptAll(second).count() == 0
+    assert second.count() == second.distinct().count()
+
+
+def test_distinct_archive_path_with_null_keys(spark):
+    # Made-up rows: a null-key change equal to an archived null-key row collapses.
+    schema = "id long, user_id string, n int"
+    archive = spark.createDataFrame([(3, None, 1), (2, "b", 1), (4, "c", 1)], schema)
+    changes = spark.createDataFrame([(3, None, 1), (7, "b", 2), (7, "b", 2), (8, None, 5)], schema)
+    fast = sorted(A.archive_incremental(archive, changes, "user_id", archive_is_distinct=True).collect(), key=repr)
+    slow = sorted(A.archive_incremental(archive, changes, "user_id").collect(), key=repr)
+    assert fast == slow
