@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.scalar import strict_integer
-from cellar.operators.relational import number_rows
+from cellar.operators.relational import number_rows, running_sum
 
 COLUMN = ["row_key", "family", "qualifier"]
 CELL = ["row_key", "family", "qualifier", "ts", "value"]
@@ -248,8 +248,8 @@ def increment(cells: DataFrame, increments: DataFrame) -> DataFrame:
     touched = cells.join(increments.select(*COLUMN).distinct(), COLUMN, "left_semi")
     start = newest(touched).select(*COLUMN, F.coalesce(decimal_value(), F.lit(0)).alias("_start"))
     amount = F.when(F.col("value").isNull(), F.lit(1)).otherwise(decimal_value())
-    w = Window.partitionBy(*COLUMN).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = increments.select("seq", *COLUMN, F.sum(amount).over(w).alias("_sum"))
+    requests = increments.select("seq", *COLUMN, amount.alias("_amount"))
+    running = running_sum(requests, COLUMN, ["seq"], "_amount", "_sum")
     return (running.join(start, COLUMN, "left")
             .select("seq", *COLUMN, (F.coalesce("_start", F.lit(0)) + F.col("_sum")).cast("bigint").alias("result")))
 
@@ -306,17 +306,23 @@ def retention(cells: DataFrame, policies: dict[str, dict], as_of_ms: int) -> Dat
     """Keep a version when rank <= max_versions and (unexpired or rank <= min_versions).
 
     ``policies`` maps family to {max_versions, ttl_ms (None: never), min_versions}.
-    Families without a policy keep every version.
+    Families with a policy are ranked with a constant cut-off (the largest
+    max_versions), so Spark trims each column to that many versions before the
+    shuffle; families without a policy keep every version.
     """
-    ranked = rank_versions(cells)
-    keep = F.lit(True)
+    fam = F.col("family")
+    limited = cells.where(fam.isin(list(policies)))
+    cap = max(p.get("max_versions", NO_BOUND) for p in policies.values())
+    ranked = rank_versions(limited, cap if cap < NO_BOUND else None)
+    keep = F.lit(False)
     for family, p in policies.items():
         fam_keep = F.col("version") <= p.get("max_versions", NO_BOUND)
         if p.get("ttl_ms") is not None:
             fresh = F.col("ts") >= F.lit(as_of_ms - p["ttl_ms"])
             fam_keep = fam_keep & (fresh | (F.col("version") <= p.get("min_versions", 0)))
-        keep = F.when(F.col("family") == family, fam_keep).otherwise(keep)
-    return ranked.where(keep).withColumn("version", F.col("version").cast("int"))
+        keep = F.when(fam == family, fam_keep).otherwise(keep)
+    others = rank_versions(cells.where(~fam.isin(list(policies))))
+    return ranked.where(keep).unionByName(others).withColumn("version", F.col("version").cast("int"))
 
 
 def drop_family(cells: DataFrame, family: str) -> DataFrame:

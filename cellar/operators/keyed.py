@@ -42,20 +42,23 @@ def upsert_columns(base: DataFrame, rows: DataFrame, key: str | list[str], order
     """Upsert naming only ``columns``: those are replaced (an explicit null too), others keep their values.
 
     A new key gets nulls in the columns it does not name. The batch is reduced
-    to one row per key by ``order`` first.
+    to one row per key by ``order`` first. Existing rows take a left join to
+    the batch (which the adaptive planner broadcasts when the batch is small,
+    leaving the base unshuffled); new keys are the batch keys missing from the base.
     """
     keys = _keys(key)
-    winners = latest_per_key(rows, keys, order).select(*keys, *columns).withColumn("_in_batch", F.lit(True))
-    joined = base.alias("b").join(winners.alias("w"), keys, "full_outer")
-    out = []
-    for c in base.columns:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in columns:
-            out.append(F.when(F.col("w._in_batch"), F.col(f"w.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
-        else:
-            out.append(F.col(f"b.{c}").alias(c))
-    return joined.select(*out)
+    winners = latest_per_key(rows, keys, order).select(*keys, *columns)
+    flagged = winners.withColumn("_in_batch", F.lit(True))
+    joined = base.alias("b").join(flagged.alias("w"), keys, "left")
+    updated = joined.select(*[
+        F.col(c) if c in keys else
+        (F.when(F.col("w._in_batch"), F.col(f"w.{c}")).otherwise(F.col(f"b.{c}")) if c in columns
+         else F.col(f"b.{c}")).alias(c)
+        for c in base.columns])
+    new = winners.join(base.select(*keys), keys, "left_anti")
+    inserted = new.select(*[F.col(c) if c in keys or c in columns
+                            else F.lit(None).cast(base.schema[c].dataType).alias(c) for c in base.columns])
+    return updated.unionByName(inserted)
 
 
 def update(base: DataFrame, predicate: str | Column, assignments: dict[str, Column]) -> DataFrame:

@@ -81,3 +81,23 @@ def test_mutations_against_dictionary_model(spark):
     }
     inc = sorted((r.seq, r.result) for r in W.increment(cells, muts.where("op = 'increment'")).collect())
     assert inc == [(2, 7), (3, 8)]
+
+
+def test_running_sum_spans_partitions(spark):
+    import random
+
+    from cellar.operators.relational import running_sum
+
+    random.seed(3)
+    # One hot group and many small ones, with null amounts mixed in.
+    rows = [("hot" if random.random() < 0.5 else f"g{random.randint(0, 40)}", i,
+             None if random.random() < 0.2 else random.randint(-5, 9)) for i in range(3000)]
+    rows += [("nulls", 5000 + i, None) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, seq long, v long")
+    got = {r.seq: r.running for r in running_sum(df, ["g"], ["seq"], "v", partitions=7).collect()}
+    totals, want = {}, {}
+    for g, seq, v in sorted(rows, key=lambda r: r[1]):
+        if v is not None:
+            totals[g] = totals.get(g, 0) + v
+        want[seq] = totals.get(g)
+    assert got == want
