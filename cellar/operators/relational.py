@@ -35,6 +35,16 @@ def group_count(df: DataFrame, key: list[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
 
 
+def order_by(df: DataFrame, keys: list[str | Column]) -> DataFrame:
+    """Global sort (range-partitioned, so no single task sorts everything)."""
+    return df.orderBy(*keys)
+
+
+def limit_rows(df: DataFrame, n: int, order: list[str | Column] | None = None) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` in ``order`` (a top-n, not a full sort)."""
+    return df.limit(n) if order is None else df.orderBy(*order).limit(n)
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row with the global row count."""
     return df.agg(F.count(F.lit(1)).alias("count"))
@@ -103,3 +113,8 @@ def time_series(df: DataFrame, time_col: str, series_cols: list[str], start, end
     t = F.date_trunc(bucket, F.col(time_col)).alias(bucket)
     agg = F.count(F.lit(1)) if value is None else F.sum(value)
     return rows.groupBy(t, *series_cols).agg(agg.alias(value_name))
+
+
+def wide_series(long: DataFrame, time_col: str, series_col: str, value_col: str, series: list) -> DataFrame:
+    """One column per series value (listed, so no extra pass discovers them), one row per time."""
+    return long.groupBy(time_col).pivot(series_col, series).agg(F.first(value_col))

@@ -57,6 +57,20 @@ def create_table(spark: SparkSession, name: str, df: DataFrame, partition_by: li
     w.saveAsTable(name)
 
 
+def table_insert_values(spark: SparkSession, name: str, schema: str, rows: list[tuple]) -> DataFrame:
+    """Create a managed Parquet table ``name`` (if missing) and append literal rows in one insert."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(name)} ({schema}) USING parquet")
+    target = spark.table(name).schema
+    spark.createDataFrame(rows, target).write.insertInto(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows a table or view of this (optionally qualified) name."""
+    return spark.catalog.tableExists(name)
+
+
 def table_overwrite(spark: SparkSession, df: DataFrame, name: str, files: int | None = None) -> DataFrame:
     """Replace every row of an existing table with ``df`` (by position) and read it back.
 

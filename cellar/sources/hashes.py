@@ -11,6 +11,11 @@ from cellar.functions.scalar import strict_integer
 HASH_SCHEMA = "key string, fields map<string,string>, expires_at timestamp"
 
 
+def spark_schema(ddl: str) -> T.StructType:
+    """A StructType from a DDL column list such as 'a bigint, b string'."""
+    return T.StructType.fromDDL(ddl)
+
+
 def to_hashes(df: DataFrame, table: str, key_col: str, expires_at: Column | None = None) -> DataFrame:
     """Each row as a hash under ``table:<key value>``; fields hold every column as text, nulls left out."""
     pairs = []
@@ -30,9 +35,23 @@ def glob_to_like(pattern: str) -> str:
     return "".join(out)
 
 
-def scan(hashes: DataFrame, key_pattern: str, schema: str | T.StructType) -> DataFrame:
-    """Hashes whose key matches the glob, their fields typed by ``schema``; a missing or bad field is null."""
-    st = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+def infer_schema(hashes: DataFrame, key_pattern: str) -> T.StructType:
+    """String columns for every field name used by the matching hashes, sorted by name.
+
+    Only the distinct field names reach the driver.
+    """
+    hits = hashes.where(F.col("key").like(glob_to_like(key_pattern)))
+    names = sorted(r[0] for r in hits.select(F.explode(F.map_keys("fields"))).distinct().collect())
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+
+def scan(hashes: DataFrame, key_pattern: str, schema: str | T.StructType | None = None) -> DataFrame:
+    """Hashes whose key matches the glob, their fields typed by ``schema`` (inferred as strings when
+    omitted); a missing or bad field is null."""
+    if schema is None:
+        st = infer_schema(hashes, key_pattern)
+    else:
+        st = spark_schema(schema) if isinstance(schema, str) else schema
     hits = hashes.where(F.col("key").like(glob_to_like(key_pattern)))
     cols = []
     for f in st.fields:

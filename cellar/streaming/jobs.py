@@ -323,15 +323,25 @@ def rekey_relay(spark: SparkSession, stream: DataFrame, root: str, topic: str =
     return spark.read.parquet(path).select("key", "value")
 
 
-def rows_to_table(spark: SparkSession, stream: DataFrame, root: str, table: str) -> DataFrame:
-    """Insert each valid population message as a row of ``table`` (at least once)."""
+def rows_to_table(spark: SparkSession, stream: DataFrame, root: str, table: str,
+                  jdbc_url: str | None = None, jdbc_props: dict | None = None) -> DataFrame | None:
+    """Insert each valid population message as a row of ``table`` (at least once: a replayed batch
+    inserts again). With ``jdbc_url`` the table is in a relational database, appended in batches."""
+    from cellar.sources.jdbc import jdbc_append
+
     msgs = topic_text(stream, "population")
 
     def insert(b, batch_id):
         valid, _ = valid_population(b)
-        valid.select("state", "city", "population").write.insertInto(table)
+        rows = valid.select("state", "city", "population")
+        if jdbc_url:
+            jdbc_append(rows, jdbc_url, table, jdbc_props)
+        else:
+            rows.write.insertInto(table)
 
     run_available(msgs.writeStream.foreachBatch(insert), f"{root}/checkpoint")
+    if jdbc_url:
+        return None
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

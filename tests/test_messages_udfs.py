@@ -56,3 +56,19 @@ def test_udaf_two_phase_matches_direct(spark, tables):
     assert set(got) == set(sums)
     for k, s in sums.items():
         assert math.isclose(got[k], math.sqrt(s), rel_tol=1e-9)
+
+
+def test_wide_series_and_limits(spark):
+    import datetime as dt
+
+    from cellar.operators import relational as R
+
+    rows = [(dt.datetime(2026, 3, 2, h, m), t) for h in range(3) for m in (1, 30) for t in ("a", "b") if (h, t) != (1, "b")]
+    df = spark.createDataFrame(rows, "ts timestamp, topic string")
+    long = R.time_series(df, "ts", ["topic"], dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2, 2), bucket="hour",
+                         value_name="n")
+    wide = {r.hour.hour: (r.a, r.b) for r in R.wide_series(long, "hour", "topic", "n", ["a", "b"]).collect()}
+    assert wide == {0: (2, 2), 1: (2, None)}
+    top = [r.topic for r in R.limit_rows(df, 3, [F.col("ts").desc(), "topic"]).collect()]
+    assert top == ["a", "b", "a"]
+    assert R.count_rows(df).collect()[0][0] == len(rows)

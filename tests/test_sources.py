@@ -71,3 +71,22 @@ def test_hash_scan_odd_fields(spark):
                                     ("u:1", {"a": "5"}, None)], H.HASH_SCHEMA)
     got = sorted((tuple(r) for r in H.scan(hashes, "t:*", "a bigint, b string").collect()), key=repr)
     assert got == [(1, "x"), (None, None)]
+
+
+def test_insert_values_and_exists(spark, tmp_path):
+    ns = C.fresh_namespace(spark, "vals", str(tmp_path))
+    name = f"{ns}.store_sales"
+    assert not C.table_exists(spark, name)
+    out = C.table_insert_values(spark, name, "item string, qty int, price decimal(7,2)",
+                                [("a", 1, __import__("decimal").Decimal("2.50")), ("b", None, None)])
+    assert C.table_exists(spark, name)
+    assert sorted(tuple(r) for r in out.collect() if r.qty) == [("a", 1, __import__("decimal").Decimal("2.50"))]
+    assert out.count() == 2
+
+
+def test_hash_scan_infers_string_columns(spark):
+    hashes = spark.createDataFrame([("t:1", {"a": "1", "b": "x"}, None), ("t:2", {"c": "z"}, None),
+                                    ("u:1", {"d": "5"}, None)], H.HASH_SCHEMA)
+    out = H.scan(hashes, "t:*")
+    assert out.columns == ["a", "b", "c"]
+    assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted([("1", "x", None), (None, None, "z")], key=repr)
