@@ -378,6 +378,15 @@ def scan_pages(cells: DataFrame, page_size: int) -> DataFrame:
     return numbered.select("row_key", page.alias("page"), "cells")
 
 
+def row_sizes(cells: DataFrame) -> DataFrame:
+    """Per row key: families, columns, cell versions and value bytes, to spot hot rows before splitting."""
+    return cells.groupBy("row_key").agg(
+        F.count_distinct("family").alias("families"),
+        F.count_distinct("family", "qualifier").alias("columns"),
+        F.count(F.lit(1)).alias("versions"),
+        F.sum(F.length("value")).cast("bigint").alias("value_bytes"))
+
+
 def per_day(cells: DataFrame) -> DataFrame:
     """Cell versions and distinct row keys per UTC day of ts (epoch ms)."""
     day = F.date_format(F.timestamp_millis(F.col("ts")), "yyyy-MM-dd").alias("day")

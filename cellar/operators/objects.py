@@ -166,6 +166,12 @@ def bucket_counts(registry: DataFrame, catalog: DataFrame) -> DataFrame:
     return registry.join(counts, "name", "left").withColumn("objects", F.coalesce("objects", F.lit(0)).cast("bigint"))
 
 
+def expired(objects: DataFrame, as_of: Column) -> DataFrame:
+    """Objects whose time-to-live (ms after ``created``) has run out at ``as_of``; a null ttl never expires."""
+    expires = F.timestamp_micros(F.unix_micros("created") + F.col("ttl").cast("bigint") * 1000)
+    return objects.where(F.col("ttl").isNotNull() & (expires <= as_of)).withColumn("expired_at", expires)
+
+
 def bucket_usage(buckets: DataFrame, objects: DataFrame, blobs: DataFrame) -> DataFrame:
     """Per registered bucket: objects, total and inline bytes, file objects and file objects without a blob."""
     with_blob = blobs.select("path").distinct().withColumn("_has_blob", F.lit(True))

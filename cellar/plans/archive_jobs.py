@@ -160,3 +160,27 @@ def merge_orders_and_report(spark: SparkSession, archive_path: str, changes: Dat
     merged = A.archive_incremental(archive, changes.select(*archive.columns), "o_orderkey")
     path = publish_snapshot(merged, snapshot_root, new_snapshot_id("orders"))
     return status_report(spark.read.parquet(path))
+
+
+CHANGED_COLUMNS_SQL = f"""
+WITH changes AS ({CHANGES_OF_RUN_DATE_SQL}),
+a AS (SELECT * FROM stat_archive WHERE user_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY last_update_time DESC NULLS LAST) = 1)
+SELECT c.*, list_filter([
+    CASE WHEN c.id IS DISTINCT FROM a.id THEN 'id' END,
+    CASE WHEN c.cc_id IS DISTINCT FROM a.cc_id THEN 'cc_id' END,
+    CASE WHEN c.join_hand_up_count IS DISTINCT FROM a.join_hand_up_count THEN 'join_hand_up_count' END,
+    CASE WHEN c.hand_up_count IS DISTINCT FROM a.hand_up_count THEN 'hand_up_count' END,
+    CASE WHEN c.join_vies_answer_count IS DISTINCT FROM a.join_vies_answer_count THEN 'join_vies_answer_count' END,
+    CASE WHEN c.vies_answer_count IS DISTINCT FROM a.vies_answer_count THEN 'vies_answer_count' END,
+    CASE WHEN c.create_time IS DISTINCT FROM a.create_time THEN 'create_time' END,
+    CASE WHEN c.last_update_time IS DISTINCT FROM a.last_update_time THEN 'last_update_time' END],
+  lambda x: x IS NOT NULL) AS changed_columns
+FROM changes c JOIN a ON a.user_id = c.user_id
+"""
+
+
+def archive_changed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each run-date change of an archived user_id: which columns differ from the newest archived row."""
+    changes = A.changed_rows(read_table(spark, tables_dir, "user_stats"), RUN_DATE)
+    return A.changed_columns(read_table(spark, tables_dir, "stat_archive"), changes, MERGE_KEY, "last_update_time")

@@ -307,3 +307,15 @@ def cells_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def get_requested_rows(spark: SparkSession, cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Newest info cells for each (position, row_key) request."""
     return W.get_rows(cells, requests, "info")
+
+
+ROW_SIZES_SQL = """
+SELECT row_key, count(DISTINCT family) AS families, count(DISTINCT (family, qualifier)) AS columns,
+       count(*) AS versions, CAST(sum(octet_length(value)) AS BIGINT) AS value_bytes
+FROM cells GROUP BY row_key
+"""
+
+
+def cells_row_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per row key: families, columns, versions and value bytes."""
+    return W.row_sizes(_cells(spark, tables_dir))

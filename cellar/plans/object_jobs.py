@@ -136,3 +136,16 @@ def objects_bucket_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registered bucket: object count, stored bytes by tier and missing payload files."""
     return O.bucket_usage(_t(spark, tables_dir, "buckets"), _t(spark, tables_dir, "objects"),
                           _t(spark, tables_dir, "object_blobs"))
+
+
+EXPIRED_OBJECTS_SQL = """
+SELECT bucket, key, created, ttl, make_timestamp(epoch_us(created) + CAST(ttl AS BIGINT) * 1000) AS expired_at
+FROM objects
+WHERE ttl IS NOT NULL AND epoch_us(created) + CAST(ttl AS BIGINT) * 1000 <= epoch_us(TIMESTAMPTZ '2026-03-16 00:00:00+00')
+"""
+
+
+def objects_expired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose time-to-live has run out by 2026-03-16 00:00 UTC (the TTL is kept as metadata)."""
+    return O.expired(_t(spark, tables_dir, "objects"), F.lit(dt.datetime(2026, 3, 16))) \
+        .select("bucket", "key", "created", "ttl", "expired_at")

@@ -77,3 +77,7 @@ def test_distinct_archive_path_with_null_keys(spark):
     fast = sorted(A.archive_incremental(archive, changes, "user_id", archive_is_distinct=True).collect(), key=repr)
     slow = sorted(A.archive_incremental(archive, changes, "user_id").collect(), key=repr)
     assert fast == slow
+
+
+def test_changed_columns(spark, tables):
+    assert_same(J.archive_changed_columns(spark, tables), tables, J.CHANGED_COLUMNS_SQL)

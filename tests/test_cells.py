@@ -101,3 +101,7 @@ def test_running_sum_spans_partitions(spark):
             totals[g] = totals.get(g, 0) + v
         want[seq] = totals.get(g)
     assert got == want
+
+
+def test_row_sizes(spark, tables):
+    assert_same(J.cells_row_sizes(spark, tables), tables, J.ROW_SIZES_SQL)

@@ -64,3 +64,7 @@ def test_files_as_uploads(spark, tmp_path):
     assert got == {"a.txt": (5, b"hello")}
     reasons = {r.name: r.reject_reason for r in O.ingest(up).collect()}
     assert reasons == {"a.txt": None}
+
+
+def test_expired(spark, tables):
+    assert_same(J.objects_expired(spark, tables), tables, J.EXPIRED_OBJECTS_SQL)
