@@ -71,31 +71,41 @@ def number_rows(df: DataFrame, order_cols: list[str], partitions: int | None = N
 
 def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str | Column,
                 name: str = "running", partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the rows of the same group up to this one in ``order_cols``.
+    """Add ``name``: the sum of ``value`` over the rows of the same group up to this one in ``order_cols``."""
+    return running_agg(df, group_cols, order_cols, value, "sum", name, partitions)
 
-    A segmented prefix sum that does not put a whole group in one task: rows
-    are range-partitioned by (group, order), summed within each (partition,
-    group) segment, and shifted by the totals of the same group's segments in
+
+def running_agg(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str | Column, op: str,
+                name: str = "running", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: ``op`` (sum, max or min) of ``value`` over the rows of the same group up to and
+    including this one in ``order_cols``; null until the group has seen a non-null value.
+
+    A segmented prefix computation that does not put a whole group in one
+    task: rows are range-partitioned by (group, order), aggregated within each
+    (partition, group) segment, and combined with the same group's segments in
     earlier partitions. A group spans at most every partition, so the window
-    over segment totals holds at most one row per partition per group.
+    over segment results holds at most one row per partition per group.
     """
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[op]
     v = F.col(value) if isinstance(value, str) else value
     keys = group_cols + order_cols
     ranged = (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)) \
         .withColumn("_part", F.spark_partition_id()).withColumn("_v", v)
     seg = ["_part", *group_cols]
     upto = Window.partitionBy(*seg).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum("_v").over(upto)).withColumn("_local_n", F.count("_v").over(upto))
-    totals = ranged.groupBy(*seg).agg(F.sum("_v").alias("_seg"), F.count("_v").alias("_seg_n"))
+    local = ranged.withColumn("_local", agg("_v").over(upto)).withColumn("_local_n", F.count("_v").over(upto))
+    totals = ranged.groupBy(*seg).agg(agg("_v").alias("_seg"), F.count("_v").alias("_seg_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = (totals.withColumn("_before", F.coalesce(F.sum("_seg").over(earlier), F.lit(0)))
+    before = (totals.withColumn("_before", agg("_seg").over(earlier))
               .withColumn("_before_n", F.coalesce(F.sum("_seg_n").over(earlier), F.lit(0))))
     shifted = local.alias("l").join(
         before.select(*seg, "_before", "_before_n").alias("b"),
         reduce(lambda a, b: a & b, [F.col(f"l.{c}").eqNullSafe(F.col(f"b.{c}")) for c in seg]), "inner")
-    # Like SQL's running sum: null until the group has seen a non-null value.
-    total = F.when(F.col("_before_n") + F.col("_local_n") > 0,
-                   F.col("_before") + F.coalesce(F.col("_local"), F.lit(0)))
+    if op == "sum":
+        combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    else:
+        combined = (F.greatest if op == "max" else F.least)(F.col("_before"), F.col("_local"))
+    total = F.when(F.col("_before_n") + F.col("_local_n") > 0, combined)
     return shifted.select(*[F.col(f"l.{c}") for c in df.columns], total.alias(name))
 
 

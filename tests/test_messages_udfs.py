@@ -72,3 +72,27 @@ def test_wide_series_and_limits(spark):
     top = [r.topic for r in R.limit_rows(df, 3, [F.col("ts").desc(), "topic"]).collect()]
     assert top == ["a", "b", "a"]
     assert R.count_rows(df).collect()[0][0] == len(rows)
+
+
+def test_late_arrivals(spark, tables):
+    assert_same(M.message_late_arrivals(spark, tables), tables, M.LATE_ARRIVALS_SQL)
+
+
+def test_running_max_and_min_brute_force(spark):
+    import random
+
+    from cellar.operators.relational import running_agg
+
+    random.seed(5)
+    # A hot group spread over several range partitions, nulls included.
+    rows = [("hot" if random.random() < 0.6 else f"g{random.randint(0, 9)}", i,
+             None if random.random() < 0.1 else random.randint(-50, 50)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    for op, fn in (("max", max), ("min", min)):
+        got = {r.o: r.running for r in running_agg(df, ["g"], ["o"], "v", op, partitions=6).collect()}
+        acc, want = {}, {}
+        for g, o, v in sorted(rows, key=lambda r: r[1]):
+            if v is not None:
+                acc[g] = v if g not in acc else fn(acc[g], v)
+            want[o] = acc.get(g)
+        assert got == want, op
