@@ -160,14 +160,15 @@ def unarchived(source: DataFrame, archive: DataFrame, key: str | list[str]) -> D
 
 def changed_columns(archive: DataFrame, changes: DataFrame, key: str, version_col: str) -> DataFrame:
     """For each change whose ``key`` has an archived row: the columns that differ from the newest
-    archived version (greatest ``version_col``, nulls lowest), compared null-safely.
+    archived version (greatest ``version_col``, then greatest row in column order; nulls lowest),
+    compared null-safely.
 
     The archive is first reduced to one row per key (a partial aggregate), so
     the comparison is a one-to-one join.
     """
     others = [c for c in changes.columns if c != key]
-    latest = (archive.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(F.col(version_col))).alias("_a"))
-              .where(F.col(key).isNotNull()))
+    newest = F.max(F.struct(F.col(version_col).alias("_version"), *[F.col(c) for c in others])).alias("_a")
+    latest = archive.where(F.col(key).isNotNull()).groupBy(key).agg(newest)
     diffs = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_a.{c}")), F.lit(c)) for c in others]),
                      lambda x: x.isNotNull())
     return changes.join(latest, key).select(*changes.columns, diffs.alias("changed_columns"))

@@ -165,7 +165,11 @@ def merge_orders_and_report(spark: SparkSession, archive_path: str, changes: Dat
 CHANGED_COLUMNS_SQL = f"""
 WITH changes AS ({CHANGES_OF_RUN_DATE_SQL}),
 a AS (SELECT * FROM stat_archive WHERE user_id IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY last_update_time DESC NULLS LAST) = 1)
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY last_update_time DESC NULLS LAST,
+                                 id DESC NULLS LAST, cc_id DESC NULLS LAST, join_hand_up_count DESC NULLS LAST,
+                                 hand_up_count DESC NULLS LAST, join_vies_answer_count DESC NULLS LAST,
+                                 vies_answer_count DESC NULLS LAST, create_time DESC NULLS LAST,
+                                 last_update_time DESC NULLS LAST) = 1)
 SELECT c.*, list_filter([
     CASE WHEN c.id IS DISTINCT FROM a.id THEN 'id' END,
     CASE WHEN c.cc_id IS DISTINCT FROM a.cc_id THEN 'cc_id' END,
