@@ -66,12 +66,15 @@ def to_table(cells: DataFrame, catalog: dict[str, tuple[str, bytes, str]]) -> Da
     Each column takes its cell's newest version; ``string`` decodes UTF-8,
     integer types parse decimal text strictly (anything else gives null).
     """
-    aggs = []
+    aggs, wanted = [], []
     for name, (family, qualifier, type_name) in catalog.items():
         match = (F.col("family") == family) & (F.col("qualifier") == blit(qualifier))
-        raw = F.max_by(F.col("value"), F.when(match, F.struct("ts", "value"))).alias(name)
-        aggs.append(raw)
-    wide = cells.groupBy("row_key").agg(*aggs)
+        wanted.append(match)
+        aggs.append(F.max_by(F.col("value"), F.when(match, F.struct("ts", "value"))).alias(name))
+    # Only the catalog's cells enter the (sort-based) aggregate; the filter reaches the scan. Every
+    # row key still gets a row, from a scan of the key column alone.
+    mapped = cells.where(reduce(lambda a, b: a | b, wanted)).groupBy("row_key").agg(*aggs)
+    wide = cells.select("row_key").distinct().join(mapped, "row_key", "left")
     out = [F.col("row_key")]
     for name, (_, _, type_name) in catalog.items():
         text = F.col(name).cast("string")

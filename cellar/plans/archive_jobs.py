@@ -70,16 +70,17 @@ WHERE NOT EXISTS (SELECT 1 FROM stat_archive a WHERE a.user_id = u.user_id)
 
 
 def merge_into_archive(spark: SparkSession, source: DataFrame, archive_root: str, run_date: str,
-                       key: str = MERGE_KEY) -> DataFrame:
+                       key: str = MERGE_KEY, initial: str | None = None) -> DataFrame:
     """One run of the incremental archive.
 
-    Reads the newest snapshot older than ``run_date`` (an empty table with the
-    source schema when there is none), merges the run date's changes into it,
+    Reads the newest snapshot older than ``run_date``; when there is none, the
+    existing archive table at ``initial`` is read in place (not copied), or an
+    empty table with the source schema is created. Merges the run date's changes into it,
     publishes the result as a new snapshot labelled ``run_date`` and reads it
     back. A rerun of the same date starts again from the snapshot before that
     date, so it publishes the same rows.
     """
-    previous_path = latest_snapshot_path(spark, archive_root, before=run_date)
+    previous_path = latest_snapshot_path(spark, archive_root, before=run_date) or initial
     if previous_path is None:
         previous, distinct = spark.createDataFrame([], source.schema), True
     else:
@@ -95,10 +96,9 @@ def merge_into_archive(spark: SparkSession, source: DataFrame, archive_root: str
 
 def incremental_archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the run date's user_stats changes into stat_archive by user_id; publish and read back."""
-    root = work_dir(spark, "stat_archive")
-    # The archive written by earlier runs becomes the snapshot before the run date.
-    publish_snapshot(read_table(spark, tables_dir, "stat_archive"), root, "0000-00-00")
-    return merge_into_archive(spark, read_table(spark, tables_dir, "user_stats"), root, RUN_DATE)
+    # The archive written by earlier runs is read in place as the state before the run date.
+    return merge_into_archive(spark, read_table(spark, tables_dir, "user_stats"), work_dir(spark, "stat_archive"),
+                              RUN_DATE, initial=f"{tables_dir.rstrip('/')}/stat_archive.parquet")
 
 
 def archive_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:

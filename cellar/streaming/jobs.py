@@ -145,7 +145,7 @@ def sliding_count(spark: SparkSession, stream: DataFrame, root: str, topic: str
 
 
 def window_join(spark: SparkSession, left_stream: DataFrame, right_stream: DataFrame, root: str,
-                step_s: int = 10, batches: int = 6) -> DataFrame:
+                step_s: int = 10, batches: int = 6, state_partitions: int | None = None) -> DataFrame:
     """Pair right records with left records of the same state from the current and previous
     ``batches - 1`` steps of ``step_s`` seconds (times floored to the step).
 
@@ -178,7 +178,8 @@ def window_join(spark: SparkSession, left_stream: DataFrame, right_stream: DataF
     pairs = pairs.withColumnRenamed("left_state", "state")
     out = pairs.select("state", "left_partition", "left_offset", "left_city", "left_population",
                        "right_partition", "right_offset", "right_city", "right_population")
-    run_available(out.writeStream.foreachBatch(BatchFolderSink(f"{root}/pairs")), f"{root}/checkpoint")
+    run_available(out.writeStream.foreachBatch(BatchFolderSink(f"{root}/pairs")), f"{root}/checkpoint",
+                  state_partitions=state_partitions)
     return read_batches(spark, f"{root}/pairs", "state string, left_partition int, left_offset bigint, "
                         "left_city string, left_population bigint, right_partition int, right_offset bigint, "
                         "right_city string, right_population bigint").drop("batch_id")
