@@ -70,12 +70,21 @@ def _t(spark, tables_dir, name):
 
 
 def objects_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate every upload; accepted records go to the catalog, rejected ones aside with their reason."""
+    """Validate every upload: accepted records are appended to the catalog, rejected uploads to a
+    rejects table with their reason; returns both, one row per upload."""
     records = O.ingest(_t(spark, tables_dir, "object_uploads"))
-    path = work_dir(spark, "ingested")
-    records.write.partitionBy("reject_reason").parquet(path)
-    out = spark.read.parquet(path)
-    return out.select("upload_id", "bucket", "tag", "name", "size", "ttl", "created", "key", "reject_reason")
+    root = work_dir(spark, "ingest")
+    accepted = records.where(F.col("reject_reason").isNull()) \
+        .select("upload_id", "bucket", "key", "tag", "name", "size", "ttl", "created", "content")
+    rejected = records.where(F.col("reject_reason").isNotNull()) \
+        .select("upload_id", "bucket", "tag", "name", "size", "ttl", "created", "reject_reason")
+    accepted.write.mode("append").parquet(f"{root}/catalog")
+    rejected.write.mode("append").parquet(f"{root}/rejects")
+    cols = ["upload_id", "bucket", "tag", "name", "size", "ttl", "created", "key", "reject_reason"]
+    catalog = spark.read.schema(accepted.schema).parquet(f"{root}/catalog") \
+        .withColumn("reject_reason", F.lit(None).cast("string"))
+    rejects = spark.read.schema(rejected.schema).parquet(f"{root}/rejects").withColumn("key", F.lit(None).cast("string"))
+    return catalog.select(*cols).unionByName(rejects.select(*cols))
 
 
 def objects_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
