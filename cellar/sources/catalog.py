@@ -96,8 +96,9 @@ def create_table_as(spark: SparkSession, stage: str, query: str, target: str) ->
 
 
 def partition_exists(spark: SparkSession, table: str, spec: dict) -> bool:
-    want = "/".join(f"{k}={v}" for k, v in spec.items())
-    return any(r[0] == want for r in spark.sql(f"SHOW PARTITIONS {_q(table)}").collect())
+    """Whether the named partition exists (the catalog lists only that partition)."""
+    part = ", ".join(f"{_q(k)} = {_lit(v)}" for k, v in spec.items())
+    return bool(spark.sql(f"SHOW PARTITIONS {_q(table)} PARTITION ({part})").take(1))
 
 
 def partition_overwrite(spark: SparkSession, df: DataFrame, table: str, spec: dict, create: bool = True) -> DataFrame:
