@@ -280,7 +280,7 @@ COMPARE_OPS = {
 
 
 def check(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """Judge conditional mutations against the cells as given: adds ``applied``.
+    """Check conditional mutations against the cells as given: adds ``applied``.
 
     The stored operand is the newest value of (row_key, condition family,
     condition qualifier). A null expected value tests absence; a missing cell
@@ -401,15 +401,15 @@ def mutate_rows(cells: DataFrame, mutations: DataFrame, now_ms: int) -> DataFram
 
     Writes become cells tagged with their seq (existing cells count as written
     before the batch); increments and appends write their final value at
-    ``now_ms``; a conditional put is judged against the cells as given; a delete
+    ``now_ms``; a conditional put is checked against the cells as given; a delete
     only removes cells written before it. Among writes to one coordinate the
     highest seq wins.
     """
     op = F.col("op")
     base = cells.select(*CELL, F.lit(-1).cast("bigint").alias("seq"))
     puts = mutations.where(op == "put").select(*COLUMN, F.coalesce("ts", F.lit(now_ms)).alias("ts"), "value", "seq")
-    judged = check(cells, mutations.where(op == "check_and_put"))
-    cputs = judged.where("applied").select(*COLUMN, F.coalesce("ts", F.lit(now_ms)).alias("ts"), "value", "seq")
+    checked = check(cells, mutations.where(op == "check_and_put"))
+    cputs = checked.where("applied").select(*COLUMN, F.coalesce("ts", F.lit(now_ms)).alias("ts"), "value", "seq")
     incs = mutations.where(op == "increment")
     inc_final = (increment(cells, incs).groupBy(*COLUMN).agg(F.max_by("result", "seq").alias("r"), F.max("seq").alias("seq"))
                  .select(*COLUMN, F.lit(now_ms).alias("ts"), F.col("r").cast("string").cast("binary").alias("value"), "seq"))

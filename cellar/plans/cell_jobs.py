@@ -252,13 +252,13 @@ def cells_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cells_check_and_put(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each conditional put applies; the applied puts are written into a new cell snapshot."""
     cells = _cells(spark, tables_dir)
-    judged = W.check(cells, _mutations(spark, tables_dir, "check_and_put"))
+    checked = W.check(cells, _mutations(spark, tables_dir, "check_and_put"))
     path = work_dir(spark, "checked")
-    judged.select("seq", "row_key", "family", "qualifier", "ts", "value", "applied").write.parquet(path)
-    judged = spark.read.parquet(path)
-    publish_snapshot(W.put(cells, judged.where("applied"), NOW_MS), work_dir(spark, "cells_checked"),
+    checked.select("seq", "row_key", "family", "qualifier", "ts", "value", "applied").write.parquet(path)
+    checked = spark.read.parquet(path)
+    publish_snapshot(W.put(cells, checked.where("applied"), NOW_MS), work_dir(spark, "cells_checked"),
                      new_snapshot_id("cells"))
-    return judged.select("seq", "applied")
+    return checked.select("seq", "applied")
 
 
 def cells_mutate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

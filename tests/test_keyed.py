@@ -29,7 +29,7 @@ def test_upsert_is_idempotent_and_keys_unique(spark, tables):
     assert once.groupBy(*J.POP_KEY).count().where("count > 1").count() == 0
 
 
-def test_reference_population_fixture(spark):
+def test_population_fixture(spark):
     base = spark.createDataFrame([("NY", "New York", 8143197), ("CA", "Los Angeles", 3844829)],
                                  "state string, city string, population bigint")
     ups = spark.createDataFrame([("CA", "San Jose", 912332, 1), ("CA", "San Jose", 10000000, 2)],
