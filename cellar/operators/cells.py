@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.scalar import strict_integer
-from cellar.operators.relational import number_rows, running_sum
+from cellar.operators.relational import number_rows, running_agg, running_sum
+from cellar.session import checkpoint_root
 
 COLUMN = ["row_key", "family", "qualifier"]
 CELL = ["row_key", "family", "qualifier", "ts", "value"]
@@ -198,49 +199,79 @@ def _bound() -> Column:
     return F.coalesce(F.col("ts"), F.lit(NO_BOUND))
 
 
-def delete(cells: DataFrame, deletes: DataFrame, seq_aware: bool = False) -> DataFrame:
+def delete(cells: DataFrame, deletes: DataFrame, versions_of: DataFrame | None = None) -> DataFrame:
     """Apply row, family, family-version, columns (all versions) and column (one version) deletes.
 
     ``ts`` on a delete is its bound (null: no bound); ``delete_column`` without
-    ts removes the column's newest version. Deletes are reduced per scope
-    before the anti-joins, so a hot row costs one row on the delete side. With
-    ``seq_aware`` both frames carry ``seq`` and a delete only reaches cells
-    written before it.
+    ts removes the column's newest version in ``versions_of`` (default: the
+    cells). Deletes are reduced per scope before the anti-joins, so a hot row
+    costs one row on the delete side.
     """
     op = F.col("op")
-    seq = ["seq"] if seq_aware else []
     out = cells
 
-    def reduce_bound(ops: str, keys: list[str]) -> DataFrame:
-        d = deletes.where(op == ops).select(*keys, _bound().alias("_t"), *seq)
-        if seq_aware:
-            return d.withColumnRenamed("seq", "_dseq")
-        return d.groupBy(*keys).agg(F.max("_t").alias("_t"))
-
     def anti(frame: DataFrame, d: DataFrame, keys: list[str], cond: Column) -> DataFrame:
-        if seq_aware:
-            cond = cond & (F.col("c.seq") < F.col("d._dseq"))
         on = reduce(lambda a, b: a & b, [F.col(f"c.{k}") == F.col(f"d.{k}") for k in keys]) & cond
         return frame.alias("c").join(d.alias("d"), on, "left_anti")
 
-    scopes = [("delete_row", ["row_key"]), ("delete_family", ["row_key", "family"]),
-              ("delete_columns", COLUMN)]
-    for name, keys in scopes:
-        out = anti(out, reduce_bound(name, keys), keys, F.col("c.ts") <= F.col("d._t"))
+    for name, keys in DELETE_SCOPES:
+        bounds = deletes.where(op == name).groupBy(*keys).agg(F.max(_bound()).alias("_t"))
+        out = anti(out, bounds, keys, F.col("c.ts") <= F.col("d._t"))
+    family_versions, column_versions = _exact_deletes(cells if versions_of is None else versions_of, deletes)
+    out = anti(out, family_versions.select(*FAMILY_VERSION).distinct(), FAMILY_VERSION, F.lit(True))
+    out = anti(out, column_versions.select(*COLUMN, "ts").distinct(), COLUMN + ["ts"], F.lit(True))
+    return out.select(*cells.columns)
+
+
+DELETE_SCOPES = [("delete_row", ["row_key"]), ("delete_family", ["row_key", "family"]), ("delete_columns", COLUMN)]
+FAMILY_VERSION = ["row_key", "family", "ts"]
 
-    exact_keys = ["row_key", "family", "ts"]
-    fam_ver = deletes.where((op == "delete_family_version") & F.col("ts").isNotNull()).select(*exact_keys, *seq)
-    fam_ver = fam_ver.withColumnRenamed("seq", "_dseq") if seq_aware else fam_ver.distinct()
-    out = anti(out, fam_ver, exact_keys, F.lit(True))
 
+def _exact_deletes(cells: DataFrame, deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exact-version deletes with their seq: (row_key, family, ts) for family versions and
+    (column, ts) for one version; a one-version delete without ts names its column's newest version."""
+    op = F.col("op")
+    fam_ver = deletes.where((op == "delete_family_version") & F.col("ts").isNotNull()).select(*FAMILY_VERSION, "seq")
     one = deletes.where(op == "delete_column")
-    at_ts = one.where(F.col("ts").isNotNull()).select(*COLUMN, "ts", *seq)
-    # A delete of one version without ts removes the column's newest version in the cells as given.
-    latest = (one.where(F.col("ts").isNull()).select(*COLUMN, *seq)
-              .join(cells.groupBy(*COLUMN).agg(F.max("ts").alias("ts")), COLUMN))
-    versions_hit = at_ts.unionByName(latest)
-    versions_hit = versions_hit.withColumnRenamed("seq", "_dseq") if seq_aware else versions_hit.distinct()
-    return anti(out, versions_hit, COLUMN + ["ts"], F.lit(True)).select(*cells.columns)
+    at_ts = one.where(F.col("ts").isNotNull()).select(*COLUMN, "ts", "seq")
+    newest_ts = (one.where(F.col("ts").isNull()).select(*COLUMN, "seq")
+                 .join(cells.join(one.select(*COLUMN).distinct(), COLUMN, "left_semi")
+                       .groupBy(*COLUMN).agg(F.max("ts").alias("ts")), COLUMN)
+                 .select(*COLUMN, "ts", "seq"))
+    return fam_ver, at_ts.unionByName(newest_ts)
+
+
+def delete_in_order(cells: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Deletes that reach only cells written before them: both frames carry ``seq``, existing
+    cells a negative one, and each (row_key, family, qualifier, ts) occurs once.
+
+    Existing cells precede every delete and take the reduced anti-joins of
+    ``delete``. For the batch's own writes, each scope's delete bounds become a
+    running maximum over descending seq (a segmented computation, so a hot row
+    is not compared pair by pair): a write is removed when a later delete of
+    its scope bounds its ts. Exact-version deletes keep only their latest seq
+    per version.
+    """
+    written = cells.where(F.col("seq") >= 0)
+    kept_base = delete(cells.where(F.col("seq") < 0), deletes, versions_of=cells)
+    op = F.col("op")
+    coord = COLUMN + ["ts"]
+    flagged = written
+    for i, (name, keys) in enumerate(DELETE_SCOPES):
+        w = written.select(*coord, "seq", F.lit(True).alias("_w"), F.lit(None).cast("bigint").alias("_b"))
+        d = deletes.where(op == name).select(
+            *[F.col(c) if c in keys else F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in coord],
+            "seq", F.lit(False).alias("_w"), _bound().alias("_b"))
+        both = w.unionByName(d).withColumn("_back", -F.col("seq"))
+        later = running_agg(both, keys, ["_back"], "_b", "max", "_later")
+        flagged = flagged.join(later.where("_w").select(*coord, F.col("_later").alias(f"_later{i}")), coord, "left")
+    family_versions, column_versions = _exact_deletes(cells, deletes)
+    for i, (frame, keys) in enumerate(((family_versions, FAMILY_VERSION), (column_versions, coord))):
+        flagged = flagged.join(frame.groupBy(*keys).agg(F.max("seq").alias(f"_dseq{i}")), keys, "left")
+    removed = reduce(lambda a, b: a | b,
+                     [F.coalesce(F.col("ts") <= F.col(f"_later{i}"), F.lit(False)) for i in range(len(DELETE_SCOPES))]
+                     + [F.coalesce(F.col("seq") < F.col(f"_dseq{i}"), F.lit(False)) for i in range(2)])
+    return kept_base.unionByName(flagged.where(~removed).select(*cells.columns))
 
 
 # ---- increments, appends, conditional puts ---------------------------------------------------
@@ -420,5 +451,8 @@ def mutate_rows(cells: DataFrame, mutations: DataFrame, now_ms: int) -> DataFram
     winners = (writes.groupBy("row_key", "family", "qualifier", "ts")
                .agg(F.max_by(F.struct("value", "seq"), "seq").alias("_w"))
                .select("row_key", "family", "qualifier", "ts", F.col("_w.value").alias("value"), F.col("_w.seq").alias("seq")))
+    # The write set is read by every delete scope; materialize it once in the checkpoint folder.
+    checkpoint_root(winners.sparkSession)
+    winners = winners.checkpoint()
     dels = mutations.where(op.startswith("delete_"))
-    return delete(winners, dels, seq_aware=True).select(*CELL)
+    return delete_in_order(winners, dels).select(*CELL)

@@ -105,3 +105,110 @@ def test_running_sum_spans_partitions(spark):
 
 def test_row_sizes(spark, tables):
     assert_same(J.cells_row_sizes(spark, tables), tables, J.ROW_SIZES_SQL)
+
+
+def _model(base, muts, now):
+    """Plain-Python statement of an ordered mutation batch (the rules of ``mutate_rows``)."""
+    def newest(cells, col):
+        vs = [(ts, v) for (r, f, q, ts), (v, _) in cells.items() if (r, f, q) == col]
+        return max(vs) if vs else None
+
+    def as_int(b):
+        t = b.decode()
+        return int(t) if t.lstrip("-").isdigit() and t.count("-") <= 1 and not t.startswith("+") else None
+
+    base_cells = {k: (v, -1) for k, v in base.items()}
+    writes = []
+    incs, apps = {}, {}
+    ops = {"LESS": lambda a, b: a < b, "EQUAL": lambda a, b: a == b, "GREATER": lambda a, b: a > b}
+    for seq, op, r, f, q, ts, v, cond in muts:
+        if op == "put":
+            writes.append(((r, f, q, now if ts is None else ts), v, seq))
+        elif op == "check_and_put":
+            cf, cq, cop, exp = cond
+            n = newest(base_cells, (r, cf, cq))
+            ok = (n is None) if exp is None else (n is not None and cop in ops and ops[cop](n[1], exp))
+            if ok:
+                writes.append(((r, f, q, now if ts is None else ts), v, seq))
+        elif op == "increment":
+            incs.setdefault((r, f, q), []).append((seq, 1 if v is None else as_int(v)))
+        elif op == "append":
+            apps.setdefault((r, f, q), []).append((seq, v or b""))
+    for col, reqs in incs.items():
+        n = newest(base_cells, col)
+        start = (as_int(n[1]) if n else None) or 0
+        amounts = [a for _, a in reqs if a is not None]
+        total = start + sum(amounts) if amounts else None
+        writes.append(((*col, now), str(total).encode() if total is not None else None, max(s for s, _ in reqs)))
+    for col, reqs in apps.items():
+        n = newest(base_cells, col)
+        val = (n[1] if n else b"") + b"".join(x for _, x in sorted(reqs))
+        writes.append(((*col, now), val, max(s for s, _ in reqs)))
+    winners = dict(base_cells)
+    for coord, v, seq in writes:
+        if coord not in winners or winners[coord][1] < seq:
+            winners[coord] = (v, seq)
+    out = {}
+    for (r, f, q, ts), (v, seq) in winners.items():
+        gone = False
+        for dseq, op, dr, df, dq, dts, _, _ in muts:
+            if not op.startswith("delete_") or dseq <= seq or dr != r:
+                continue
+            within = dts is None or ts <= dts
+            if op == "delete_row" and within:
+                gone = True
+            elif op == "delete_family" and df == f and within:
+                gone = True
+            elif op == "delete_family_version" and df == f and dts is not None and ts == dts:
+                gone = True
+            elif op == "delete_columns" and (df, dq) == (f, q) and within:
+                gone = True
+            elif op == "delete_column" and (df, dq) == (f, q):
+                target = dts if dts is not None else newest(winners, (r, f, q))[0]
+                gone = gone or ts == target
+        if not gone:
+            out[(r, f, q, ts)] = v
+    return out
+
+
+def test_random_batches_against_dictionary_model(spark):
+    import random
+
+    random.seed(11)
+    rows, fams, quals = [b"r1", b"r2", b"\\xff"], ["f", "g"], [b"a", b"b"]
+    cell_schema = "row_key binary, family string, qualifier binary, ts long, value binary"
+    mut_schema = ("seq long, op string, row_key binary, family string, qualifier binary, ts long, value binary, "
+                  "condition struct<family:string,qualifier:binary,compare_op:string,expected:binary>")
+    ops = ["put", "put", "increment", "append", "check_and_put", "delete_row", "delete_family",
+           "delete_family_version", "delete_columns", "delete_column"]
+    for trial in range(2):
+        base = {}
+        for _ in range(12):
+            base[(random.choice(rows), random.choice(fams), random.choice(quals), random.randint(1, 6))] = \
+                str(random.randint(0, 9)).encode()
+        muts = []
+        for seq in range(1, 16):
+            op = random.choice(ops)
+            r, f, q = random.choice(rows), random.choice(fams), random.choice(quals)
+            ts = None if random.random() < 0.4 else random.randint(1, 8)
+            v = str(random.randint(0, 9)).encode()
+            cond = None
+            if op == "increment" and random.random() < 0.3:
+                v = None
+            if op == "check_and_put":
+                cond = (random.choice(fams), random.choice(quals), random.choice(["LESS", "EQUAL", "GREATER", "NO_OP"]),
+                        None if random.random() < 0.3 else str(random.randint(0, 9)).encode())
+            if op == "delete_row":
+                f = q = None
+            if op in ("delete_family", "delete_family_version"):
+                q = None
+            if op == "delete_family_version" and ts is None:
+                ts = random.randint(1, 6)
+            if op.startswith("delete_"):
+                v = None
+            muts.append((seq, op, r, f, q, ts, v, cond))
+        cells = spark.createDataFrame([(*k, v) for k, v in base.items()], cell_schema)
+        mdf = spark.createDataFrame(muts, mut_schema)
+        got = {(bytes(r.row_key), r.family, bytes(r.qualifier), r.ts): bytes(r.value) if r.value is not None else None
+               for r in W.mutate_rows(cells, mdf, 100).collect()}
+        assert got == _model(base, muts, 100), trial
