@@ -217,3 +217,8 @@ WHERE event_time IS NOT NULL AND user_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_time, user_id
                            ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
 """
+
+
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-arrival audit per (topic, partition) kept by a stream over the message log."""
+    return S.late_arrivals(spark, _stream(spark, tables_dir), work_dir(spark, "late_arrivals"))

@@ -387,3 +387,46 @@ def ingest_log(stream: DataFrame, root: str):
 
 
 RAW_MESSAGES = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
+
+def late_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Per (topic, partition): messages, how many carry a timestamp behind an earlier offset's, and
+    the largest such delay in seconds, kept by a stream.
+
+    Each micro-batch takes the newest timestamp per partition left by the
+    previous batch (one row per topic partition), extends it with a segmented
+    running maximum over the batch's offsets, and writes its late rows and the
+    new per-partition newest time to its own batch folders. Offsets of a
+    partition arrive in order, so earlier batches hold the earlier offsets.
+    """
+    from cellar.operators.relational import running_agg
+
+    state_root, audit_root = f"{root}/newest", f"{root}/audit"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        msgs = batch.dropDuplicates(MESSAGE_ID).select("topic", "partition", "offset", F.unix_micros("timestamp").alias("t"))
+        prior = read_batches(s, state_root, "topic string, partition int, newest bigint") \
+            .where(F.col("batch_id") < batch_id)
+        prior = latest_per_key(prior, ["topic", "partition"], ["batch_id"]).drop("batch_id")
+        running = running_agg(msgs, ["topic", "partition"], ["offset"], "t", "max", "_run")
+        rows = (running.join(prior, ["topic", "partition"], "left")
+                .withColumn("newest", F.greatest("_run", "newest"))
+                .withColumn("delay_us", F.col("newest") - F.col("t")))
+        rows.persist()
+        try:
+            rows.groupBy("topic", "partition").agg(
+                F.count(F.lit(1)).alias("messages"), F.count_if(F.col("delay_us") > 0).alias("late_messages"),
+                F.max("delay_us").alias("max_delay_us")) \
+                .write.mode("overwrite").parquet(f"{audit_root}/batch_id={batch_id}")
+            rows.groupBy("topic", "partition").agg(F.max("newest").alias("newest")) \
+                .write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    run_available(unique_messages(stream).writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
+    audit = read_batches(spark, audit_root, "topic string, partition int, messages bigint, late_messages bigint, "
+                                            "max_delay_us bigint")
+    return audit.groupBy("topic", "partition").agg(
+        F.sum("messages").alias("messages"), F.sum("late_messages").alias("late_messages"),
+        (F.coalesce(F.max("max_delay_us"), F.lit(0)) / 1e6).alias("max_delay_seconds"))

@@ -132,3 +132,27 @@ def test_running_counts_survive_restart(spark, tables, tmp_path):
     got = {r.word: r["count"] for r in latest_per_key(rows, ["word"], ["batch_id"]).collect()}
     want = {r.word: r["count"] for r in J.stream_word_count_running(spark, tables).collect()}
     assert got == want
+
+
+def test_stream_late_arrivals_over_batches(spark, tables, tmp_path):
+    # Land the log in several files in offset order per partition, as a broker delivers it.
+    import os
+
+    from cellar.plans import message_jobs
+
+    from cellar.operators.relational import running_agg
+
+    msgs = spark.read.parquet(f"{tables}/messages.parquet")
+    # Arrival time: the newest timestamp so far in the message's partition, which only rises.
+    arrival = running_agg(msgs, ["topic", "partition"], ["offset"], F.unix_micros("timestamp"), "max", "arrival")
+    landing = str(tmp_path / "landing")
+    arrival.repartitionByRange(5, "arrival", "offset").sortWithinPartitions("arrival", "offset") \
+        .drop("arrival").write.parquet(landing)
+    files = sorted(f for f in os.listdir(landing) if f.endswith(".parquet"))
+    for i, f in enumerate(files):
+        os.utime(os.path.join(landing, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    got = S.late_arrivals(spark, message_stream(spark, landing, max_files_per_trigger=1), str(tmp_path / "late"))
+    want = message_jobs.message_late_arrivals(spark, tables)
+    g = sorted(tuple(r) for r in got.collect())
+    w = sorted(tuple(r) for r in want.collect())
+    assert g == w
