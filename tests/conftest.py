@@ -19,6 +19,12 @@ def tables(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(data_root):
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture(scope="session")
 def small_tables(data_root):
     return os.path.join(data_root, "sf0.001")

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from cellar.operators import archive as A
@@ -81,3 +82,17 @@ def test_distinct_archive_path_with_null_keys(spark):
 
 def test_changed_columns(spark, tables):
     assert_same(J.archive_changed_columns(spark, tables), tables, J.CHANGED_COLUMNS_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (J.incremental_archive_merge, J.MERGED_ARCHIVE_SQL),
+    (J.archive_full_load, J.ARCHIVE_AFTER_FULL_LOAD_SQL),
+    (J.archive_daily_snapshot, J.DAILY_SNAPSHOT_PARTITION_SQL),
+    (J.archive_by_partition, J.ROWS_ARCHIVED_BY_PARTITION_SQL),
+    (J.archive_merge_audit, J.MERGE_AUDIT_COUNTS_SQL),
+    (J.archive_union_distinct, J.ARCHIVE_UNION_DISTINCT_SQL),
+    (J.unarchived_users, J.UNARCHIVED_USERS_SQL),
+    (J.archive_changed_columns, J.CHANGED_COLUMNS_SQL),
+])
+def test_jobs_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)

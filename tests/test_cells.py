@@ -6,7 +6,7 @@ from cellar.plans import cell_jobs as J
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [
+CASES = [
     (J.cells_put, J.CELLS_AFTER_PUTS_SQL),
     (J.cells_to_table, J.CELL_TABLE_SQL),
     (J.cells_exists, J.ROW_EXISTS_SQL),
@@ -24,11 +24,19 @@ from tests.oracle import assert_same
     (J.cells_split_ranges, J.SPLIT_RANGE_SIZES_SQL),
     (J.cells_scan_all_pages, J.SCAN_PAGES_SQL),
     (J.cells_per_day, J.CELLS_PER_DAY_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES)
 def test_jobs_match_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES)
+def test_jobs_match_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)
+
+
 def test_balanced_split_keys(spark, tables):
     splits = sorted((r.idx, bytes(r.split_key)) for r in J.cells_balanced_split_keys(spark, tables).collect())
     assert [i for i, _ in splits] == list(range(1, 16))

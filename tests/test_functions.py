@@ -8,7 +8,7 @@ from cellar.plans import function_jobs as J
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [
+CASES = [
     (J.md5_hex, J.TITLE_MD5_SQL),
     (J.md5_unpadded, J.TITLE_MD5_UNPADDED_SQL),
     (J.split_fields, J.POPULATION_FIELDS_SQL),
@@ -17,11 +17,19 @@ from tests.oracle import assert_same
     (J.json_fields, J.USER_EVENT_FIELDS_SQL),
     (J.add_constant, J.POPULATION_PLUS_SQL),
     (J.range_map, J.STOCK_RANGE_MAP_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES)
 def test_jobs_match_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES)
+def test_jobs_match_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)
+
+
 def test_md5_examples(spark):
     df = spark.createDataFrame([("a",), (None,)], "t string")
     got = df.select(S.md5_hex("t").alias("h"), S.md5_unpadded("t").alias("u")).collect()

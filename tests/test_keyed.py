@@ -6,7 +6,7 @@ from cellar.plans import keyed_jobs as J
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [
+CASES = [
     (J.keyed_upsert, J.LAST_UPSERT_PER_KEY_SQL),
     (J.keyed_apply_changes, J.CHANGES_APPLIED_SQL),
     (J.keyed_delete, J.ROWS_AFTER_DELETE_SQL),
@@ -16,11 +16,19 @@ from tests.oracle import assert_same
     (J.keyed_upsert_columns, J.PARTIAL_UPSERT_SQL),
     (J.covering_index_lookup, J.POPULATION_2001_SQL),
     (J.query_by_example, J.EXAMPLE_QX_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES)
 def test_jobs_match_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES)
+def test_jobs_match_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)
+
+
 def test_upsert_is_idempotent_and_keys_unique(spark, tables):
     once = J.keyed_upsert(spark, tables)
     ups = spark.read.parquet(f"{tables}/population_changes.parquet").where(K.normalized_op("op") == "UPSERT")

@@ -11,15 +11,23 @@ from cellar.plans import udf_jobs as U
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [
+CASES = [
     (M.message_key_skew, M.KEY_SKEW_SQL),
     (M.topic_time_series, M.HOURLY_COUNTS_SQL),
     (M.split_to_rows, M.SPLIT_PIECES_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES)
 def test_message_jobs_match_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES)
+def test_message_jobs_match_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)
+
+
 def test_split_to_rows_odd_text(spark):
     from cellar.functions.scalar import split_drop_trailing
     texts = ["", "   ", "a", "a  b ", " a", "a b"]

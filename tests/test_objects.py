@@ -8,7 +8,7 @@ from cellar.plans import object_jobs as J
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [
+CASES = [
     (J.objects_tier, J.ACCEPTED_TIERS_SQL),
     (J.objects_by_tag, J.TAG_A_OBJECTS_SQL),
     (J.objects_delete, J.CATALOG_WITHOUT_TMP_SQL),
@@ -16,11 +16,19 @@ from tests.oracle import assert_same
     (J.objects_missing_payloads, J.MISSING_PAYLOADS_SQL),
     (J.bucket_registry, J.REGISTRY_AFTER_CHANGES_SQL),
     (J.objects_bucket_usage, J.BUCKET_USAGE_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES)
 def test_jobs_match_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES)
+def test_jobs_match_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)
+
+
 def test_ingest(spark, tables):
     rows = J.objects_ingest(spark, tables).collect()
     uploads = {r.upload_id: r for r in spark.read.parquet(f"{tables}/object_uploads.parquet").collect()}

@@ -6,7 +6,7 @@ from cellar.plans import search_jobs as J
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [
+CASES = [
     (J.search_all, J.ALL_DOCUMENTS_SQL),
     (J.search_term, J.TERM_LODOR_SQL),
     (J.search_wildcard, J.WILDCARD_BRANDS_SQL),
@@ -23,11 +23,19 @@ from tests.oracle import assert_same
     (J.page_offset, J.OFFSET_PAGE_SQL),
     (J.page_cursor_walk, J.CURSOR_PAGES_SQL),
     (J.search_facet_report, J.FACET_REPORT_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES)
 def test_jobs_match_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES)
+def test_jobs_match_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)
+
+
 @pytest.fixture(scope="module")
 def demo(spark):
     # The 100-document collection of the classic search demo.

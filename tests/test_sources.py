@@ -9,7 +9,7 @@ from cellar.sources import hashes as H
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [
+CASES = [
     (J.external_table_register, J.POPULATION_SQL),
     (J.sql_over_view, J.STATE_TOTALS_SQL),
     (J.parquet_roundtrip, J.CELLS_SQL),
@@ -17,11 +17,19 @@ from tests.oracle import assert_same
     (J.document_append, J.KV_DOCUMENTS_SQL),
     (J.hash_write, J.POPULATION_HASHES_SQL),
     (J.hash_scan, J.HASHES_CITY_0_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES)
 def test_jobs_match_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES)
+def test_jobs_match_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)
+
+
 def test_parquet_refuses_existing_folder(spark, tables, tmp_path):
     cells = spark.read.parquet(f"{tables}/cells.parquet")
     path = str(tmp_path / "c")

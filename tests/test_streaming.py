@@ -11,7 +11,7 @@ from cellar.streaming.sources import message_stream
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [
+CASES = [
     (J.stream_messages_decode, J.DECODED_MESSAGES_SQL),
     (J.stream_json_logs, J.JSON_LOGS_SQL),
     (J.stream_shard_records, J.SHARD_RECORDS_SQL),
@@ -24,11 +24,19 @@ from tests.oracle import assert_same
     (J.stream_words_to_parquet, J.WORD_ROWS_SQL),
     (J.stream_rows_to_table, J.POPULATION_ROWS_SQL),
     (J.stream_offset_audit, J.OFFSET_RANGES_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES)
 def test_stream_jobs_match_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES)
+def test_stream_jobs_match_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)
+
+
 def _distinct_texts(spark, tables, topic):
     m = spark.read.parquet(f"{tables}/messages.parquet").where(F.col("topic") == topic) \
         .dropDuplicates(["topic", "partition", "offset"])
