@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.scalar import (bytes_to_text, fields_on_whitespace, is_json_object, json_fields,
+from cellar.functions.scalar import (fields_on_whitespace, is_json_object, json_fields,
                                      split_drop_trailing, strict_integer, strip_space)
-from cellar.operators.cells import put as put_cells
 from cellar.streaming.messages import MESSAGE_ID, decode_messages
 from cellar.streaming.sinks import BatchFolderSink, latest_per_key, read_batches, run_available
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cellar.operators import archive as A
 from cellar.plans import archive_jobs as J

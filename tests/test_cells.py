@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cellar.operators import cells as W
 from cellar.plans import cell_jobs as J

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellar.functions import scalar as S
 from cellar.plans import function_jobs as J

@@ -1,7 +1,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellar.operators import objects as O
 from cellar.plans import object_jobs as J

@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from cellar.plans import source_jobs as J
 from cellar.sources import catalog as C
