@@ -222,3 +222,15 @@ QUALIFY row_number() OVER (PARTITION BY event_time, user_id
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-arrival audit per (topic, partition) kept by a stream over the message log."""
     return S.late_arrivals(spark, _stream(spark, tables_dir), work_dir(spark, "late_arrivals"))
+
+
+WINDOWED_WORD_COUNTS_SQL = _TEXT.format(topic="word_lines") + """,
+p AS (SELECT "partition", "offset", "timestamp", text, unnest(string_split(text, ' ')) AS piece,
+             unnest(range(len(string_split(text, ' ')))) AS pos FROM t WHERE text IS NOT NULL),
+l AS (SELECT "partition", "offset", max(pos) FILTER (WHERE piece <> '') AS last FROM p GROUP BY "partition", "offset"),
+w AS (SELECT p.* FROM p JOIN l ON l."partition" = p."partition" AND l."offset" = p."offset"
+      WHERE p.pos <= l.last OR (p.text = '' AND p.pos = 0))
+SELECT to_timestamp(floor(epoch("timestamp") / 10) * 10) AS window_start,
+       to_timestamp(floor(epoch("timestamp") / 10) * 10 + 10) AS window_end, piece AS word, count(*) AS count
+FROM w GROUP BY 1, 2, 3
+"""

@@ -113,7 +113,7 @@ def _keyed_updates(spark: SparkSession, agg: DataFrame, root: str, schema: str,
     run_available(agg.writeStream.outputMode("update").foreachBatch(BatchFolderSink(f"{root}/updates")),
                   f"{root}/checkpoint")
     rows = read_batches(spark, f"{root}/updates", schema)
-    return latest_per_key(rows, keys, ["batch_id"]).drop("batch_id")
+    return latest_per_key(rows, keys, ["batch_id"]).select(*agg.columns)
 
 
 def word_count_batch(spark: SparkSession, stream: DataFrame, root: str, interval: str = "10 seconds") -> DataFrame:

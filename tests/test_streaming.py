@@ -24,6 +24,7 @@ CASES = [
     (J.stream_words_to_parquet, J.WORD_ROWS_SQL),
     (J.stream_rows_to_table, J.POPULATION_ROWS_SQL),
     (J.stream_offset_audit, J.OFFSET_RANGES_SQL),
+    (J.stream_word_count_batch, J.WINDOWED_WORD_COUNTS_SQL),
 ]
 
 
