@@ -234,3 +234,15 @@ SELECT to_timestamp(floor(epoch("timestamp") / 10) * 10) AS window_start,
        to_timestamp(floor(epoch("timestamp") / 10) * 10 + 10) AS window_end, piece AS word, count(*) AS count
 FROM w GROUP BY 1, 2, 3
 """
+
+
+TEXT_CELLS_SQL = _TEXT.format(topic="cell_lines") + """,
+f AS (SELECT "partition", "offset", epoch_us("timestamp") // 1000 AS ts,
+             list_filter(regexp_split_to_array(text, '\\s+'), lambda x: x <> '') AS f
+      FROM t WHERE text IS NOT NULL),
+c AS (SELECT f[1] AS rk, 'col1' AS q, f[2] AS v, ts, "partition", "offset" FROM f WHERE len(f) >= 3
+      UNION ALL
+      SELECT f[1], 'col2', f[3], ts, "partition", "offset" FROM f WHERE len(f) >= 3)
+SELECT encode(rk) AS row_key, 'cf1' AS family, encode(q) AS qualifier, ts, encode(v) AS value FROM c
+QUALIFY row_number() OVER (PARTITION BY rk, q, ts ORDER BY "partition" DESC, "offset" DESC) = 1
+"""

@@ -112,3 +112,14 @@ def udaf_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Euclidean norm of views per category, aggregated in two phases over salted sub-groups."""
     docs = read_table(spark, tables_dir, "search_docs").select("category_s", "views_l", "id")
     return apply_udaf(docs, ["category_s"], "views_l", l2_norm, "views_norm", combine=l2_norm)
+
+
+TITLE_TOKENS_SQL = r"""
+WITH t AS (SELECT id, regexp_extract_all(lower(title_t), '[\p{L}\p{N}]+') AS tk FROM search_docs)
+SELECT id, CAST(unnest(range(len(tk))) AS INT) AS pos, unnest(tk) AS token FROM t
+"""
+
+VIEWS_NORM_SQL = """
+SELECT category_s, sqrt(sum(CAST(views_l AS DOUBLE) * CAST(views_l AS DOUBLE))) AS views_norm
+FROM search_docs GROUP BY category_s
+"""

@@ -15,6 +15,8 @@ CASES = [
     (M.message_key_skew, M.KEY_SKEW_SQL),
     (M.topic_time_series, M.HOURLY_COUNTS_SQL),
     (M.split_to_rows, M.SPLIT_PIECES_SQL),
+    (U.udtf_table, U.TITLE_TOKENS_SQL),
+    (U.udaf_grouped, U.VIEWS_NORM_SQL),
 ]
 
 

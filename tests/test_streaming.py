@@ -25,6 +25,7 @@ CASES = [
     (J.stream_rows_to_table, J.POPULATION_ROWS_SQL),
     (J.stream_offset_audit, J.OFFSET_RANGES_SQL),
     (J.stream_word_count_batch, J.WINDOWED_WORD_COUNTS_SQL),
+    (J.stream_text_to_cells, J.TEXT_CELLS_SQL),
 ]
 
 
