@@ -76,15 +76,20 @@ def compose_key(parts: list[str | Column], sep: str = ":", prefix: str = "") ->
     return F.concat(F.lit(prefix), *pieces)
 
 
+CORRUPT_FIELD = "__corrupt_record"
+
+
 def json_fields(col: str | Column, fields: dict[str, str]) -> Column:
-    """Extract fields of a JSON object as a struct.
+    """Extract fields of a JSON object as a struct, parsing the text once.
 
     Every field is read as text first (a JSON number keeps its digits), then
     integer fields are parsed strictly, so a number written as a string is
-    accepted. Text that is not a JSON object gives a struct of nulls.
+    accepted. Text that is not a JSON object (other JSON, bad JSON, null) gives
+    a null struct: the parser's corrupt-record field marks it.
     """
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    parsed = F.from_json(_c(col), schema, {"mode": "PERMISSIVE"})
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in fields]
+                          + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    parsed = F.from_json(_c(col), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
     out = []
     for name, type_name in fields.items():
         raw = parsed.getField(name)
@@ -94,7 +99,8 @@ def json_fields(col: str | Column, fields: dict[str, str]) -> Column:
             out.append(raw.alias(name))
         else:
             out.append(raw.try_cast(type_name).alias(name))
-    return F.when(is_json_object(col), F.struct(*out))
+    is_object = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+    return F.when(is_object, F.struct(*out))
 
 
 def is_json_object(col: str | Column) -> Column:

@@ -63,12 +63,17 @@ def document_scan(spark: SparkSession, path: str, schema: str | T.StructType | N
 
 
 def parse_documents(texts: DataFrame, text_col: str, schema: str | T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(parsed documents, rejected texts): texts that are JSON objects parse to ``schema``."""
-    from cellar.functions.scalar import is_json_object
-
-    ok = is_json_object(text_col)
-    docs = texts.where(ok).select(F.from_json(F.col(text_col), schema).alias("_d")).select("_d.*")
-    return docs, texts.where(~ok)
+    """(parsed documents, rejected texts): texts that are JSON objects parse to ``schema``; each
+    text is parsed once, the parser's corrupt-record field marking the rest."""
+    from cellar.functions.scalar import CORRUPT_FIELD
+
+    st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    full = T.StructType(st.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    parsed = texts.withColumn("_d", F.from_json(F.col(text_col), full,
+                                                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}))
+    ok = F.col("_d").isNotNull() & F.col(f"_d.{CORRUPT_FIELD}").isNull()
+    docs = parsed.where(ok).select(*[F.col(f"_d.{f.name}").alias(f.name) for f in st.fields])
+    return docs, parsed.where(~ok).drop("_d")
 
 
 def document_append(docs: DataFrame, target: str) -> None:

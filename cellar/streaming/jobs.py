@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.scalar import (fields_on_whitespace, is_json_object, json_fields,
+from cellar.functions.scalar import (fields_on_whitespace, json_fields,
                                      split_drop_trailing, strict_integer, strip_space)
 from cellar.streaming.messages import MESSAGE_ID, decode_messages
 from cellar.streaming.sinks import BatchFolderSink, latest_per_key, read_batches, run_available
@@ -67,14 +67,14 @@ def messages_decode(spark: SparkSession, stream: DataFrame, root: str) -> DataFr
 
 def json_logs(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """c1 and c2 of JSON log records; values that are not a JSON object go to rejects."""
-    msgs = topic_text(stream, "log_json").withColumn("_ok", is_json_object("text"))
+    msgs = topic_text(stream, "log_json").withColumn("_f", json_fields("text", {"c1": "string", "c2": "string"}))
 
     def good(b):
-        f = json_fields("text", {"c1": "string", "c2": "string"})
-        return b.where("_ok").select("partition", "offset", f.getField("c1").alias("c1"), f.getField("c2").alias("c2"))
+        return b.where(F.col("_f").isNotNull()).select("partition", "offset", "_f.c1", "_f.c2")
 
     def bad(b):
-        return b.where(~F.col("_ok")).select("partition", "offset", "text", F.lit("not a JSON object").alias("reason"))
+        return b.where(F.col("_f").isNull()).select("partition", "offset", "text",
+                                                    F.lit("not a JSON object").alias("reason"))
 
     sink = BatchFolderSink(f"{root}/logs", good, {f"{root}/rejects": bad})
     run_available(msgs.writeStream.foreachBatch(sink), f"{root}/checkpoint")
