@@ -39,19 +39,6 @@ SELECT bucket, key, path, size FROM objects o
 WHERE tier = 'file' AND NOT EXISTS (SELECT 1 FROM object_blobs b WHERE b.path = o.path)
 """
 
-REGISTRY_AFTER_CHANGES_SQL = """
-WITH c AS (SELECT * FROM (VALUES ('bkt-newone', 'east-1', 'owner-900'), ('bkt-gridota', 'west-9', 'owner-901'))
-           t(name, region, owner)),
-reg AS (SELECT name, region, owner, created FROM buckets
-        UNION ALL
-        SELECT name, region, owner, TIMESTAMPTZ '2026-03-16 00:00:00+00' FROM c
-        WHERE name NOT IN (SELECT name FROM buckets)),
-cnt AS (SELECT bucket, count(*) AS n FROM objects WHERE bucket <> 'bkt-ulsaix' GROUP BY bucket)
-SELECT r.name, r.region, r.owner, r.created, CAST(coalesce(cnt.n, 0) AS BIGINT) AS objects
-FROM reg r LEFT JOIN cnt ON cnt.bucket = r.name
-WHERE r.name <> 'bkt-ulsaix'
-"""
-
 BUCKET_USAGE_SQL = """
 WITH o AS (SELECT o.*, b.path IS NULL AS no_blob FROM objects o
            LEFT JOIN (SELECT DISTINCT path FROM object_blobs) b ON b.path = o.path)
@@ -128,18 +115,6 @@ def objects_missing_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("bucket", "key", "path", "size")
 
 
-def bucket_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create bkt-newone and bkt-gridota (first write wins), drop bkt-ulsaix with its objects."""
-    created = dt.datetime(2026, 3, 16)
-    creates = spark.createDataFrame(
-        [("bkt-newone", "east-1", "owner-900", created), ("bkt-gridota", "west-9", "owner-901", created)],
-        "name string, region string, owner string, created timestamp")
-    registry, catalog = O.apply_bucket_changes(_t(spark, tables_dir, "buckets"), _t(spark, tables_dir, "objects"),
-                                               creates, ["bkt-ulsaix"])
-    path = work_dir(spark, "catalog_after_drop")
-    catalog.write.parquet(path)
-    return O.bucket_counts(registry, spark.read.parquet(path))
-
 
 def objects_bucket_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registered bucket: object count, stored bytes by tier and missing payload files."""

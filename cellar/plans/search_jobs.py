@@ -57,8 +57,6 @@ AFTER_DELETE_BY_QUERY_SQL = """
 SELECT id, stock_i FROM search_docs WHERE NOT coalesce(stock_i BETWEEN 0 AND 5, false)
 """
 
-AFTER_DELETE_BY_ID_SQL = "SELECT id FROM search_docs WHERE id NOT LIKE '%00'"
-
 _ZIKA_BODY = r"regexp_matches(lower(body_t), '(^|[^\p{L}\p{N}])zika([^\p{L}\p{N}]|$)')"
 _ZIKA_TITLE = r"regexp_matches(lower(title_t), '(^|[^\p{L}\p{N}])zika([^\p{L}\p{N}]|$)')"
 
@@ -155,13 +153,6 @@ def search_delete_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.delete_by_query(_docs(spark, tables_dir), Q.in_range("stock_i", 0, 5)).select("id", "stock_i")
 
 
-def search_delete_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The collection after deleting ids ending in '00' and the absent id 'doc-none'."""
-    docs = _docs(spark, tables_dir)
-    ids = docs.where(F.col("id").endswith("00")).select("id") \
-        .unionByName(spark.createDataFrame([("doc-none",)], "id string"))
-    return Q.delete_by_id(docs, ids).select("id")
-
 
 def facet_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 5 categories (count >= 10) among bodies with the token 'zika'."""

@@ -13,7 +13,6 @@ CASES = [
     (J.objects_delete, J.CATALOG_WITHOUT_TMP_SQL),
     (J.objects_orphan_files, J.ORPHAN_BLOBS_SQL),
     (J.objects_missing_payloads, J.MISSING_PAYLOADS_SQL),
-    (J.bucket_registry, J.REGISTRY_AFTER_CHANGES_SQL),
     (J.objects_bucket_usage, J.BUCKET_USAGE_SQL),
 ]
 

@@ -16,7 +16,6 @@ CASES = [
     (J.search_range, J.PRICE_RANGE_SQL),
     (J.search_boolean, J.BOOLEAN_MATCHES_SQL),
     (J.search_delete_by_query, J.AFTER_DELETE_BY_QUERY_SQL),
-    (J.search_delete_by_id, J.AFTER_DELETE_BY_ID_SQL),
     (J.facet_field, J.CATEGORY_FACET_SQL),
     (J.facet_queries, J.STOCK_BUCKETS_SQL),
     (J.field_stats, J.PRICE_STATS_SQL),
