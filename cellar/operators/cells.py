@@ -256,21 +256,27 @@ def delete_in_order(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     kept_base = delete(cells.where(F.col("seq") < 0), deletes, versions_of=cells)
     op = F.col("op")
     coord = COLUMN + ["ts"]
-    flagged = written
+    # One running maximum serves all three scopes: rows carry their scope and the scope's key
+    # parts (the others null), writes once per scope, deletes in their own scope.
+    scope_keys = ["_scope", "_k0", "_k1", "_k2"]
+    frames = []
     for i, (name, keys) in enumerate(DELETE_SCOPES):
-        w = written.select(*coord, "seq", F.lit(True).alias("_w"), F.lit(None).cast("bigint").alias("_b"))
-        d = deletes.where(op == name).select(
-            *[F.col(c) if c in keys else F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in coord],
-            "seq", F.lit(False).alias("_w"), _bound().alias("_b"))
-        both = w.unionByName(d).withColumn("_back", -F.col("seq"))
-        later = running_agg(both, keys, ["_back"], "_b", "max", "_later")
-        flagged = flagged.join(later.where("_w").select(*coord, F.col("_later").alias(f"_later{i}")), coord, "left")
+        parts = [(F.col(c) if c in keys else F.lit(None).cast(cells.schema[c].dataType)).alias(f"_k{j}")
+                 for j, c in enumerate(COLUMN)]
+        frames.append(written.select(F.lit(i).alias("_scope"), *parts, *coord, "seq",
+                                     F.lit(True).alias("_w"), F.lit(None).cast("bigint").alias("_b")))
+        frames.append(deletes.where(op == name).select(
+            F.lit(i).alias("_scope"), *parts,
+            *[F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in coord],
+            "seq", F.lit(False).alias("_w"), _bound().alias("_b")))
+    both = reduce(lambda a, b: a.unionByName(b), frames).withColumn("_back", -F.col("seq"))
+    later = running_agg(both, scope_keys, ["_back"], "_b", "max", "_later")
+    bounded = later.where(F.col("_w") & (F.col("ts") <= F.col("_later"))).select(*coord).distinct()
+    flagged = written.join(bounded, coord, "left_anti")
     family_versions, column_versions = _exact_deletes(cells, deletes)
     for i, (frame, keys) in enumerate(((family_versions, FAMILY_VERSION), (column_versions, coord))):
         flagged = flagged.join(frame.groupBy(*keys).agg(F.max("seq").alias(f"_dseq{i}")), keys, "left")
-    removed = reduce(lambda a, b: a | b,
-                     [F.coalesce(F.col("ts") <= F.col(f"_later{i}"), F.lit(False)) for i in range(len(DELETE_SCOPES))]
-                     + [F.coalesce(F.col("seq") < F.col(f"_dseq{i}"), F.lit(False)) for i in range(2)])
+    removed = reduce(lambda a, b: a | b, [F.coalesce(F.col("seq") < F.col(f"_dseq{i}"), F.lit(False)) for i in range(2)])
     return kept_base.unionByName(flagged.where(~removed).select(*cells.columns))
 
 
