@@ -180,6 +180,15 @@ def lookup_covering_index(spark: SparkSession, path: str, conditions: dict) -> D
     return idx.where(reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in conditions.items()]))
 
 
+def lookup_through_index(spark: SparkSession, path: str, conditions: dict, base: DataFrame,
+                         key: str | list[str]) -> DataFrame:
+    """Full base rows for an index lookup: the index finds the keys (skipping row groups by its
+    sort order), a semi-join fetches the columns the index does not cover."""
+    keys = _keys(key)
+    hits = lookup_covering_index(spark, path, conditions).select(*keys).distinct()
+    return base.join(hits, keys, "left_semi")
+
+
 def salt(key: str | list[str], buckets: int) -> Column:
     """A bucket in [0, buckets) from a 64-bit hash of the key columns; stable across runs."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in _keys(key)]), F.lit(buckets)).cast("int")

@@ -69,3 +69,13 @@ def test_range_scan_bounds(spark):
     assert got(["B", None], ["C", None]) == [("B", "a"), ("B", "z")]
     assert got(["B", "b"], None) == [("B", "z"), ("C", "a")]
     assert got(None, ["B", "z"]) == [("A", "x"), ("B", "a")]
+
+
+def test_lookup_through_index(spark, tables, tmp_path):
+    pop = spark.read.parquet(f"{tables}/city_population.parquet")
+    path = K.build_covering_index(pop, ["population"], ["state", "city"], str(tmp_path / "idx"))
+    value = pop.where("population IS NOT NULL").first().population
+    got = sorted(tuple(r) for r in K.lookup_through_index(spark, path, {"population": value}, pop,
+                                                          ["state", "city"]).collect())
+    want = sorted(tuple(r) for r in pop.where(F.col("population") == value).collect())
+    assert got == want and got
