@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellar.session import checkpoint_root
+
 
 def project_alias(df: DataFrame, columns: dict[str, str | Column]) -> DataFrame:
     """Select and rename: {new_name: column or expression}."""
@@ -50,6 +52,18 @@ def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("count"))
 
 
+def _segments(ranged: DataFrame) -> DataFrame:
+    """Tag each row of a range-partitioned frame with its partition (``_part``), stored once.
+
+    The partition id is read in several branches of the plan (local numbering
+    and partition totals); a reliable checkpoint in the session's checkpoint
+    folder fixes it, so a recomputed or differently coalesced branch cannot
+    assign another id.
+    """
+    checkpoint_root(ranged.sparkSession)
+    return ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
+
+
 def number_rows(df: DataFrame, order_cols: list[str], partitions: int | None = None,
                 name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` in the total order ``order_cols`` without a single-partition window.
@@ -58,8 +72,8 @@ def number_rows(df: DataFrame, order_cols: list[str], partitions: int | None = N
     and shifted by the row counts of the partitions before them. That table has
     one row per partition, so broadcasting it is bounded by the partition count.
     """
-    ranged = (df.repartitionByRange(partitions, *order_cols) if partitions
-              else df.repartitionByRange(*order_cols)).withColumn("_part", F.spark_partition_id())
+    ranged = _segments(df.repartitionByRange(partitions, *order_cols) if partitions
+                       else df.repartitionByRange(*order_cols))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition.
@@ -89,8 +103,8 @@ def running_agg(df: DataFrame, group_cols: list[str], order_cols: list[str], val
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[op]
     v = F.col(value) if isinstance(value, str) else value
     keys = group_cols + order_cols
-    ranged = (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)) \
-        .withColumn("_part", F.spark_partition_id()).withColumn("_v", v)
+    ranged = _segments((df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys))
+                       .withColumn("_v", v))
     seg = ["_part", *group_cols]
     upto = Window.partitionBy(*seg).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", agg("_v").over(upto)).withColumn("_local_n", F.count("_v").over(upto))

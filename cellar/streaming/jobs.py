@@ -381,8 +381,10 @@ def offset_audit(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame
 
 
 def ingest_log(stream: DataFrame, root: str):
-    """The writer of a raw ingestion into batch folders (one row per distinct message)."""
-    return unique_messages(stream).writeStream.foreachBatch(BatchFolderSink(f"{root}/log"))
+    """The writer of a raw ingestion (one row per distinct message) into the Parquet folder
+    ``root/log``; the file sink commits each batch in its own log, so readers see every batch
+    exactly once even when a batch is replayed after a failure."""
+    return unique_messages(stream).writeStream.format("parquet").option("path", f"{root}/log")
 
 
 RAW_MESSAGES = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"

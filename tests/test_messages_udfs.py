@@ -106,3 +106,22 @@ def test_running_max_and_min_brute_force(spark):
                 acc[g] = v if g not in acc else fn(acc[g], v)
             want[o] = acc.get(g)
         assert got == want, op
+
+
+def test_running_max_keeps_every_row_through_a_range_write(spark, data_root, tmp_path):
+    # At sf0.1 the segment ids are read by several plan branches; none may lose rows.
+    import os
+
+    from cellar.operators.relational import number_rows, running_agg
+
+    msgs = spark.read.parquet(os.path.join(data_root, "sf0.1", "messages.parquet"))
+    arrival = running_agg(msgs, ["topic", "partition"], ["offset"], F.unix_micros("timestamp"), "max", "arrival")
+    out = str(tmp_path / "landed")
+    arrival.repartitionByRange(9, "arrival", "offset").write.parquet(out)
+    assert spark.read.parquet(out).count() == msgs.count()
+    keys = msgs.select("topic", "partition", "offset").distinct()
+    numbered = number_rows(keys, ["topic", "partition", "offset"])
+    numbered.repartitionByRange(7, "position").write.parquet(str(tmp_path / "numbered"))
+    back = spark.read.parquet(str(tmp_path / "numbered"))
+    n = keys.count()
+    assert back.count() == n and back.agg(F.count_distinct("position")).collect()[0][0] == n
