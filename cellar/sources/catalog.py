@@ -36,8 +36,17 @@ def drop_namespace(spark: SparkSession, name: str, cascade: bool = True) -> None
 
 def external_table(spark: SparkSession, name: str, provider: str, path: str,
                    options: dict | None = None, schema: T.StructType | None = None) -> DataFrame:
-    """Register an outside table, dropping any older mapping of ``name`` first, and return it."""
-    spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+    """Register an outside table, replacing any older mapping of ``name``, and return it.
+
+    Only an outside (external) mapping is replaced: dropping it leaves its data
+    in place. A managed table or view of that name is an error, so its data is
+    never removed.
+    """
+    if spark.catalog.tableExists(name):
+        existing = spark.catalog.getTable(name)
+        if existing.tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {existing.tableType.lower()} table; not replacing it")
+        spark.sql(f"DROP TABLE {_q(name)}")
     spark.catalog.createTable(name, path=path, source=provider, schema=schema, **(options or {}))
     return spark.table(name)
 
@@ -85,9 +94,9 @@ def table_overwrite(spark: SparkSession, df: DataFrame, name: str, files: int |
 def create_table_as(spark: SparkSession, stage: str, query: str, target: str) -> DataFrame:
     """Stage a query result as a table, overwrite ``target`` from it, drop the stage, return the target.
 
-    Parquet tables cannot be overwritten from a query that reads them, hence the stage.
+    Parquet tables cannot be overwritten from a query that reads them, hence the
+    stage. The stage must not exist yet; only the stage made here is dropped.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {_q(stage)}")
     spark.sql(f"CREATE TABLE {_q(stage)} USING parquet AS {query}")
     spark.sql(f"INSERT OVERWRITE TABLE {_q(target)} SELECT * FROM {_q(stage)}")
     spark.sql(f"DROP TABLE {_q(stage)}")

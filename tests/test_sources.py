@@ -97,3 +97,17 @@ def test_hash_scan_infers_string_columns(spark):
     out = H.scan(hashes, "t:*")
     assert out.columns == ["a", "b", "c"]
     assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted([("1", "x", None), (None, None, "z")], key=repr)
+
+
+def test_external_mapping_never_replaces_a_managed_table(spark, tables, tmp_path):
+    ns = C.fresh_namespace(spark, "guard", str(tmp_path))
+    managed = f"{ns}.kept"
+    C.create_table(spark, managed, spark.createDataFrame([(1,)], "x int"))
+    with pytest.raises(ValueError):
+        C.external_table(spark, managed, "parquet", f"{tables}/city_population.parquet")
+    assert spark.table(managed).count() == 1
+    ext = f"{ns}.ext"
+    C.external_table(spark, ext, "parquet", f"{tables}/population_changes.parquet")
+    again = C.external_table(spark, ext, "parquet", f"{tables}/city_population.parquet")
+    assert again.count() == spark.read.parquet(f"{tables}/city_population.parquet").count()
+    assert spark.read.parquet(f"{tables}/population_changes.parquet").count() > 0
