@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Tables and namespaces created through these helpers in this process, per application; only
+# these may be dropped here, so the helpers never remove data they did not make.
+_CREATED: set[tuple[str, str]] = set()
+
+
+def _remember(spark: SparkSession, name: str) -> None:
+    _CREATED.add((spark.sparkContext.applicationId, name.lower()))
+
+
+def _made_here(spark: SparkSession, name: str) -> bool:
+    return (spark.sparkContext.applicationId, name.lower()) in _CREATED
+
+
 def _q(name: str) -> str:
     return ".".join(f"`{p.replace('`', '``')}`" for p in name.split("."))
 
@@ -20,7 +33,9 @@ def _lit(v) -> str:
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create a namespace (database), optionally at a location on shared storage."""
     loc = f" LOCATION {_lit(location)}" if location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_q(name)}{loc}")
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE NAMESPACE {_q(name)}{loc}")
+        _remember(spark, name)
     return name
 
 
@@ -31,6 +46,9 @@ def fresh_namespace(spark: SparkSession, prefix: str, location_root: str) -> str
 
 
 def drop_namespace(spark: SparkSession, name: str, cascade: bool = True) -> None:
+    """Drop a namespace created by ``create_namespace`` in this application (with its tables)."""
+    if not _made_here(spark, name):
+        raise ValueError(f"namespace {name} was not created here; not dropping it")
     spark.sql(f"DROP NAMESPACE IF EXISTS {_q(name)}{' CASCADE' if cascade else ''}")
 
 
@@ -64,11 +82,14 @@ def create_table(spark: SparkSession, name: str, df: DataFrame, partition_by: li
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
+    _remember(spark, name)
 
 
 def table_insert_values(spark: SparkSession, name: str, schema: str, rows: list[tuple]) -> DataFrame:
     """Create a managed Parquet table ``name`` (if missing) and append literal rows in one insert."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(name)} ({schema}) USING parquet")
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {_q(name)} ({schema}) USING parquet")
+        _remember(spark, name)
     target = spark.table(name).schema
     spark.createDataFrame(rows, target).write.insertInto(name)
     spark.catalog.refreshTable(name)
@@ -154,7 +175,13 @@ def add_columns(spark: SparkSession, name: str, columns: dict[str, str]) -> None
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+    """Drop a table created through these helpers in this application, or any outside mapping
+    (which leaves its data in place); other tables are refused."""
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType != "EXTERNAL" and not _made_here(spark, name):
+        raise ValueError(f"{name} was not created here; not dropping it")
+    spark.sql(f"DROP TABLE {_q(name)}")
 
 
 def catalog_columns(spark: SparkSession, namespace: str, pattern: str = "*") -> DataFrame:

@@ -111,3 +111,16 @@ def test_external_mapping_never_replaces_a_managed_table(spark, tables, tmp_path
     again = C.external_table(spark, ext, "parquet", f"{tables}/city_population.parquet")
     assert again.count() == spark.read.parquet(f"{tables}/city_population.parquet").count()
     assert spark.read.parquet(f"{tables}/population_changes.parquet").count() > 0
+
+
+def test_drops_only_what_was_made_here(spark, tmp_path):
+    ns = C.fresh_namespace(spark, "drops", str(tmp_path))
+    mine = f"{ns}.mine"
+    C.create_table(spark, mine, spark.createDataFrame([(1,)], "x int"))
+    spark.sql(f"CREATE TABLE {ns}.other (x INT) USING parquet")
+    with pytest.raises(ValueError):
+        C.drop_table(spark, f"{ns}.other")
+    C.drop_table(spark, mine)
+    assert not C.table_exists(spark, mine) and C.table_exists(spark, f"{ns}.other")
+    with pytest.raises(ValueError):
+        C.drop_namespace(spark, "default")
