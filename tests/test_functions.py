@@ -38,6 +38,7 @@ def test_md5_examples(spark):
 
 
 def test_clean_cast_odd_text(spark):
+    # Made-up field texts: padded, quoted, non-numeric and empty.
     df = spark.createDataFrame([(" 12",), ("12x",), ('"7"',), ("\t-3 ",), (None,), ("",)], "t string")
     assert [r[0] for r in df.select(S.clean_cast("t")).collect()] == [12, None, 7, -3, None, None]
 
@@ -69,5 +70,6 @@ def test_bytes_columns_decode_like_python(spark, tables):
 
 
 def test_bytes_to_text_replaces_bad_bytes(spark):
+    # Made-up bytes with a deliberately invalid UTF-8 sequence.
     df = spark.createDataFrame([(bytearray(b"ok\xff\x00"),), (bytearray(b""),)], "b binary")
     assert [r[0] for r in df.select(S.bytes_to_text("b")).collect()] == ["ok�\x00", ""]

@@ -31,6 +31,7 @@ def test_message_jobs_match_sql_on_odd_rows(spark, odd_tables, job, sql):
 
 
 def test_split_to_rows_odd_text(spark):
+    # Made-up lines with leading, doubled and trailing spaces.
     from cellar.functions.scalar import split_drop_trailing
     texts = ["", "   ", "a", "a  b ", " a", "a b"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

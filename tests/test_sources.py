@@ -74,6 +74,7 @@ def test_partition_overwrite_odd_cases(spark, tmp_path):
 
 
 def test_hash_scan_odd_fields(spark):
+    # Made-up hashes: a non-numeric integer field and a key outside the pattern.
     hashes = spark.createDataFrame([("t:1", {"a": "1", "b": "x"}, None), ("t:2", {"a": "z"}, None),
                                     ("u:1", {"a": "5"}, None)], H.HASH_SCHEMA)
     got = sorted((tuple(r) for r in H.scan(hashes, "t:*", "a bigint, b string").collect()), key=repr)
