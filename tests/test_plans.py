@@ -56,3 +56,18 @@ def test_latest_per_key_is_partially_aggregated(spark, tables):
 def test_builtin_jobs_have_no_python(spark, tables, job):
     p = plan(job(spark, tables))
     assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_merge_on_a_set_skips_the_archive_shuffle(spark, tables):
+    archive = read_table(spark, tables, "stat_archive")
+    changes = A.changed_rows(read_table(spark, tables, "user_stats"), "2026-03-14")
+
+    def depths(text):
+        lines = text.splitlines()
+        first = lambda needle: next(len(x) - len(x.lstrip(" :+-")) for x in lines if needle in x)
+        return first("LeftAnti"), first("Exchange hashpartitioning(join_vies_answer_count")
+
+    anti, full_row = depths(plan(A.archive_incremental(archive, changes, "user_id")))
+    assert anti > full_row  # the archive's anti-join feeds the shuffle of every row
+    anti, full_row = depths(plan(A.archive_incremental(archive, changes, "user_id", archive_is_distinct=True)))
+    assert anti < full_row  # the archive streams straight to the output
