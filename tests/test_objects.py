@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellar.operators import objects as O
 from cellar.plans import object_jobs as J
@@ -74,3 +75,21 @@ def test_files_as_uploads(spark, tmp_path):
 
 def test_expired(spark, tables):
     assert_same(J.objects_expired(spark, tables), tables, J.EXPIRED_OBJECTS_SQL)
+
+
+def test_tier_round_trip_returns_every_payload(spark):
+    # Made-up uploads on both sides of a small inline limit, one with a missing blob.
+    rows = [(i, "bkt", "a" if i % 2 else "ab", f"f{i}.bin", bytes([i]) * (i * 3 + 1), i * 3 + 1,
+             __import__("datetime").datetime(2026, 3, 1)) for i in range(1, 9)]
+    uploads = spark.createDataFrame(rows, "upload_id long, bucket string, tag string, file_name string, "
+                                          "content binary, length long, uploaded_at timestamp")
+    accepted = O.ingest(uploads).where("reject_reason IS NULL")
+    catalog, blobs = O.split_tiers(O.tier(accepted, threshold=10))
+    assert catalog.where("tier = 'file' AND content IS NOT NULL").count() == 0
+    listed = {r.name: bytes(r.content) for r in O.by_tag(catalog, blobs, "bkt", "a").collect()}
+    assert listed == {f"f{i}.bin": bytes([i]) * (i * 3 + 1) for i in range(1, 9)}
+    some_path = catalog.where("tier = 'file'").first().path
+    fewer = O.by_tag(catalog, blobs.where(F.col("path") != some_path), "bkt", "a").count()
+    assert fewer == 7
+    missing = O.missing_payloads(catalog, blobs.where(F.col("path") != some_path)).collect()
+    assert [r.path for r in missing] == [some_path]
