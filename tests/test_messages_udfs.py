@@ -126,3 +126,18 @@ def test_running_max_keeps_every_row_through_a_range_write(spark, data_root, tmp
     back = spark.read.parquet(str(tmp_path / "numbered"))
     n = keys.count()
     assert back.count() == n and back.agg(F.count_distinct("position")).collect()[0][0] == n
+
+
+def test_number_rows_is_a_permutation_in_sort_order(spark):
+    import random
+
+    from cellar.operators.relational import number_rows
+
+    random.seed(9)
+    # Made-up keys with ties and nulls; null sorts first, as in orderBy.
+    rows = [(None if random.random() < 0.05 else random.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, i int")
+    got = number_rows(df, ["k"], partitions=6).collect()
+    assert sorted(r.position for r in got) == list(range(1, len(rows) + 1))
+    by_pos = [r.k for r in sorted(got, key=lambda r: r.position)]
+    assert by_pos == sorted((r[0] for r in rows), key=lambda k: (k is not None, k if k is not None else 0))
