@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, sharding
+from cellar.llm import bpe, sharding, warc
+from cellar.session import work_dir
 from cellar.sources.tables import read_table
 
 
@@ -30,3 +31,10 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in one of 24 shards by its id."""
     return sharding.shard_documents(read_table(spark, tables_dir, "documents"), shards=24)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as a WARC record in the session's shared folder and list what the archives hold."""
+    folder = work_dir(spark, "page-archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return warc.stored_pages(warc.read_archives(spark, folder, payloads=False))
