@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, sharding, warc
+from cellar.llm import bpe, html_text, sharding, warc
 from cellar.session import work_dir
 from cellar.sources.tables import read_table
 
@@ -38,3 +38,9 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "page-archives")
     warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     return warc.stored_pages(warc.read_archives(spark, folder, payloads=False))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
