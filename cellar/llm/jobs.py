@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, html_text, sharding, warc
+from cellar.llm import bpe, decontamination, html_text, quality, sharding, warc
 from cellar.session import work_dir
 from cellar.sources.tables import read_table
 
@@ -44,3 +44,23 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the number of edits between them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(documents, read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def label_grades(labels: DataFrame) -> DataFrame:
+    """Ratings from the two labels: 0 for poor texts, 1 for good but toxic ones, 2 for good ones; null if a label is."""
+    return labels.select("doc_id", (F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1)
+                                    .when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)).alias("grade"))
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that may well be of the best grade, with their expected grade and that probability."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    chosen = quality.select(documents, label_grades(read_table(spark, tables_dir, "labels")))
+    return chosen.select("doc_id", "expected_grade", F.element_at("tails", -1).alias("best_grade_probability"))
