@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, decontamination, html_text, quality, sharding, warc
+from cellar.llm import bpe, decontamination, html_text, quality, sharding, shingle_join, warc
 from cellar.session import work_dir
 from cellar.sources.tables import read_table
 
@@ -64,3 +64,8 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     chosen = quality.select(documents, label_grades(read_table(spark, tables_dir, "labels")))
     return chosen.select("doc_id", "expected_grade", F.element_at("tails", -1).alias("best_grade_probability"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar texts that each document belongs to."""
+    return shingle_join.similar_groups(read_table(spark, tables_dir, "documents"))
