@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, decontamination, html_text, quality, sharding, shingle_join, warc
+from cellar.llm import bpe, decontamination, html_text, neighbours, quality, sharding, shingle_join, warc
 from cellar.session import work_dir
 from cellar.sources.tables import read_table
 
@@ -69,3 +69,9 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of similar texts that each document belongs to."""
     return shingle_join.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors to each one whose id is divisible by 20."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
