@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, decontamination, html_text, neighbours, quality, sharding, shingle_join, warc
+from cellar.llm import bpe, decontamination, html_text, neighbours, quality, sharding, shingle_join, token_counts, warc
 from cellar.session import work_dir
 from cellar.sources.tables import read_table
 
@@ -75,3 +75,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors to each one whose id is divisible by 20."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all documents into a new store of token counts as its first batch, and return the totals."""
+    store = work_dir(spark, "token-counts")
+    documents = read_table(spark, tables_dir, "documents").withColumn("sign", F.lit(1))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        token_counts.commit(documents, store, "first load", {"byte_bpe_50k": ranks.read()})
+    return token_counts.totals(spark, store)

@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from cellar.llm.batches import by_text_size
+from cellar.llm.batches import by_text_size, with_columns, with_fields
 from cellar.llm.components import connected_components
 from cellar.llm.words import mix, text_bytes, word_hashes
 from cellar.session import work_dir
@@ -260,15 +261,8 @@ def _linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def similar_groups(documents: DataFrame) -> DataFrame:
-    """Per row of (doc_id, text): doc_id, n_shingles, and component_id, the smallest doc_id that links lead to.
-
-    Two documents are linked if their sets of five-word shingles have a Jaccard similarity of
-    0.75 or more. Letters A to Z count as lower case, and only ASCII white space divides
-    words. Texts are taken whole. One without words, or null, has no shingles and no links,
-    and its own doc_id as component. Rows that repeat a doc_id are documents of their own.
-    Intermediate tables are written to the session's shared folder.
-    """
+def _grouped(documents: DataFrame) -> DataFrame:
+    """For each document: doc_id, the id and size of its set, and ``part``, the same for all that links connect."""
     spark, folder = documents.sparkSession, work_dir(documents.sparkSession, "shingle-join")
     documents = documents.select("doc_id", "text")
 
@@ -325,10 +319,49 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     more = _candidates(blocked(rest), every=True).join(tested, ["a", "b"], "left_anti").checkpoint()
     parts = connected_components(links.union(_linked(documents, more)))
 
-    # Back to documents: sets are named by their smallest doc_id.
-    grouped = sets.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "part", F.coalesce("component", "id"))
+    return sets.select("doc_id", "id", "size").join(parts.withColumnRenamed("node", "id"), "id", "left").select(
+        "doc_id", "id", "size", F.coalesce("component", "id").alias("part"))
+
+
+def similar_groups(documents: DataFrame) -> DataFrame:
+    """Per row of (doc_id, text): doc_id, n_shingles, and component_id, the smallest doc_id that links lead to.
+
+    Two documents are linked if their sets of five-word shingles have a Jaccard similarity of
+    0.75 or more. Letters A to Z count as lower case, and only ASCII white space divides
+    words. Texts are taken whole. One without words, or null, has no shingles and no links,
+    and its own doc_id as component. Rows that repeat a doc_id are documents of their own.
+    Intermediate tables are written to the session's shared folder.
+    """
+    grouped = _grouped(documents)
     least = grouped.where("size > 0").groupBy("part").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "part", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
         .alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` without those similar to another: of each group of :func:`similar_groups` the row
+    with the smallest doc_id stays (null ones come last). Rows without words all stay.
+
+    Only texts of groups are shuffled. The others are told apart by a small filter and pass straight through.
+    """
+    folder = work_dir(documents.sparkSession, "shingle-groups")
+    grouped = _grouped(documents).where("size > 0")
+    several = grouped.groupBy("part").agg(F.count("id").alias("n")).where("n > 1")
+    grouped.select("id", "part").distinct().join(several, "part", "left_semi").write.parquet(folder)
+    sets = documents.sparkSession.read.parquet(folder)
+    shared = documents.sparkSession.sparkContext.broadcast(_filter(sets.select("id")))
+    new = StructType([StructField("_set", LongType()), StructField("_grouped", BooleanType())])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, "text", 2 << 20):
+            values, begins = shingle_sets(batch.column(batch.schema.get_field_index("text")))
+            ids = _set_ids(values, begins)
+            yield with_columns(batch, {"_set": pa.array(ids), "_grouped": pa.array(_among(ids, shared.value) & (np.diff(begins) > 0))})
+
+    marked = documents.mapInArrow(mark, with_fields(documents.schema, new))
+    found = marked.where("_grouped").join(sets.select(F.col("id").alias("_set"), F.col("part").alias("_part")), "_set", "left")
+    # The filter lets some sets without a group pass; each is its own.
+    first = F.row_number().over(Window.partitionBy(F.coalesce("_part", "_set")).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")))
+    kept = found.withColumn("_first", first).where("_first = 1")
+    return marked.where("NOT _grouped").select(*documents.columns).union(kept.select(*documents.columns))
