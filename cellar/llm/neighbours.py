@@ -215,7 +215,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         F.explode(F.sequence(F.lit(0), F.col("v") - 1)).alias("v"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        none = np.zeros(0, np.int64)
+        found = [(none, none, none, none.astype(float))]
         if left.num_rows and right.num_rows:
             x, y, query = _matrix(left, float), _matrix(right, float), right["query"].to_numpy()
             ids = left["ids"].combine_chunks()
@@ -233,15 +234,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
                 order = np.lexsort((vec, -score, i))
                 i = i[order]
                 first = np.arange(len(i)) - np.searchsorted(i, i) <= k
-                found.append((query[a + i[first]], vec[order][first], score[order][first]))
-        return pa.table(dict(zip(("query", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+                asking, sizes = np.unique(i[first], return_counts=True)
+                found.append((query[a + asking], sizes, vec[order][first], -score[order][first]))
+        asking, sizes, vec, away = map(np.concatenate, zip(*found))
+        near = pa.StructArray.from_arrays([pa.array(away), pa.array(vec)], ["away", "vec_id"])
+        cuts = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        return pa.table({"query": asking, "near": pa.ListArray.from_arrays(cuts, near)})
 
     found = left.groupBy("part", "v", "q").cogroup(right.groupBy("part", "v", "q")).applyInArrow(
-        compare, "query bigint, vec_id bigint, score double")
-    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    lists = found.withColumn("r", best).where(F.col("r") <= k + 1).groupBy("query").agg(
-        F.array_sort(F.collect_list(F.struct("r", "vec_id", "score"))).alias("near"))
+        compare, "query bigint, near array<struct<away: double, vec_id: bigint>>")
+    # A query has one list of k + 1 from each piece that it went to.
+    lists = found.groupBy("query").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k + 1).alias("near"))
     same = queries.distinct().join(asked.select("embedding", "query").distinct(), "embedding").join(lists, "query")
     others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return (same.select(F.col("vec_id").alias("query_id"), "near").select("query_id", F.posexplode(others).alias("rank", "x"))
-            .select("query_id", (F.col("rank") + 1).alias("rank"), "x.vec_id", "x.score"))
+            .select("query_id", (F.col("rank") + 1).alias("rank"), "x.vec_id", (-F.col("x.away")).alias("score")))
