@@ -63,12 +63,17 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for i in range(WORDS - 1):
         more = words[short] > i
         whole[more] = (whole[more] + np.uint64(i + 1)) * factor + hashes[firsts[short[more]] + i]
-    values, owner = np.concatenate([mix(runs[inside]), mix(whole)]), np.concatenate([text[:len(runs)][inside], short])
-    order = np.lexsort((values, owner))
-    values, owner = values[order], owner[order]
+    counts = np.where(words < WORDS, words > 0, words - WORDS + 1)
+    begins = np.concatenate([[0], np.cumsum(counts)])
+    owner = np.repeat(np.arange(len(words)), counts)
+    values = np.empty(len(owner), np.uint64)
+    long = words[owner] >= WORDS
+    values[long], values[~long] = mix(runs[inside]), mix(whole)
+    for a, b in zip(begins.tolist(), begins[1:].tolist()):
+        values[a:b].sort()
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return values[new], np.searchsorted(owner[new], np.arange(len(words) + 1))
+    return values[new], np.concatenate([[0], np.cumsum(new)])[begins]
 
 
 def _set_ids(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
