@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from cellar.llm.batches import by_text_size, with_columns, with_fields
 
 #: Words that a worker remembers; beyond that it starts anew, so that its memory is bounded.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 NEVER = np.iinfo(np.int64).max
 #: Separators for Python's str.split that the tokenizers' patterns don't count as white space.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -259,7 +259,7 @@ def encode_and_decode(df: DataFrame, definition: str, column: str = "text", ids:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _model(model.value)
-        for batch in by_text_size(batches, column):
+        for batch in by_text_size(batches, column, 2 << 20):
             found = bpe.encode([t or "" for t in batch.column(batch.schema.get_field_index(column)).to_pylist()])
             yield with_columns(batch, {ids: found, decoded: bpe.decode(found)})
 
