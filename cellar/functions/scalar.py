@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Exactly a base-10 integer with an optional leading minus sign.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def _c(col: str | Column) -> Column:
@@ -76,7 +76,23 @@ def compose_key(parts: list[str | Column], sep: str = ":", prefix: str = "") ->
     return F.concat(F.lit(prefix), *pieces)
 
 
-CORRUPT_FIELD = "__corrupt_record"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(col: str | Column, schema: T.StructType) -> Column:
+    """Text that is exactly one JSON object, as a struct of ``schema``; null for any other text.
+
+    The text is parsed as the content of a list, so that whatever follows the object counts as well.
+    """
+    found = F.from_json(F.concat(F.lit("["), _c(col), F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    return F.when(is_json_object(col) & (F.size(found) == 1), F.get(found, 0))
+
+
+def json_text(col: str | Column, field: str) -> Column:
+    """A field of a JSON object if it is a text; null for numbers, other values and other texts."""
+    value = F.try_variant_get(F.when(is_json_object(col), F.try_parse_json(_c(col))), f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", json_object(
+        col, T.StructType([T.StructField(field, T.StringType())])).getField(field))
 
 
 def json_fields(col: str | Column, fields: dict[str, str]) -> Column:
@@ -84,12 +100,9 @@ def json_fields(col: str | Column, fields: dict[str, str]) -> Column:
 
     Every field is read as text first (a JSON number keeps its digits), then
     integer fields are parsed strictly, so a number written as a string is
-    accepted. Text that is not a JSON object (other JSON, bad JSON, null) gives
-    a null struct: the parser's corrupt-record field marks it.
+    accepted. Text that is not exactly one JSON object gives a null struct.
     """
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in fields]
-                          + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    parsed = F.from_json(_c(col), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    parsed = json_object(col, T.StructType([T.StructField(name, T.StringType()) for name in fields]))
     out = []
     for name, type_name in fields.items():
         raw = parsed.getField(name)
@@ -99,8 +112,7 @@ def json_fields(col: str | Column, fields: dict[str, str]) -> Column:
             out.append(raw.alias(name))
         else:
             out.append(raw.try_cast(type_name).alias(name))
-    is_object = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-    return F.when(is_object, F.struct(*out))
+    return F.when(parsed.isNotNull(), F.struct(*out))
 
 
 def is_json_object(col: str | Column) -> Column:

@@ -22,7 +22,8 @@ def scalar_udf(setup: Callable[[], Callable[..., pd.Series]], return_type: str):
     def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         fn = setup()
         for batch in batches:
-            yield fn(*batch)
+            # Spark passes a single column as it is.
+            yield fn(*batch) if isinstance(batch, tuple) else fn(batch)
 
     return F.pandas_udf(run, return_type)
 

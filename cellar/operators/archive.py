@@ -21,7 +21,7 @@ from cellar.sources.tables import path_exists
 def day_bounds(run_date: str | dt.date) -> tuple[dt.datetime, dt.datetime]:
     """[start, end) of a UTC calendar day."""
     day = dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
-    start = dt.datetime(day.year, day.month, day.day)
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     return start, start + dt.timedelta(days=1)
 
 

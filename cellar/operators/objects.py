@@ -152,9 +152,12 @@ def apply_bucket_changes(buckets: DataFrame, objects: DataFrame, creates: DataFr
                          drops: list[str]) -> tuple[DataFrame, DataFrame]:
     """(registry after creates and drops, catalog without the dropped buckets' objects).
 
-    A create whose name exists changes nothing (first write wins).
+    A create whose name exists changes nothing (first write wins); of several creates of one
+    name the one with the earliest ``created`` counts.
     """
-    new = creates.join(buckets.select("name"), "name", "left_anti").select(*buckets.columns)
+    rest = [c for c in creates.columns if c not in ("name", "created")]
+    first = creates.groupBy("name").agg(F.min(F.struct("created", *rest)).alias("_first"))
+    new = first.select("name", "_first.*").join(buckets.select("name"), "name", "left_anti").select(*buckets.columns)
     registry = buckets.unionByName(new).where(~F.col("name").isin(drops))
     catalog = objects.where(~F.col("bucket").isin(drops))
     return registry, catalog

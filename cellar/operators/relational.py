@@ -1,5 +1,4 @@
-"""Relational building blocks: projection, filters, joins, grouping, ordering,
-paging, set operations and distributed row numbering."""
+"""Distributed row numbering, running aggregates and time series."""
 
 from __future__ import annotations
 
@@ -11,47 +10,6 @@ from pyspark.sql import functions as F
 from cellar.session import checkpoint_root
 
 
-def project_alias(df: DataFrame, columns: dict[str, str | Column]) -> DataFrame:
-    """Select and rename: {new_name: column or expression}."""
-    return df.select(*[(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in columns.items()])
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows where ``column`` equals ``value`` (a pushed-down literal)."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def inner_join(left: DataFrame, right: DataFrame, left_key: list[str], right_key: list[str]) -> DataFrame:
-    """Many-to-many equi-join keeping both sides' columns (callers alias clashing names)."""
-    cond = reduce(lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in zip(left_key, right_key)])
-    return left.join(right, cond, "inner")
-
-
-def anti_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
-    """Left rows whose key matches no right key; null keys survive."""
-    return left.join(right.select(*key).distinct(), key, "left_anti").select(*left.columns)
-
-
-def group_count(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows per key (partial and final hash aggregation)."""
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
-
-
-def order_by(df: DataFrame, keys: list[str | Column]) -> DataFrame:
-    """Global sort (range-partitioned, so no single task sorts everything)."""
-    return df.orderBy(*keys)
-
-
-def limit_rows(df: DataFrame, n: int, order: list[str | Column] | None = None) -> DataFrame:
-    """Any ``n`` rows, or the first ``n`` in ``order`` (a top-n, not a full sort)."""
-    return df.limit(n) if order is None else df.orderBy(*order).limit(n)
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """One row with the global row count."""
-    return df.agg(F.count(F.lit(1)).alias("count"))
-
-
 def _segments(ranged: DataFrame) -> DataFrame:
     """Tag each row of a range-partitioned frame with its partition (``_part``), stored once.
 
@@ -79,7 +37,7 @@ def number_rows(df: DataFrame, order_cols: list[str], partitions: int | None = N
     # One row per partition.
     starts = sizes.withColumn("_start", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
     return (local.join(F.broadcast(starts.select("_part", "_start")), "_part")
-            .withColumn(name, (F.col("_start") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_start") + F.col("_local")).cast("bigint"))
             .drop("_part", "_local", "_start"))
 
 
@@ -123,11 +81,6 @@ def running_agg(df: DataFrame, group_cols: list[str], order_cols: list[str], val
     return shifted.select(*[F.col(f"l.{c}") for c in df.columns], total.alias(name))
 
 
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """SQL UNION: positional, whole-row duplicates removed."""
-    return a.union(b).distinct()
-
-
 def time_series(df: DataFrame, time_col: str, series_cols: list[str], start, end, bucket: str | None = None,
                 value: Column | None = None, value_name: str = "value") -> DataFrame:
     """Rows with ``start <= time < end``, optionally bucketed (``date_trunc`` unit) and counted or summed per series."""

@@ -183,11 +183,15 @@ def any_of(*clauses: Column) -> Column:
 
 
 def add_documents(collection: DataFrame, batch: DataFrame, text_fields: list[str], key: str = "id",
-                  token_suffix: str = "_tokens") -> DataFrame:
+                  token_suffix: str = "_tokens", order: str | None = None) -> DataFrame:
     """Load ``batch`` into the collection: a document replaces the one with its id, and every
-    text field gains a token column. The batch side is reduced to one row per id first."""
+    text field gains a token column. Of several documents of one id in the batch, that with the greatest
+    ``order`` column counts; without one, ids must not repeat."""
     base_cols = [c for c in collection.columns if not c.endswith(token_suffix)]
-    newest = batch.select(*base_cols).dropDuplicates([key])
+    if order is None:
+        newest = batch.select(*base_cols).dropDuplicates([key])
+    else:
+        newest = batch.groupBy(key).agg(F.max_by(F.struct(*base_cols), F.col(order)).alias("_d")).select("_d.*")
     kept = collection.select(*base_cols).join(newest.select(key), key, "left_anti").select(*base_cols)
     docs = kept.unionByName(newest)
     for f in text_fields:

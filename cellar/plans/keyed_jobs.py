@@ -98,7 +98,7 @@ def keyed_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.update(users, F.col("user_id") == "user000000007", {
         "join_hand_up_count": F.lit(0),
         "hand_up_count": F.col("hand_up_count") + 1,
-        "last_update_time": F.lit(dt.datetime(2026, 3, 14)),
+        "last_update_time": F.lit(dt.datetime(2026, 3, 14, tzinfo=dt.timezone.utc)),
     })
 
 

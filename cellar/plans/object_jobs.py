@@ -131,5 +131,5 @@ WHERE ttl IS NOT NULL AND epoch_us(created) + CAST(ttl AS BIGINT) * 1000 <= epoc
 
 def objects_expired(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects whose time-to-live has run out by 2026-03-16 00:00 UTC (the TTL is kept as metadata)."""
-    return O.expired(_t(spark, tables_dir, "objects"), F.lit(dt.datetime(2026, 3, 16))) \
+    return O.expired(_t(spark, tables_dir, "objects"), F.lit(dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc))) \
         .select("bucket", "key", "created", "ttl", "expired_at")

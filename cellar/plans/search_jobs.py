@@ -183,7 +183,8 @@ def page_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_cursor_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with stock_i >= 100 in pages of 500 by (views_l, id)."""
     matches = _docs(spark, tables_dir).where(F.col("stock_i") >= 100).select("id", "views_l")
-    return Q.cursor_pages(matches, ["views_l", "id"], 500).select("id", "views_l", "page", "position")
+    return Q.cursor_pages(matches, ["views_l", "id"], 500).select(
+        "id", "views_l", "page", F.col("position").cast("int").alias("position"))
 
 
 def search_facet_report(spark: SparkSession, tables_dir: str) -> DataFrame:

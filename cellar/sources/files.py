@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellar.functions.scalar import strict_integer, strip_space
+from cellar.functions.scalar import json_object, strict_integer, strip_space
 
 
 def parquet_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -35,7 +37,7 @@ def quoted_text_load(spark: SparkSession, path: str, fields: list[tuple[int, str
     whose first field (quotes removed) equals ``header_first_field`` are dropped.
     """
     lines = spark.read.text(path)
-    parts = F.split(F.col("value"), sep, -1)
+    parts = F.split(F.col("value"), re.escape(sep), -1)
 
     def field(i: int):
         return F.regexp_replace(F.get(parts, i), '"', "")
@@ -63,15 +65,10 @@ def document_scan(spark: SparkSession, path: str, schema: str | T.StructType | N
 
 
 def parse_documents(texts: DataFrame, text_col: str, schema: str | T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(parsed documents, rejected texts): texts that are JSON objects parse to ``schema``; each
-    text is parsed once, the parser's corrupt-record field marking the rest."""
-    from cellar.functions.scalar import CORRUPT_FIELD
-
+    """(parsed documents, rejected texts): texts that are exactly one JSON object parse to ``schema``."""
     st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    full = T.StructType(st.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    parsed = texts.withColumn("_d", F.from_json(F.col(text_col), full,
-                                                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}))
-    ok = F.col("_d").isNotNull() & F.col(f"_d.{CORRUPT_FIELD}").isNull()
+    parsed = texts.withColumn("_d", json_object(text_col, st))
+    ok = F.col("_d").isNotNull()
     docs = parsed.where(ok).select(*[F.col(f"_d.{f.name}").alias(f.name) for f in st.fields])
     return docs, parsed.where(~ok).drop("_d")
 

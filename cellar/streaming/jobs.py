@@ -1,11 +1,10 @@
 """Structured Streaming jobs over the message log.
 
-Every job reads a message stream, removes redelivered copies with a
-watermarked deduplication on (topic, partition, offset), and writes through a
-checkpointed sink, so a restart resumes after the last committed micro-batch.
-Windows use the message timestamp; ``late`` is how far behind the newest
-message a row may arrive and still count (the log's late rows trail by at most
-a few hours). Each function runs its query over everything available and
+Every job reads a message stream, removes redelivered copies by (topic,
+partition, offset), and writes through a checkpointed sink, so a restart resumes
+after the last committed micro-batch. Windows use the message timestamp. However
+late a message arrives, it counts: the ids of all messages stay in the state
+store, which for a long-running log should be RocksDB, as ``get_session`` sets it. Each function runs its query over everything available and
 returns the sink's contents as a batch DataFrame.
 """
 
@@ -14,20 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.scalar import (fields_on_whitespace, json_fields,
+from cellar.functions.scalar import (fields_on_whitespace, json_fields, json_text,
                                      split_drop_trailing, strict_integer, strip_space)
 from cellar.streaming.messages import MESSAGE_ID, decode_messages
 from cellar.streaming.sinks import BatchFolderSink, latest_per_key, read_batches, run_available
 
-LATE = "6 hours"
 
+def unique_messages(stream: DataFrame, late: str | None = None) -> DataFrame:
+    """Drop redelivered copies of a (topic, partition, offset).
 
-def unique_messages(stream: DataFrame, late: str = LATE) -> DataFrame:
-    """Drop redelivered copies of a (topic, partition, offset) within the watermark."""
+    ``late`` (such as "2 days") bounds the state: then messages that trail the newest one
+    by more may be dropped. Without it none are.
+    """
+    if late is None:
+        return stream.dropDuplicates(MESSAGE_ID)
     return stream.withWatermark("timestamp", late).dropDuplicatesWithinWatermark(MESSAGE_ID)
 
 
-def topic_text(stream: DataFrame, topic: str, late: str = LATE) -> DataFrame:
+def topic_text(stream: DataFrame, topic: str, late: str | None = None) -> DataFrame:
     """Unique messages of one topic with the value decoded as ``text``."""
     return unique_messages(stream.where(F.col("topic") == topic), late).withColumn("text", F.col("value").cast("string"))
 
@@ -150,15 +153,12 @@ def window_join(spark: SparkSession, left_stream: DataFrame, right_stream: DataF
 
     Each left row is expanded to the ``batches`` right times it can meet, which
     turns the range condition into an equi-join on (state, time): a hot state
-    spreads over time buckets, and watermarks on both time columns bound the state.
+    spreads over time buckets. Late records of either side still find their pairs.
     """
     floor_t = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / step_s) * step_s)
 
     def side(stream, topic, prefix):
-        # The floored time carries the only watermark of the side; deduplication uses it.
-        msgs = (stream.where(F.col("topic") == topic).withColumn("text", F.col("value").cast("string"))
-                .withColumn(f"{prefix}_t", floor_t).withWatermark(f"{prefix}_t", LATE)
-                .dropDuplicatesWithinWatermark(MESSAGE_ID))
+        msgs = topic_text(stream, topic).withColumn(f"{prefix}_t", floor_t)
         valid, _ = valid_population(msgs)
         return valid.select(F.col("state").alias(f"{prefix}_state"),
                             F.col("partition").alias(f"{prefix}_partition"), F.col("offset").alias(f"{prefix}_offset"),
@@ -169,11 +169,7 @@ def window_join(spark: SparkSession, left_stream: DataFrame, right_stream: DataF
             .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
             .withColumn("meet_t", F.timestamp_seconds(F.unix_seconds("left_t") + F.col("_k") * step_s)).drop("_k"))
     right = side(right_stream, "population_b", "right")
-    span = F.expr(f"INTERVAL {(batches - 1) * step_s} SECONDS")
-    # Equality on (state, meeting time) is the join key; the range on the two
-    # watermarked times lets each side's state expire.
-    pairs = left.join(right, (F.col("left_state") == F.col("right_state")) & (F.col("meet_t") == F.col("right_t"))
-                      & (F.col("left_t") >= F.col("right_t") - span) & (F.col("left_t") <= F.col("right_t")))
+    pairs = left.join(right, (F.col("left_state") == F.col("right_state")) & (F.col("meet_t") == F.col("right_t")))
     pairs = pairs.withColumnRenamed("left_state", "state")
     out = pairs.select("state", "left_partition", "left_offset", "left_city", "left_population",
                        "right_partition", "right_offset", "right_city", "right_population")
@@ -221,8 +217,7 @@ def json_to_cells(spark: SparkSession, stream: DataFrame, root: str, family: str
                   qualifier: str = "col1") -> DataFrame:
     """JSON {key, value} records as puts of value at (key, cf1:col1); the newest put per row key wins."""
     msgs = topic_text(stream, "kv_json")
-    f = json_fields("text", {"key": "string", "value": "string"})
-    parsed = msgs.select("*", f.getField("key").alias("_k"), f.getField("value").alias("_v"))
+    parsed = msgs.select("*", json_text("text", "key").alias("_k"), json_text("text", "value").alias("_v"))
     ok = F.col("_k").isNotNull() & F.col("_v").isNotNull()
 
     def puts(b):
@@ -349,7 +344,7 @@ def rows_to_table(spark: SparkSession, stream: DataFrame, root: str, table: str,
 def click_counts(spark: SparkSession, stream: DataFrame, root: str, ttl_s: int = 300) -> DataFrame:
     """Running clicks per asset written to hashes click:<asset>; each update renews expires_at."""
     msgs = topic_text(stream, "asset_clicks")
-    asset = json_fields("text", {"asset": "string"}).getField("asset")
+    asset = json_text("text", "asset")
     clicks = msgs.select(asset.alias("asset")).where(F.col("asset").isNotNull())
     counts = clicks.groupBy("asset").count()
 

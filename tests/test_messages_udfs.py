@@ -69,7 +69,7 @@ def test_udaf_two_phase_matches_direct(spark, tables):
         assert math.isclose(got[k], math.sqrt(s), rel_tol=1e-9)
 
 
-def test_wide_series_and_limits(spark):
+def test_wide_series(spark):
     import datetime as dt
 
     from cellar.operators import relational as R
@@ -80,9 +80,6 @@ def test_wide_series_and_limits(spark):
                          value_name="n")
     wide = {r.hour.hour: (r.a, r.b) for r in R.wide_series(long, "hour", "topic", "n", ["a", "b"]).collect()}
     assert wide == {0: (2, 2), 1: (2, None)}
-    top = [r.topic for r in R.limit_rows(df, 3, [F.col("ts").desc(), "topic"]).collect()]
-    assert top == ["a", "b", "a"]
-    assert R.count_rows(df).collect()[0][0] == len(rows)
 
 
 def test_late_arrivals(spark, tables):
