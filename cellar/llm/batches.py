@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql.types import StructType
 
 
-def by_text_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def by_text_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in slices whose ``column`` (text or binary) holds about ``limit`` bytes at most.
 
     A row larger than that is a slice of its own.
@@ -26,6 +26,8 @@ def by_text_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8
                 start, held = i, 0
             held += size
         yield batch.slice(start)
+    # Python workers live on after their task.
+    pa.default_memory_pool().release_unused()
 
 
 def with_fields(schema: StructType, fields: StructType) -> StructType:

@@ -89,27 +89,32 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def fit(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, rounds: int = 500,
-        least_z: float = 5.0, sparsity: float = 1e-3) -> GradeModel:
+def telling_features(parts: list[tuple[np.ndarray, ...]], grade: np.ndarray, least_z: float) -> np.ndarray:
+    """Whether each bucket goes with some grade or better, or with less, by ``least_z`` standard deviations."""
+    n, sums, squares = len(grade), np.zeros(BUCKETS), np.full(BUCKETS, 1e-9)
+    better = np.array([grade >= k for k in range(1, int(grade.max(initial=1)) + 1)], float)
+    away = (better - better.mean(1, keepdims=True)) / np.maximum(better.std(1, keepdims=True), 1e-9)
+    together = np.zeros((len(away), BUCKETS))
+    for text, bucket, value in parts:
+        sums += np.bincount(bucket, value, BUCKETS)
+        squares += np.bincount(bucket, value**2, BUCKETS)
+        for total, a in zip(together, away):
+            total += np.bincount(bucket, value * a[text], BUCKETS)
+    # Shapes nearly all texts have, so values are taken from their mean.
+    spread = np.sqrt(np.maximum(squares - sums**2 / n, 1e-9))
+    return (np.abs(together) >= least_z * spread).any(0) & (squares > 1e-6)
+
+
+def fit(parts: list[tuple[np.ndarray, ...]], grade: np.ndarray, rounds: int = 500, least_z: float = 5.0,
+        sparsity: float = 1e-3) -> GradeModel:
     """Fit weights and thresholds to rated texts by likelihood, with a small penalty on the sum of absolute weights.
 
-    Only features that go with some grade or better, or with less, by ``least_z``
-    standard deviations have a weight. The many chance words have none, so that
-    long texts aren't judged by their length.
+    ``parts`` hold text number, bucket and value of all features, some texts in each. Only telling
+    features have a weight. The many chance words have none, so that long texts aren't judged by their length.
     """
     n, last = len(grade), int(grade.max(initial=1))
-    squares = np.bincount(bucket, value**2, BUCKETS) + 1e-9
-    telling = np.zeros(BUCKETS, bool)
-    for k in range(1, last + 1):
-        better = grade >= k
-        away = (better - better.mean()) / max(better.std(), 1e-9)
-        # Shapes nearly all texts have, so values are taken from their mean.
-        sums = np.bincount(bucket, value, BUCKETS)
-        spread = np.sqrt(np.maximum(squares - sums**2 / n, 1e-9))
-        telling |= np.abs(np.bincount(bucket, value * away[text], BUCKETS)) >= least_z * spread
-    telling &= squares > 1e-6
-    keep = telling[bucket]
-    text, bucket, value = text[keep], bucket[keep], value[keep]
+    telling = telling_features(parts, grade, least_z)
+    text, bucket, value = (np.concatenate(x) for x in zip(*[[x[telling[p[1]]] for x in p] for p in parts]))
     used, column = np.unique(bucket, return_inverse=True)
     share = np.array([(grade >= k).mean() for k in range(1, last + 1)]).clip(0.01, 0.99)
     thresholds = -np.log(share / (1 - share))
@@ -160,11 +165,13 @@ def train(documents: DataFrame, ratings: DataFrame, sample: int = 8000) -> Grade
     found = texts.mapInArrow(describe, "grade int, buckets array<int>, shares array<float>").toArrow().combine_chunks()
     if not found.num_rows:
         return GradeModel(np.zeros(BUCKETS, np.float32), np.zeros(1))
-    lists = {c: pa.chunked_array(found[c].chunks).combine_chunks() for c in found.column_names}
-    lists = {c: x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for c, x in lists.items()}
-    sizes = np.diff(lists["buckets"].offsets.to_numpy())
-    return fit(np.repeat(np.arange(found.num_rows, dtype=np.int32), sizes), lists["buckets"].flatten().to_numpy(),
-               lists["shares"].flatten().to_numpy(), lists["grade"].to_numpy().astype(np.int64))
+    parts, at = [], 0
+    for batch in found.to_batches(max_chunksize=500):
+        sizes = np.diff(batch["buckets"].offsets.to_numpy())
+        parts.append((np.repeat(np.arange(at, at + len(sizes), dtype=np.int32), sizes), batch["buckets"].flatten().to_numpy(),
+                      batch["shares"].flatten().to_numpy()))
+        at += len(sizes)
+    return fit(parts, found["grade"].to_numpy().astype(np.int64))
 
 
 def grade(documents: DataFrame, model: GradeModel, column: str = "text") -> DataFrame:
@@ -177,7 +184,7 @@ def grade(documents: DataFrame, model: GradeModel, column: str = "text") -> Data
     shared = documents.sparkSession.sparkContext.broadcast(model)  # 8 MB, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, column, 4 << 20):
+        for batch in by_text_size(batches, column):
             tails = shared.value.tails(batch.column(batch.schema.get_field_index(column)))
             cuts = pa.array(np.arange(len(tails) + 1) * tails.shape[1], pa.int32())
             yield with_columns(batch, {"expected_grade": pa.array(tails.sum(1)),

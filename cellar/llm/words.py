@@ -14,11 +14,14 @@ _powers = {f: np.ones(1, np.uint64) for f in (_FACTOR, _INVERSE)}
 
 def _power(factor: int, n: int) -> np.ndarray:
     """factor**0 to factor**(n - 1), modulo 2**64."""
-    if len(_powers[factor]) < n:
-        steps = np.full(1 << (n - 1).bit_length() if n > 1 else 1, factor, np.uint64)
+    found = _powers[factor]
+    if len(found) < n:
+        steps = np.full(n + n // 8, factor, np.uint64)
         steps[0] = 1
-        _powers[factor] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[factor][:n]
+        found = np.cumprod(steps, dtype=np.uint64)
+        if n <= 1 << 21:  # those for a very long text aren't kept
+            _powers[factor] = found
+    return found[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
