@@ -74,12 +74,18 @@ def typed_user_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("user_id").isNotNull().alias("has_user"), "user_id", F.col("cc_id").cast("binary").alias("cc_bytes"))
 
 
+def exact_arguments(types: dict[str, str]) -> list:
+    """The columns as arguments of the fingerprint. Integers go as text: pandas would turn those of a batch
+    with nulls into floating-point numbers, which lose digits above 2**53."""
+    return [F.col(c).cast("string") if t in INTEGRAL else F.col(c) for c, t in types.items()]
+
+
 def udf_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The named function row_fingerprint over user_stats as nine primitive types (for change detection)."""
     types = list(NINE_TYPES.values())
     fp = register_scalar(spark, "row_fingerprint", lambda: fingerprint_setup(types), "string")
     rows = typed_user_stats(spark, tables_dir)
-    return rows.select("id", fp(*[F.col(c) for c in NINE_TYPES]).alias("fingerprint"))
+    return rows.select("id", fp(*exact_arguments(NINE_TYPES)).alias("fingerprint"))
 
 
 TOKEN_RE = re.compile(r"[^\W_]+")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellar.functions import scalar as S
 from cellar.functions.udfs import scalar_udf
 from cellar.operators import archive, objects, search
-from cellar.plans import archive_jobs
+from cellar.plans import archive_jobs, udf_jobs
 from cellar.sources.files import parse_documents, quoted_text_load
 from cellar.streaming import jobs
 from cellar.streaming.messages import MESSAGE_ID
@@ -80,3 +80,11 @@ def test_separator_is_plain_text(spark, tmp_path):
     (tmp_path / "x.txt").write_text('"a"|"1"\n')
     got = quoted_text_load(spark, str(tmp_path / "x.txt"), [(0, "k", "string"), (1, "n", "bigint")], sep="|").collect()
     assert [tuple(r) for r in got] == [("a", 1)]
+
+
+def test_fingerprint_keeps_all_digits_beside_nulls(spark):
+    fingerprint = scalar_udf(lambda: udf_jobs.fingerprint_setup(["bigint"]), "string")
+    big = spark.createDataFrame([(2**60 + 1,), (2**60 + 2,), (None,)], "n bigint").coalesce(1)
+    got = [r[0] for r in big.select(fingerprint(*udf_jobs.exact_arguments({"n": "bigint"}))).collect()]
+    alone = big.where(f"n = {2**60 + 1}").select(fingerprint(*udf_jobs.exact_arguments({"n": "bigint"}))).first()[0]
+    assert len(set(got)) == 3 and alone == got[0]
