@@ -15,11 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellar.operators.relational import running_sum
+
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 #: Words in pieces of up to four letters, digits in threes and single signs: close to subword counts.
 TOKEN_PATTERN = r"\p{L}{1,4}|\p{N}{1,3}|[^\s\p{L}\p{N}]"
 #: Control strings around each turn.
 TURN_TOKENS = 3
+#: Tokens of a conversation whose turns are placed together.
+BLOCK = 1 << 16
 
 
 def escape(text: Column) -> Column:
@@ -35,13 +39,61 @@ def estimated_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(TOKEN_PATTERN))
 
 
+def _openings(turns: DataFrame, system: DataFrame, budget: int, history: int) -> DataFrame:
+    """(conv_id, window, opening, next): where each window's own turns begin and end, in tokens of the conversation.
+
+    ``turns`` has where each turn begins and ends (at, until), without the ``system`` turns. A window opens at the first
+    turn and at each that no longer fits the room since the last opening. So the openings in one stretch of a long
+    conversation depend on the stretch before. For each turn at which the first of them may be, the last one
+    is found, all stretches at once; then one pass over the stretches picks the right ones.
+    """
+    led = system.select(F.col("conv_id").alias("of"), F.col("until").alias("led"))
+    parts = (turns.groupBy("conv_id", F.floor(F.col("at") / BLOCK).alias("block"))
+             .agg(F.array_sort(F.collect_list(F.struct("at", "until"))).alias("t")))
+    parts = (parts.join(led, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
+             .withColumn("led", F.coalesce("led", F.lit(0).cast("long")))
+             .withColumn("room", F.greatest(F.lit(1).cast("long"), budget - history - F.col("led"))).checkpoint())
+
+    def opens(last, t):
+        return (t["at"] > last) & (t["until"] - last > F.col("room"))
+
+    first = F.get("t", F.lit(0))["at"]
+    reach = F.when(first == F.col("led"), first).otherwise(first + F.col("room"))
+    ways = F.transform(F.filter("t", lambda t: t["at"] <= reach), lambda t: F.struct(t["at"].alias("at"), F.aggregate(
+        "t", t["at"], lambda last, u: F.when(opens(last, u), u["at"]).otherwise(last)).alias("last")))
+    talks = parts.select("conv_id", "room", F.struct(
+        "block", first.alias("first"), F.element_at("t", -1)["until"].alias("until"), ways.alias("ways")).alias("part"))
+    talks = talks.groupBy("conv_id", "room").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    none = F.struct((-F.col("room") - 1).alias("last"),
+                    F.array().cast("array<struct<block:bigint,entry:bigint>>").alias("entries"))
+
+    def enter(state, part):
+        limit = state["last"] + F.col("room")
+        way = F.element_at(F.filter(part["ways"], lambda w: w["at"] <= F.greatest(limit, part["first"])), -1)
+        entry = F.struct(part["block"].alias("block"), way["at"].alias("entry"))
+        return F.when(part["until"] <= limit, state).otherwise(
+            F.struct(way["last"].alias("last"), F.concat(state["entries"], F.array(entry)).alias("entries")))
+
+    entries = talks.select(F.col("conv_id").alias("of"), F.element_at("parts", -1)["until"].alias("end"),
+                           F.explode(F.aggregate("parts", none, enter)["entries"]).alias("e")).select("of", "end", "e.*")
+    found = F.aggregate("t", F.array("entry"), lambda o, t: F.when(
+        opens(F.element_at(o, -1), t), F.concat(o, F.array(t["at"]))).otherwise(o))
+    windows = (parts.join(entries.withColumnRenamed("block", "in"),
+                          F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in")))
+               .select("conv_id", "end", F.explode(found).alias("opening")))
+    order = Window.partitionBy("conv_id").orderBy("opening")
+    return windows.select("conv_id", (F.row_number().over(order) - 1).alias("window"), "opening",
+                          F.coalesce(F.lead("opening").over(order), "end").alias("next"))
+
+
 def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256, tokens=estimated_tokens) -> DataFrame:
     """Format conversations given as rows of (conv_id, turn, role, text) into windows of at most ``budget`` tokens.
 
     ``tokens`` maps a text column to its token count; prefix sums of the counts
     place the windows. Up to ``history`` tokens of whole earlier turns are
     repeated. A window exceeds the budget only where a single turn, with the
-    system turn and history, does.
+    system turn and history, does. Texts are brought together by window, never
+    by conversation, so a conversation may be of any length.
 
     Returns conv_id, window (from 0), repeated (turns at the start that an
     earlier window holds), turns (of this window), tokens, text, and loss:
@@ -52,64 +104,39 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256, tok
     """
     role, text = F.coalesce(F.col("role"), F.lit("")), F.coalesce(F.col("text"), F.lit(""))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("tokens", tokens(F.col("text")).cast("long") + TURN_TOKENS)
+    # Each turn has a token at least, so where it begins also tells it from the others of its conversation.
+    rows = (running_sum(rows, ["conv_id"], ["turn", "role", "text"], "tokens", "until")
+            .withColumn("at", F.col("until") - F.col("tokens")).drop("turn"))
+    leads = (F.col("at") == 0) & (F.col("role") == "system")
+    system, own = rows.where(leads), rows.where(~leads)
+    windows = _openings(own.select("conv_id", "at", "until"), system, budget, history).withColumnRenamed("conv_id", "of")
+    # Turns meet the windows that hold them by stretches of the conversation.
+    since = F.col("opening") - history
+    spans = windows.withColumn("near", F.explode(F.sequence(
+        F.floor(F.greatest(since, F.lit(0)) / budget), F.floor((F.col("next") - 1) / budget))))
+    same = F.col("conv_id").eqNullSafe(F.col("of"))
+    held = own.join(spans, same & (F.floor(F.col("at") / budget) == F.col("near"))
+                    & (F.col("at") >= since) & (F.col("at") < F.col("next")))
+    fields = ["conv_id", "at", "role", "text", "tokens"]
+    # The first window has the system turn as its own; a system turn alone is a window too.
+    every = held.select(*fields, "window", (F.col("at") < F.col("opening")).alias("again")).unionByName(
+        system.join(windows, same, "left").select(*fields, F.coalesce("window", F.lit(0)).alias("window"),
+                                                  F.coalesce(F.col("window") > 0, F.lit(False)).alias("again")))
     head = F.concat(F.lit(START), escape(F.col("role")), F.lit(MESSAGE))
-    rows = (rows.withColumn("tokens", tokens(F.col("text")).cast("long") + TURN_TOKENS)
-            .withColumn("head", F.char_length(head))
-            .withColumn("piece", F.concat(head, escape(F.col("text")), F.lit(END))))
-    rows = (rows.withColumn("i", F.row_number().over(order))
-            .withColumn("tokens_upto", F.sum("tokens").over(upto))
-            .withColumn("chars_upto", F.sum(F.char_length("piece").cast("long")).over(upto)))
-    fields = ["i", "role", "piece", "head", "tokens", "tokens_upto", "chars_upto"]
-    talks = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("t"))
-    # The number of system turns that lead the conversation (0 or 1), and their tokens.
-    first = F.element_at("t", 1)
-    talks = talks.withColumn("sys", F.when(first["role"] == "system", 1).otherwise(0))
-    talks = talks.withColumn("room", F.greatest(
-        F.lit(1), budget - history - F.when(F.col("sys") == 1, first["tokens"]).otherwise(0)))
-    # Turns that open a window: the first one, and each that no longer fits the room since the last opening.
-    none = F.struct(F.array().cast("array<int>").alias("opens"), F.lit(0).cast("long").alias("base"))
-
-    def place(state, t):
-        full = (F.size(state["opens"]) == 0) | (t["tokens_upto"] - state["base"] > F.col("room"))
-        return F.when(full, F.struct(F.concat(state["opens"], F.array(t["i"])).alias("opens"),
-                                     (t["tokens_upto"] - t["tokens"]).alias("base"))).otherwise(state)
-
-    own = F.slice(F.col("t"), F.col("sys") + 1, F.size("t"))
-    talks = talks.withColumn("opens", F.aggregate(own, none, place)["opens"])
-    # A conversation of a system turn alone is one window without repeats.
-    alone = F.size("opens") == 0
-    talks = talks.withColumns({"opens": F.when(alone, F.array(F.lit(1))).otherwise(F.col("opens")),
-                               "sys": F.when(alone, 0).otherwise(F.col("sys"))})
-
-    def window(open_, k):
-        # Each turn has a token at least, so the history lies within that many turns.
-        start = F.greatest(F.col("sys") + 1, open_ - history)
-        opening = F.element_at("t", open_)
-        past = F.filter(F.slice("t", start, open_ - start), lambda t: opening["tokens_upto"] - opening["tokens"]
-                        - t["tokens_upto"] + t["tokens"] <= history)
-        until = F.when(k + 1 < F.size("opens"), F.get("opens", k + 1)).otherwise(F.size("t") + 1)
-        new = F.slice("t", open_, until - open_)
-        return F.struct(k.alias("window"), F.slice("t", 1, F.col("sys")).alias("system"), past.alias("past"),
-                        new.alias("new"))
-
-    cut = talks.select("conv_id", F.explode(F.transform("opens", window)).alias("w")).select("conv_id", "w.*")
-    # The first window has the system turn as its own.
-    repeated = F.when(F.col("window") == 0, 0).otherwise(F.size("system") + F.size("past"))
-    whole = F.concat("system", "past", "new")
-    before_new = F.aggregate(F.concat("system", "past"), F.lit(0).cast("long"),
-                             lambda n, t: n + F.char_length(t["piece"]))
-    opening = F.element_at("new", 1)
-    shift = before_new - (opening["chars_upto"] - F.char_length(opening["piece"]))
-    cut = cut.withColumn("shift", shift)
-    loss = F.transform(F.filter("new", lambda t: t["role"] == "assistant"), lambda t: F.struct(
-        (F.col("shift") + t["chars_upto"] - F.char_length(t["piece"]) + t["head"]).alias("start"),
-        (F.char_length(t["piece"]) - t["head"] - len(END)).cast("long").alias("length")))
-    return cut.select(
-        "conv_id", "window", repeated.alias("repeated"), F.size(whole).alias("turns"),
-        F.aggregate(whole, F.lit(0).cast("long"), lambda n, t: n + t["tokens"]).alias("tokens"),
-        F.array_join(F.transform(whole, lambda t: t["piece"]), "").alias("text"), loss.alias("loss"))
+    upto = Window.partitionBy("conv_id", "window").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = (every.withColumn("head", F.char_length(head).cast("long"))
+             .withColumn("piece", F.concat(head, escape(F.col("text")), F.lit(END)))
+             .withColumn("chars", F.char_length("piece").cast("long"))
+             .withColumn("begin", F.sum("chars").over(upto) - F.col("chars")))
+    learned = F.when(~F.col("again") & (F.col("role") == "assistant"), F.struct(
+        (F.col("begin") + F.col("head")).alias("start"), (F.col("chars") - F.col("head") - len(END)).alias("length")))
+    cut = every.groupBy("conv_id", "window").agg(
+        F.count_if("again").cast("int").alias("repeated"), F.count(F.lit(1)).cast("int").alias("turns"),
+        F.sum("tokens").alias("tokens"), F.array_sort(F.collect_list(F.struct("at", "piece"))).alias("t"),
+        F.array_sort(F.collect_list(learned)).alias("loss"))
+    return cut.select("conv_id", "window", "repeated", "turns", "tokens",
+                      F.array_join("t.piece", "").alias("text"), "loss")
 
 
 def read_turns(windows: DataFrame) -> DataFrame:

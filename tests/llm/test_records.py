@@ -4,6 +4,8 @@ import base64
 import glob
 import gzip
 import hashlib
+import random
+import re
 
 import numpy as np
 import pytest
@@ -31,6 +33,28 @@ def test_chat_windows_read_back(spark, budget, history):
         assert w.tokens <= budget or w.turns - w.repeated == 1 or w.window == 0 and w.turns == 2
 
 
+def test_long_conversations_are_placed_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK", 50)
+    r = random.Random(6)
+    sizes = {c: [r.choice([1, 4, 9, 9, 90]) for _ in range(120)] for c in (1, None)}  # made-up turns of so many words
+    rows = [(c, i, "user", "w " * n) for c, s in sizes.items() for i, n in enumerate(s)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), 60, 20)
+    for c, s in sizes.items():
+        own, used = [], 41
+        for n in s:
+            if used + n + chat.TURN_TOKENS > 40:
+                own.append(0)
+                used = 0
+            own[-1] += 1
+            used += n + chat.TURN_TOKENS
+        got = sorted((w.window, w.turns - w.repeated) for w in windows.collect() if w.conv_id == c)
+        assert got == list(enumerate(own))
+    # Texts are gathered by window only, as a whole conversation may not fit a task.
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    gathered = [x for x in plan.splitlines() if "collect_list" in x and "piece" in x]
+    assert gathered and all(re.search(r"Aggregate \[conv_id#\w+, window#", x) for x in gathered)
+
+
 def digest(b):
     return base64.b32encode(hashlib.sha1(b).digest()).decode()
 
