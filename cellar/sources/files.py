@@ -23,9 +23,14 @@ def delimited_table(spark: SparkSession, path: str, schema: str | T.StructType,
             .option("escape", "").option("mode", "PERMISSIVE").csv(path))
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """CSV without header or schema: string columns _c0, _c1, ... as many as the first line has."""
-    return spark.read.csv(path)
+def csv_scan(spark: SparkSession, path: str, columns: int | None = None) -> DataFrame:
+    """CSV without header or schema: string columns _c0, _c1, ... as many as the first line has.
+
+    In a folder of many files any of them may count as the first; there, give the number of ``columns``.
+    """
+    if columns is None:
+        return spark.read.csv(path)
+    return spark.read.schema(", ".join(f"_c{i} string" for i in range(columns))).csv(path)
 
 
 def quoted_text_load(spark: SparkSession, path: str, fields: list[tuple[int, str, str]], sep: str = ";",
