@@ -5,6 +5,7 @@ characters. Cut into one piece more than that budget, at least one piece must be
 in the passage unchanged. Rolling hashes find the pieces of all items in a batch
 of documents at once. Where a piece is found, first the pair of pieces that it
 belongs to and then the whole item is compared by a bit-parallel edit distance.
+Short items, which edits would soon turn into other phrases, are found word for word.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
@@ -22,6 +24,9 @@ from cellar.llm.batches import by_text_size, with_columns, with_fields
 
 #: Characters of benchmark text that tasks hold at a time; a larger benchmark takes more passes.
 BLOCK_CHARS = 1_000_000
+#: Two characters of one word, in scripts that put spaces between words.
+WITHIN_WORD = regex.compile(
+    r"(?V1)[\w--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]{2}")
 
 
 def plain(text: str) -> str:
@@ -74,10 +79,47 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(42)
+
+
+class Phrases:
+    """Short items, found where they stand unchanged between word boundaries."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.ids: dict[str, list[int]] = {}
+        for i, text in items:
+            self.ids.setdefault(text, []).append(i)
+        self.lengths = sorted({len(text) for text in self.ids})
+        self.marked = np.zeros(1 << 22, bool)
+        for text in self.ids:
+            self.marked[_slots(self._hashes(_codes(text), len(text)))] = True
+
+    @staticmethod
+    def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
+        """A hash of each ``length`` consecutive values, from those of the largest power of two at either end."""
+        part = 1 << length.bit_length() - 1
+        ends = rolling_hashes(codes, part)
+        return ends[:len(codes) - length + 1] * np.uint64(0x9E3779B97F4A7C15) + ends[length - part:]
+
+    def places(self, text: str) -> Iterator[tuple[int, str]]:
+        """Where each item begins in ``text``, and the item."""
+        codes = _codes(text) if self.ids else ()
+        for n in self.lengths:
+            if n > len(text):
+                break
+            for i in np.flatnonzero(self.marked[_slots(self._hashes(codes, n))]).tolist():
+                if ((item := text[i:i + n]) in self.ids and not (i and WITHIN_WORD.match(text, i - 1))
+                        and not WITHIN_WORD.match(text, i + n - 1)):
+                    yield i, item
+
+
 class Benchmark:
-    """Items to search for, with the hashes of their pieces."""
+    """Items to search for, with the hashes of their pieces; those under ``shortest`` characters as phrases."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...], tolerance: float):
+    def __init__(self, items: tuple[tuple[int, str], ...], tolerance: float, shortest: int):
+        self.phrases = Phrases([x for x in items if len(x[1]) < shortest])
+        items = tuple(x for x in items if len(x[1]) >= shortest)
         self.ids: dict[str, list[int]] = {}
         for i, text in items:
             self.ids.setdefault(text, []).append(i)
@@ -98,14 +140,14 @@ class Benchmark:
                 self.pieces.setdefault(int(hashes[a]), []).append((k, p.text[a:b], a, cuts[first], cuts[last], last - first - 1))
         self.pairs: dict[tuple[int, int], Passage] = {}
         self.marked = np.zeros(1 << 22, bool)
-        self.marked[np.fromiter(self.pieces, np.uint64, len(self.pieces)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(42)] = True
+        self.marked[_slots(np.fromiter(self.pieces, np.uint64, len(self.pieces)))] = True
 
     def _hits(self, text: str) -> Iterator[tuple[int, int, int]]:
         """Where a piece was found in ``text``, its passage, and where that would begin."""
         if len(text) < self.hashed:
             return
         hashes = rolling_hashes(_codes(text), self.hashed)
-        at = np.flatnonzero(self.marked[hashes * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(42)])
+        at = np.flatnonzero(self.marked[_slots(hashes)])
         for i, h in zip(at.tolist(), hashes[at].tolist()):
             for k, piece, begin, a, b, budget in self.pieces.get(h, ()):
                 if text.startswith(piece, i):
@@ -120,7 +162,8 @@ class Benchmark:
         texts = [plain(t) for t in texts]
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
         # No piece has a line break, so none spans two texts.
-        hits = list(self._hits("\n".join(texts)))
+        joined = "\n".join(texts)
+        hits = list(self._hits(joined))
         places: dict[tuple[int, int], list[int]] = {}
         for n, (_, k, start) in zip((np.searchsorted(begins, [i for i, _, _ in hits], "right") - 1).tolist(), hits):
             places.setdefault((n, k), []).append(start - int(begins[n]))
@@ -129,6 +172,9 @@ class Benchmark:
             edits = self._fewest_edits(self.passages[k], texts[n], sorted(starts))
             if edits is not None:
                 found[n] += [(i, edits) for i in self.ids[self.passages[k].text]]
+        phrases = {(int(np.searchsorted(begins, i, "right")) - 1, item) for i, item in self.phrases.places(joined)}
+        for n, item in phrases:
+            found[n] += [(i, 0) for i in self.phrases.ids[item]]
         return [sorted(f) for f in found]
 
     @staticmethod
@@ -149,17 +195,17 @@ class Benchmark:
 
 
 @functools.lru_cache(maxsize=1)
-def _benchmark(items: tuple[tuple[int, str], ...], tolerance: float) -> Benchmark:
+def _benchmark(items: tuple[tuple[int, str], ...], tolerance: float, shortest: int) -> Benchmark:
     """The automaton of this worker, kept between its tasks."""
-    return Benchmark(items, tolerance)
+    return Benchmark(items, tolerance, shortest)
 
 
-def _blocks(benchmark: DataFrame, shortest: int) -> Iterator[tuple[tuple[int, str], ...]]:
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     block, size = [], 0
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
     for item, text in items.orderBy("item_id", "text").toLocalIterator():
         text = plain(text)
-        if len(text) < shortest:
+        if not text:
             continue
         if block and size + len(text) > BLOCK_CHARS:
             yield tuple(block)
@@ -174,8 +220,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tolerance: float = 0.
 
     An item counts as contained if some stretch of the text can be made equal to it
     with at most ``tolerance`` x its length edits, ignoring case and the kind of white space.
-    Items of fewer than ``shortest`` characters are common phrases and are
-    left out, as are null ones; items of equal text are all reported. Documents
+    Items of fewer than ``shortest`` characters must stand in it without edits, and not
+    within longer words. Null and blank items are left out; items of equal text are all reported. Documents
     are searched whole, and those without text have no leaks. Documents are passed once
     for each million characters of benchmark, and never shuffled. An input
     column named ``leaks`` is replaced.
@@ -188,7 +234,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tolerance: float = 0.
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = _benchmark(shared.value, tolerance)
+            items = _benchmark(shared.value, tolerance, shortest)
             for batch in by_text_size(batches, "text"):
                 column = lambda name: batch.column(batch.schema.get_field_index(name)).to_pylist()
                 found = items.found_in([t or "" for t in column("text")])
@@ -199,6 +245,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tolerance: float = 0.
 
         return docs.mapInArrow(run, with_fields(docs.schema, new))
 
-    for n, items in enumerate(_blocks(benchmark, shortest)):
+    for n, items in enumerate(_blocks(benchmark)):
         documents = search(documents, items, n == 0)
     return documents

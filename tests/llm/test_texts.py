@@ -90,10 +90,25 @@ def test_leaks_with_edits(spark):
     texts = [say(900), say(400) + items[0].upper() + say(50), say(99) + "".join(changed), items[2], items[2][:150], *ODD]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(9, None), (8, "a")], "item_id bigint, text string")
     found = decontamination.find_leaks(frame(spark, texts), benchmark).where(F.size("leaks") > 0)
-    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {1: [0], 2: [1], 3: [2]}
+    want = {1: [0], 2: [1], 3: [2]}
+    for i, t in enumerate(texts):
+        if re.search(r"\ba\b", decontamination.plain(t or "")):
+            want.setdefault(i, []).append(8)
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == want
     assert decontamination.find_leaks(frame(spark, texts), benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    # Made-up questions and texts.
+    items = ["Who wrote Emma?", "2+2", "art", "什么是光", "a question of more than 25 characters", " "]
+    texts = ["Quiz: who  wrote\nEmma? Austen.", "who wrote Emmas?", "12+2 and 2+21", "is 2+2=4", "party, start", "Art!", "请问什么是光呢",
+             "who wrote", "emma?", "art: A question of more then 25 characters"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.find_leaks(frame(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [[tuple(x) for x in r.leaks] for r in found] == [
+        [(0, 0)], [], [], [(1, 0)], [], [(2, 0)], [(3, 0)], [], [], [(2, 0), (4, 1)]]
+
+
 def test_edit_distance_equals_plain_one():
     r = random.Random(3)
     for _ in range(1500):
