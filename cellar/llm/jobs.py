@@ -77,10 +77,36 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
 
 
+def document_history(documents: DataFrame) -> dict[str, DataFrame]:
+    """Batches of changes, by name, that lead to ``documents``.
+
+    The first load lacks a tenth of them, has drafts of another tenth and a third tenth twice. The
+    second batch inserts what is missing, revises the drafts and deletes the second copies.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    draft = F.substring("text", F.lit(1), F.floor(F.char_length("text") / 2).cast("int"))
+    rows = documents.select("source", "lang", "text", part.alias("part"), draft.alias("draft"))
+    old = [F.col(c).alias(f"old_{c}") for c in ("source", "lang")]
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("part") == 2, 2).otherwise(1)))
+    first = rows.where("part > 0").withColumn("copy", copies).select(
+        F.lit("insert").alias("op"), "source", "lang", F.when(F.col("part") == 1, F.col("draft")).otherwise(F.col("text")).alias("text"),
+        *old, F.lit(None).cast("string").alias("old_text"))
+    op = F.when(F.col("part") == 0, "insert").when(F.col("part") == 1, "revise").otherwise("delete")
+    second = rows.where("part < 3").select(
+        op.alias("op"), "source", "lang", "text", *old,
+        F.when(F.col("part") == 1, F.col("draft")).otherwise(F.col("text")).alias("old_text"))
+    return {"first load": first, "changes": second}
+
+
 def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all documents into a new store of token counts as its first batch, and return the totals."""
+    """Bring a new store of token counts up to all documents by batches of changes, and return the totals.
+
+    The last batch is committed again, as by a job that was restarted, and counts once.
+    """
     store = work_dir(spark, "token-counts")
-    documents = read_table(spark, tables_dir, "documents").withColumn("sign", F.lit(1))
+    batches = document_history(read_table(spark, tables_dir, "documents"))
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
-        token_counts.commit(documents, store, "first load", {"byte_bpe_50k": ranks.read()})
+        tokenizers = {"byte_bpe_50k": ranks.read()}
+    for name in (*batches, list(batches)[-1]):
+        token_counts.commit(token_counts.signed_texts(batches[name]), store, name, tokenizers)
     return token_counts.totals(spark, store)

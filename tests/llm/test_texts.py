@@ -170,6 +170,22 @@ def test_counts_follow_changes(spark, tmp_path):
         ("a", "en", "v1", 1, 3), ("b", None, "v1", 1, 0)]
 
 
+def test_corpus_counts_by_changes_equal_a_direct_count(spark, tables, monkeypatch):
+    commit, added, signs = token_counts.commit, [], []
+
+    def watched(texts, *args):
+        signs.append({r.sign for r in texts.select("sign").distinct().collect()})
+        added.append(commit(texts, *args))
+
+    monkeypatch.setattr(token_counts, "commit", watched)
+    got = jobs.corpus_token_counts(spark, tables)
+    assert added == [True, True, False] and signs == [{1}, {1, -1}, {1, -1}]
+    documents = spark.read.parquet(f"{tables}/documents.parquet").withColumn("sign", F.lit(1))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        want = token_counts.count_changes(documents, {"byte_bpe_50k": f.read()})
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+
+
 def test_shingle_sets_of_odd_texts():
     _, begins = shingle_join.shingle_sets(pa.array(ODD, pa.string()))
     assert (begins[1:] - begins[:-1]).tolist() == [0, 0, 0, 1, 0, 1, 1, 1, 1]
