@@ -16,7 +16,12 @@ BLOCK = frozenset("""address article aside blockquote body button caption center
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no page text.
-SKIPPED = frozenset("script style title noscript template svg math iframe object audio video canvas textarea".split())
+SKIPPED = frozenset("""script style title noscript template iframe object audio video canvas textarea
+    annotation annotation-xml desc metadata""".split())
+#: Those of them whose content is markup: without an end tag, what follows is the page's.
+_MEDIA = frozenset("object audio video canvas annotation annotation-xml desc metadata".split())
+#: Drawings and formulas, in which a tag may end itself.
+_FOREIGN = frozenset(("svg", "math"))
 #: Elements that a start tag ends, up to the next enclosing element of the second set.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -88,7 +93,7 @@ def leaf_blocks(page: str) -> list[Block]:
 
     Character references are decoded and runs of white space become one space.
     """
-    r, at, none = _Reader(), 0, frozenset()
+    r, at, none, endless = _Reader(), 0, frozenset(), set()
     while m := _MARKUP.search(page, at):
         r.text(page[at:m.start()])
         at = m.end()
@@ -97,15 +102,17 @@ def leaf_blocks(page: str) -> list[Block]:
         name = m[2].lower()
         if name in SKIPPED:
             if not m[1] and not m[3].endswith("/"):
-                end = _CLOSED[name].search(page, at)
-                at = end.end() if end else len(page)
+                end = None if name in endless else _CLOSED[name].search(page, at)
+                if not end:
+                    endless.add(name)
+                at = end.end() if end else at if name in _MEDIA else len(page)
             continue
         block = name in BLOCK
         if block:
             r.flush()
         elif name == "br":
             r.text(" ")
-        if name in VOID:
+        if name in VOID or m[3].endswith("/") and (name in _FOREIGN or any(x in _FOREIGN for x, _ in r.open)):
             continue
         if m[1]:
             r.close({name}, none if block else BLOCK)

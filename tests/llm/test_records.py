@@ -90,6 +90,16 @@ def test_salvage_of_damaged_archives(packed):
     assert found(b"") == [] and found(b"no archive") == [("gap", None)]
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p>So <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.", ["So x=2 holds."]),
+    ("<p>See <svg><title>t</title><path d='M0'/><text>Fig</text></svg> here.", ["See Fig here."]),
+    ("<svg class='icon'><path d='M0'/><p>One.<p>Two.", ["One.", "Two."]),
+    ("<p>One.<object data='x'><p>Two.<video><p>Three.<canvas>", ["One.", "Two.", "Three."]),
+    ("<p>One.<video>No player</video><p>Two.<script>x", ["One.", "Two."])])
+def test_text_in_and_after_embedded_content(page, texts):
+    assert [b.text for b in leaf_blocks(page)] == texts
+
+
 @pytest.fixture(scope="module")
 def model():
     return html_text.layout_model()
