@@ -93,9 +93,11 @@ def _parse(data: memoryview | bytes, start: int = 0) -> tuple[dict, int]:
     data = memoryview(data)
     if not VERSION_LINE.match(data, start):
         raise ValueError("no version line")
-    head_end = next((m.start() for m in re.finditer(rb"\r\n\r\n", data[start:start + (1 << 20)])), None)
-    if head_end is None:
+    # A header may be of any length, but the next record's version line isn't in it.
+    stop = re.search(rb"\r\n(?:\r\n|(WARC/\d+\.\d+\r\n))", data[start:])
+    if stop is None or stop[1]:
         raise ValueError("unfinished header")
+    head_end = stop.start()
     lines = bytes(data[start:start + head_end]).decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not re.fullmatch(r"\d{1,18}", length := fields.get("content-length", ""), re.ASCII):

@@ -90,6 +90,14 @@ def test_salvage_of_damaged_archives(packed):
     assert found(b"") == [] and found(b"no archive") == [("gap", None)]
 
 
+def test_headers_of_any_length():
+    url = "http://made.up/" + "x" * (2 << 20)
+    record = warc._record(1, url, b"a", hashlib.sha1(b"a").digest(), 1, "2026-01-01T00:00:00Z")
+    assert [x.get("target_uri") for x in warc.salvage(gzip.compress(record) + record)] == [url, url]
+    # Deliberately damaged: a header that breaks off before the next record.
+    assert [(x["kind"], x["start"]) for x in warc.salvage(record[:99] + b"\r\n" + record)] == [("gap", 0), ("record", 101)]
+
+
 @pytest.mark.parametrize("page, texts", [
     ("<p>So <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.", ["So x=2 holds."]),
     ("<p>See <svg><title>t</title><path d='M0'/><text>Fig</text></svg> here.", ["See Fig here."]),
