@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, decontamination, html_text, neighbours, quality, sharding, shingle_join, token_counts, warc
+from cellar.llm import (bpe, decontamination, filter_audit, html_text, merkle, neighbours, quality, sharding, shingle_join,
+                        token_counts, toxicity, warc)
 from cellar.session import work_dir
 from cellar.sources.tables import read_table
 
@@ -110,3 +111,55 @@ def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in (*batches, list(batches)[-1]):
         token_counts.commit(token_counts.signed_texts(batches[name]), store, name, tokenizers)
     return token_counts.totals(spark, store)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents at every step of every order.
+
+    A: under 200 words. B: fewer than half of the words differ. C: over 3 % capitals. D: holds a sign that code and
+    markup use. E: the text repeats one with a smaller id, whatever its language.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    words = F.array_remove(F.split(text, "[\\x20\\x09-\\x0D]+"), "")
+    told = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", F.unhex(F.sha2(text, 256)).alias("digest"), F.size(words).alias("words"),
+        F.size(F.array_distinct(words)).alias("different"), F.char_length(text).alias("length"),
+        F.regexp_count(text, F.lit("[A-Z]")).alias("capitals"), text.rlike("[#$%&*|]").alias("signs"))
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.with_first_copies(told, "doc_id", "digest", "first").join(labels, "doc_id", "left")
+    return filter_audit.audit(
+        rows, F.col("lang"),
+        {"A": F.col("words") < 200, "B": 100 * F.col("different") < 50 * F.col("words"),
+         "C": 100 * F.col("capitals") > 3 * F.col("length"), "D": F.col("signs"), "E": ~F.col("first")},
+        {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of three quarters of the ids."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(documents, read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic"))
+    scored = toxicity.score(documents, model)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), F.col("offending"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a manifest of all documents by source, and check every document against its root.
+
+    As a test of the check, a fifth of the texts is presented in lower case.
+    """
+    folder = work_dir(spark, "manifest")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = merkle.record_digest(*fields, F.translate("text", letters, letters.lower()))
+    leaf = merkle.record_digest(*fields, F.col("text"))
+    rows = read_table(spark, tables_dir, "documents").select(
+        F.col("source").alias("group"), F.col("doc_id").alias("key"), leaf.alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, changed).otherwise(leaf).alias("presented"))
+    merkle.write_manifest(rows, folder)
+    proven = merkle.prove(spark, folder).withColumn("folded_root", merkle.folded(F.col("presented"), F.col("path")))
+    return proven.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root",
+                         F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
