@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -42,3 +44,18 @@ def with_columns(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.Reco
     kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n.lower() not in new]
     return pa.RecordBatch.from_arrays([c for _, c in kept] + list(columns.values()),
                                       names=[n for n, _ in kept] + list(columns))
+
+
+def set_aside(df: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with other names for its columns of these ``names``, so that an operator can add columns of its own,
+    and what to select afterwards to have all columns of ``df`` back under their names.
+    """
+    taken = {c.lower() for c in df.columns} | {n.lower() for n in names}
+    new = []
+    for c in df.columns:
+        name = c
+        while c.lower() in {n.lower() for n in names} and name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        new.append(name)
+    return df.toDF(*new), [F.col(f"`{n}`").alias(c) for n, c in zip(new, df.columns)]

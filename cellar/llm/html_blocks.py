@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
 
-#: A comment, a tag with its attributes (quoted values may hold >), or another declaration.
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(\bhidden\b)""")
+#: Where a comment, a tag or another declaration begins.
+_MARKUP = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*)|<[!?/]")
+#: What matters inside a tag: its end, and quotes, in which > is text.
+_SIGNS = re.compile("""[>"']""")
+_ATTRIBUTE = re.compile(r"""(?<![^\s=/"'>])([^\s=/"'>]++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(\bhidden\b)""")
+#: Elements nested deeper are read, but not as parts of those around them.
+_DEEPEST = 512
 
 BLOCK = frozenset("""address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p
@@ -88,31 +93,68 @@ def _marks(attributes: str) -> frozenset[str]:
     return frozenset(found)
 
 
+class _TagEnds:
+    """Finds where tags end. Each sign is followed once, however many tags are left open before it."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.signs = [m.start() for m in _SIGNS.finditer(page)]
+        self.known: dict[int, int] = {}
+
+    def after(self, at: int) -> int:
+        """The place after the > that ends a tag whose attributes begin ``at``, or -1 if none does."""
+        passed, end = [], -1
+        while (i := bisect_left(self.signs, at)) < len(self.signs):
+            sign = self.signs[i]
+            if self.page[sign] == ">":
+                end = sign + 1
+                break
+            if sign in self.known:
+                end = self.known[sign]
+                break
+            passed.append(sign)
+            at = self.page.find(self.page[sign], sign + 1) + 1
+            if not at:
+                break
+        self.known.update(dict.fromkeys(passed, end))
+        return end
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The non-empty leaf blocks of a page in order; tags may be unclosed or crossed.
 
     Character references are decoded and runs of white space become one space.
     """
-    r, at, none, endless = _Reader(), 0, frozenset(), set()
+    r, at, told, none, endless = _Reader(), 0, 0, frozenset(), set()
+    ends, last = _TagEnds(page), page.rfind(">") + 1
     while m := _MARKUP.search(page, at):
-        r.text(page[at:m.start()])
         at = m.end()
+        if m[2] is None:
+            end = page.find("-->", at) + 3 if m[0] == "<!--" else page.find(">", at) + 1 if at < last else 0
+            end = len(page) if m[0] == "<!--" and end < 3 else end
+        else:
+            end = ends.after(at)
+        if end <= 0:  # no tag after all
+            continue
+        attributes = page[at:end - 1]
+        r.text(page[told:m.start()])
+        at = told = end
         if m[2] is None:
             continue
         name = m[2].lower()
         if name in SKIPPED:
-            if not m[1] and not m[3].endswith("/"):
-                end = None if name in endless else _CLOSED[name].search(page, at)
-                if not end:
+            if not m[1] and not attributes.endswith("/"):
+                found = None if name in endless else _CLOSED[name].search(page, at, max(at, last))
+                if not found:
                     endless.add(name)
-                at = end.end() if end else at if name in _MEDIA else len(page)
+                at = told = found.end() if found else at if name in _MEDIA else len(page)
             continue
         block = name in BLOCK
         if block:
             r.flush()
         elif name == "br":
             r.text(" ")
-        if name in VOID or m[3].endswith("/") and (name in _FOREIGN or any(x in _FOREIGN for x, _ in r.open)):
+        if name in VOID or attributes.endswith("/") and (name in _FOREIGN or any(x in _FOREIGN for x, _ in r.open)):
             continue
         if m[1]:
             r.close({name}, none if block else BLOCK)
@@ -122,8 +164,9 @@ def leaf_blocks(page: str) -> list[Block]:
                     BLOCK - {"p", "h1", "h2", "h3", "h4", "h5", "h6"})
             if name in _ENDS:
                 r.close(*_ENDS[name])
-        r.links += name == "a"
-        r.open.append((name, _marks(m[3]) if m[3] else none))
-    r.text(page[at:])
+        if len(r.open) < _DEEPEST:
+            r.links += name == "a"
+            r.open.append((name, _marks(attributes) if attributes else none))
+    r.text(page[told:])
     r.flush()
     return r.blocks

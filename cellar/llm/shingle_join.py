@@ -11,8 +11,9 @@ the order, so that lists stay short.
 Candidates are sifted by parity sketches: two sets differ in at least as many
 elements as their sketches in bits, so no link is lost. What remains is counted exactly.
 Equal sets are one node from the start, and of a group of candidates only the
-likeliest links that could connect it are counted first; the others only where
-these leave it in several parts.
+likeliest links that could connect it are counted first. Where these leave it in several parts, the
+sets themselves are compared, and only links that join two parts are passed on. So
+rows grow with the size of a group, not with its pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from cellar.llm.batches import by_text_size, with_columns, with_fields
+from cellar.llm.batches import by_text_size, set_aside, with_columns, with_fields
 from cellar.llm.components import connected_components
 from cellar.llm.words import mix, text_bytes, word_hashes
 from cellar.session import work_dir
@@ -36,6 +37,10 @@ PERCENT = 75
 COMMON = 16
 #: Sets of a list that are compared in one task.
 BLOCK = 2048
+#: Elements of all sets of a block that are held for exact comparison.
+ELEMENTS = 1 << 21
+#: Lists that a set names to others, so that a pair isn't compared in each list that holds both.
+NAMED_LISTS = 16
 #: Bits of a membership filter.
 FILTER_BITS = 1 << 25
 
@@ -207,61 +212,116 @@ def _spanning(n: int, i: np.ndarray, j: np.ndarray, apart: np.ndarray) -> np.nda
     return np.array(chosen, int)
 
 
-def _candidates(members: DataFrame, every: bool) -> DataFrame:
-    """Pairs (a, b) to count, from rows of (block, id, part, size, sketch); with ``every``, all between different parts."""
-    schema = "a bigint, b bigint"
+def _by_block(members: DataFrame, make, schema: str) -> DataFrame:
+    """``make(table)`` for the rows of each ``block``, one block at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-
-        def pairs(t: pa.Table) -> pa.RecordBatch:
-            block, ids, part, size = (t[c].to_numpy() for c in ("block", "id", "part", "size"))
-            sketch = t["sketch"].to_pylist()
+        held: list[pa.RecordBatch] = []  # the last block, which may go on
+        for batch in batches:
+            block = batch["block"].to_numpy()
             cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
-            left, right = [], []
+            made = []
             for a, b in zip(cuts, cuts[1:]):
-                if b - a < 2 or every and (part[a:b] == part[a]).all():
-                    continue
-                i, j, apart = _near(size[a:b], sketch[a:b])
-                if every:
-                    new = part[a:b][i] != part[a:b][j]
-                    i, j = i[new], j[new]
-                else:
-                    kept = _spanning(b - a, i, j, apart)
-                    i, j = i[kept], j[kept]
-                x, y = ids[a:b][i], ids[a:b][j]
-                left.append(np.minimum(x, y))
-                right.append(np.maximum(x, y))
-            none = np.zeros(0, np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *x])) for x in (left, right)], names=["a", "b"])
+                if held and b > a and held[0]["block"][0].as_py() != block[a]:
+                    made.append(make(pa.Table.from_batches(held)))
+                    held = []
+                if b > a:
+                    held.append(batch.slice(a, b - a))
+            if made:
+                yield from pa.Table.from_batches(made).combine_chunks().to_batches()
+        if held:
+            yield make(pa.Table.from_batches(held))
 
-        for batch in batches:
-            t = pa.Table.from_batches([batch])
-            held = pa.concat_tables([held, t]) if held is not None else t
-            block = held["block"].to_numpy()
-            whole = int(np.searchsorted(block, block[-1])) if len(block) else 0  # the last block may go on
-            if whole:
-                yield pairs(held.slice(0, whole))
-                held = held.slice(whole)
-        if held is not None and held.num_rows:
-            yield pairs(held)
+    return members.repartition("block").sortWithinPartitions("block").mapInArrow(run, schema)
 
-    ordered = members.repartition("block").sortWithinPartitions("block")
-    return ordered.select("block", "id", "part", "size", "sketch").mapInArrow(run, schema).distinct()
 
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-def _linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs of sets that are similar, by counting."""
-    needed = documents.sparkSession.sparkContext.broadcast(_filter(pairs.select(F.explode(F.array("a", "b")))))
+
+def _likeliest(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) to count first, from rows of (block, id, size, sketch): fewer in each block than it has sets."""
+
+    def choose(t: pa.Table) -> pa.RecordBatch:
+        ids = t["id"].to_numpy()
+        i, j, apart = _near(t["size"].to_numpy(), t["sketch"].to_pylist())
+        kept = _spanning(len(ids), i, j, apart)
+        return _pairs(ids[i[kept]], ids[j[kept]])
+
+    return _by_block(members.select("block", "id", "size", "sketch"), choose, "a bigint, b bigint").distinct()
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The sets (block, id, part) that may still be similar to one of another part.
+
+    ``members`` has rows of (block, list, own, id, part, size, sketch, lists). A pair is left to the first list that both
+    name in ``lists``. So it is compared at least once, and seldom more often. The new blocks hold
+    sets of limited size together, or two.
+    """
+
+    def find(t: pa.Table) -> pa.RecordBatch:
+        ids, part, size, own = (t[c].to_numpy() for c in ("id", "part", "size", "own"))
+        i, j, _ = _near(size, t["sketch"].to_pylist()) if (part != part[0]).any() else [np.zeros(0, int)] * 3
+        # Two sections of a long list meet here; pairs within one meet elsewhere.
+        open_ = (part[i] != part[j]) & ((own[i] != own[j]) | (own == own[0]).all())
+        i, j = i[open_], j[open_]
+        here, lists = t["list"][0].as_py(), [set(x) for x in t["lists"].to_pylist()] if len(i) else []
+        kept = np.array([min(lists[a] & lists[b], default=here) >= here for a, b in zip(i.tolist(), j.tolist())], bool)
+        i, j = i[kept], j[kept]
+        section = np.cumsum(size) // ELEMENTS
+        sections = len(ids) * np.minimum(section[i], section[j]) + np.maximum(section[i], section[j])
+        task, who = np.unique(np.stack([np.tile(sections, 2), np.concatenate([i, j])]), axis=1)
+        block = mix(task.astype(np.uint64) + np.uint64(t["block"][0].as_py() % 2**64)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(block), pa.array(ids[who]), pa.array(part[who])], names=["block", "id", "part"])
+
+    columns = ("block", "list", "own", "id", "part", "size", "sketch", "lists")
+    return _by_block(members.select(*columns), find, "block bigint, id bigint, part bigint")
+
+
+def _joining(members: DataFrame) -> DataFrame:
+    """Links (a, b) that join the parts of each block, from rows of (block, id, part, elements).
+
+    Every two sets of different parts are counted exactly unless their sketches rule them
+    out or links found before have joined their parts. So there are fewer links than parts.
+    """
+
+    def join(t: pa.Table) -> pa.RecordBatch:
+        ids, part = t["id"].to_numpy(), np.unique(t["part"].to_numpy(), return_inverse=True)[1]
+        sets = [x.values.to_numpy().view(np.uint64) for x in t["elements"]]
+        size = np.array([len(x) for x in sets])
+        i, j, apart = _near(size, [_sketch(x) for x in sets])
+        order = np.argsort(apart, kind="stable")
+        links = []
+        for a, b in zip(i[order].tolist(), j[order].tolist()):
+            if part[a] != part[b]:
+                both = size[a] + size[b]
+                shared = both - len(np.union1d(sets[a], sets[b]))
+                if 100 * shared >= PERCENT * (both - shared):
+                    links.append((a, b))
+                    part[part == part[a]] = part[b]
+        found = np.array(links, int).reshape(-1, 2)
+        return _pairs(ids[found[:, 0]], ids[found[:, 1]])
+
+    return _by_block(members.select("block", "id", "part", "elements"), join, "a bigint, b bigint")
+
+
+def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, elements) of the sets in the one column of ``ids``, and of a few others."""
+    needed = documents.sparkSession.sparkContext.broadcast(_filter(ids))
 
     def make(values, begins, ids, _):
         keep = _among(ids, needed.value)
         sizes = np.diff(begins)
         return {"id": ids[keep], "elements": _lists(values[np.repeat(keep, sizes)].view(np.int64), sizes[keep])}
 
-    sets = _map_sets(documents, make, "id bigint, elements array<bigint>").groupBy("id").agg(F.first("elements").alias("e"))
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("e").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("e").alias("y")), "b"))
+    return _map_sets(documents, make, "id bigint, elements array<bigint>").groupBy("id").agg(F.first("elements").alias("elements"))
+
+
+def _linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs of sets that are similar, by counting."""
+    sets = _sets_of(documents, pairs.select(F.explode(F.array("a", "b"))))
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y")).cast("long")
     return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
@@ -299,9 +359,10 @@ def _grouped(documents: DataFrame) -> DataFrame:
     lists = keys.groupBy("key").agg(F.count("id").alias("n"), F.sum(F.xxhash64("id").bitwiseAND(2**40 - 1)).alias("s"))
     # Lists of the same sets are one.
     lists = lists.where("n > 1").select("key", F.xxhash64("n", "s").alias("list"), "n")
-    found = keys.join(lists, "key").select("list", "n", "id").distinct()
+    found = keys.join(lists, "key").groupBy("id").agg(F.sort_array(F.collect_set(F.struct("list", "n"))).alias("in"))
     nodes = sets.where("size > 0").groupBy("id").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    found.join(nodes, "id").write.parquet(f"{folder}/lists")
+    found.join(nodes, "id").select("id", "size", "sketch", F.slice("in.list", 1, NAMED_LISTS).alias("lists"), F.inline("in")).write.parquet(
+        f"{folder}/lists")
     found = spark.read.parquet(f"{folder}/lists")
 
     # Long lists are cut into blocks. At first each is compared with itself and the first one.
@@ -313,16 +374,16 @@ def _grouped(documents: DataFrame) -> DataFrame:
     def blocked(rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")))
 
-    tested = _candidates(blocked(first).withColumn("part", F.col("id")), every=False).checkpoint()
-    links = _linked(documents, tested).checkpoint()
+    links = _linked(documents, _likeliest(blocked(first)).checkpoint()).checkpoint()
     parts = connected_components(links)
 
     # Then all of it where a list still has several parts.
     placed = found.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id"))
     open_ = placed.groupBy("list").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("list")
     rest = placed.join(open_, "list", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    more = _candidates(blocked(rest), every=True).join(tested, ["a", "b"], "left_anti").checkpoint()
-    parts = connected_components(links.union(_linked(documents, more)))
+    undecided = _undecided(blocked(rest)).checkpoint()
+    more = _joining(undecided.join(_sets_of(documents, undecided.select("id")), "id")).checkpoint()
+    parts = connected_components(links.union(more))
 
     return sets.select("doc_id", "id", "size").join(parts.withColumnRenamed("node", "id"), "id", "left").select(
         "doc_id", "id", "size", F.coalesce("component", "id").alias("part"))
@@ -364,9 +425,10 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
             ids = _set_ids(values, begins)
             yield with_columns(batch, {"_set": pa.array(ids), "_grouped": pa.array(_among(ids, shared.value) & (np.diff(begins) > 0))})
 
+    documents, columns = set_aside(documents, "_set", "_grouped", "_part", "_first")
     marked = documents.mapInArrow(mark, with_fields(documents.schema, new))
     found = marked.where("_grouped").join(sets.select(F.col("id").alias("_set"), F.col("part").alias("_part")), "_set", "left")
     # The filter lets some sets without a group pass; each is its own.
     first = F.row_number().over(Window.partitionBy(F.coalesce("_part", "_set")).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")))
     kept = found.withColumn("_first", first).where("_first = 1")
-    return marked.where("NOT _grouped").select(*documents.columns).union(kept.select(*documents.columns))
+    return marked.where("NOT _grouped").select(columns).union(kept.select(columns))

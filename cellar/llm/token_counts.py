@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ from cellar.sources.tables import new_snapshot_id, publish_snapshot, read_latest
 
 #: How the tokenizers of rank files cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern above knows it, in a run so long that the tokenizer can't search it.
+_LONG_SPACE = re.compile(r"(?<![\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])"
+                         r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens bigint, batch string"
 
 
@@ -32,6 +36,20 @@ def _encoding(name: str, ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens in a text, with any length of white space.
+
+    A run of white space is one word, but for its last character if something follows, which goes with that. So very long runs are
+    encoded as words of their own.
+    """
+    count = at = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        count += len(encoding.encode_ordinary(text[at:run.start()])) + len(encoding._encode_single_piece(text[run.start():end]))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:]))
+
+
 def signed_texts(changes: DataFrame) -> DataFrame:
     """(sign, source, lang, text) of changes given as (op, source, lang, text, old_source, old_lang, old_text).
 
@@ -60,7 +78,7 @@ def count_changes(texts: DataFrame, tokenizers: Mapping[str, bytes]) -> DataFram
             found = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
             kept = [batch.column(batch.schema.get_field_index(c)) for c in ("sign", "source", "lang")]
             for name, encoding in known.items():
-                counts = [len(encoding.encode_ordinary(t)) for t in found]
+                counts = [count_tokens(encoding, t) for t in found]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array([name] * len(found)), pa.array(counts, pa.int64())],
                                                  names=["sign", "source", "lang", "tokenizer", "tokens"])
 

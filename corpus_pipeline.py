@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm import bpe, decontamination, quality, shingle_join
+from cellar.llm.batches import set_aside
 from cellar.llm.jobs import label_grades, word_tokenizer
 from cellar.session import work_dir
 from cellar.sources.tables import read_table
@@ -22,7 +23,8 @@ from cellar.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.select(docs, label_grades(read_table(spark, sf_dir, "labels"))).select(*docs.columns)
+    docs, columns = set_aside(docs, "expected_grade", "tails")
+    return quality.select(docs, label_grades(read_table(spark, sf_dir, "labels"))).select(columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +34,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
+    docs, columns = set_aside(docs, "leaks")
     found = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    return found.where(F.size("leaks") == 0).select(columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -151,3 +152,12 @@ def test_neighbours(spark):
             found += len({r.vec_id for r in rows} & set(want))
         assert found / (45 * 7) >= least
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_pages_of_open_tags_end_in_time():
+    """Made-up pages of a megabyte, for which time must not grow with the square of the length."""
+    start = time.monotonic()
+    for part, after in (("<p ", ""), ("<p ", '">'), ('<p "', ""), ("<!", ""), ("<a", ""), ("<script></script ", ""), ("<b>", "</i>" * 50_000)):
+        page = f"<p>first</p>{part * (1_000_000 // len(part))}{after}"
+        assert leaf_blocks(page)[0].text == "first"
+    assert time.monotonic() - start < 60

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cellar.llm import bpe, decontamination, jobs, quality, sharding, shingle_join, token_counts
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -186,6 +187,46 @@ def test_corpus_counts_by_changes_equal_a_direct_count(spark, tables, monkeypatc
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
 
 
+def test_tokens_of_long_white_space():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        encoding = token_counts._encoding("v1", f.read())
+    for space in (" " * 12_000, "\n \u3000" * 4000, "\x1c " * 9000):
+        for text in (f"a{space}b", f"a{space}", f"{space}1 {space}\n!", space):
+            assert token_counts.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert token_counts.count_tokens(encoding, " " * 1_000_000 + "x" * 1_000_000) > 1
+
+
+def test_stages_keep_columns_that_operators_also_use(spark, tmp_path):
+    r = random.Random(8)
+    texts = [" ".join(r.choices("abcdefghij", k=30)) for _ in range(20)]
+    names = ["expected_grade", "tails", "leaks", "_set", "_grouped", "_part", "_first", "_set_"]
+    docs = frame(spark, texts + texts[:5]).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    spark.createDataFrame([(0, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, texts[7])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage, left in ((corpus_pipeline.keep_good, range(25)), (corpus_pipeline.keep_one_of_similar, range(20)),
+                        (corpus_pipeline.drop_leaks, set(range(20)) - {7})):
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted(tuple(x) for x in docs.select("doc_id", *names).collect()) == [(i, *[f"{n}{i}" for n in names]) for i in sorted(left)]
+
+
+def test_one_large_group_of_loosely_similar_texts(spark, monkeypatch):
+    """Made-up texts that share most of their wording, few of them enough to be linked: rows follow the texts, not their pairs."""
+    r = random.Random(9)
+    shared = [" ".join(r.choices([f"w{i}" for i in range(900)], k=12)) for _ in range(40)]
+    texts = [" . ".join(s if r.random() < 0.87 else f"x{r.random()}" for s in shared) for _ in range(300)]
+    rows = {}
+    for name in ("_likeliest", "_undecided", "_joining"):
+        def counted(members, made=getattr(shingle_join, name), name=name):
+            found = made(members).checkpoint()
+            rows[name] = found.count()
+            return found
+        monkeypatch.setattr(shingle_join, name, counted)
+    got = {x.doc_id: x.component_id for x in shingle_join.similar_groups(frame(spark, texts)).collect()}
+    want = {i: g for i, (_, g) in plain_groups(texts).items()}
+    assert got == want and 1 < len(set(want.values())) < len(texts)
+    assert all(n <= 10 * len(texts) for n in rows.values()) and rows["_joining"] < len(texts)
+
+
 def test_shingle_sets_of_odd_texts():
     _, begins = shingle_join.shingle_sets(pa.array(ODD, pa.string()))
     assert (begins[1:] - begins[:-1]).tolist() == [0, 0, 0, 1, 0, 1, 1, 1, 1]
