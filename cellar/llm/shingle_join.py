@@ -212,43 +212,43 @@ def _spanning(n: int, i: np.ndarray, j: np.ndarray, apart: np.ndarray) -> np.nda
     return np.array(chosen, int)
 
 
-def _by_block(members: DataFrame, make, schema: str) -> DataFrame:
-    """``make(table)`` for the rows of each ``block``, one block at a time."""
+def _by_block(members: DataFrame, make, names: tuple[str, ...]) -> DataFrame:
+    """What ``make(rows)`` returns, as arrays of integers called ``names``, for the rows of each ``block``, by column."""
+
+    def blocks(rows: pa.Table) -> pa.RecordBatch:
+        kinds = {pa.int64(): lambda c: c.to_numpy(), pa.int32(): lambda c: c.to_numpy(), pa.binary(): lambda c: c.to_pylist()}
+        columns = {n: kinds.get(rows[n].type, lambda c: c.combine_chunks())(rows[n]) for n in rows.column_names}
+        cuts = [0, *(np.flatnonzero(np.diff(columns["block"])) + 1).tolist(), rows.num_rows]
+        made = [make({n: c[a:b] for n, c in columns.items()}) for a, b in zip(cuts, cuts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*made)], names=list(names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # the last block, which may go on
+        held: list[pa.RecordBatch] = []  # the last block may go on
         for batch in batches:
+            if not batch.num_rows:
+                continue
             block = batch["block"].to_numpy()
-            cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
-            made = []
-            for a, b in zip(cuts, cuts[1:]):
-                if held and b > a and held[0]["block"][0].as_py() != block[a]:
-                    made.append(make(pa.Table.from_batches(held)))
-                    held = []
-                if b > a:
-                    held.append(batch.slice(a, b - a))
-            if made:
-                yield from pa.Table.from_batches(made).combine_chunks().to_batches()
+            last = int(np.flatnonzero(block == block[-1])[0])
+            if last or held and held[-1]["block"][0].as_py() != block[0]:
+                yield blocks(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
         if held:
-            yield make(pa.Table.from_batches(held))
-
-    return members.repartition("block").sortWithinPartitions("block").mapInArrow(run, schema)
+            yield blocks(pa.Table.from_batches(held))
 
-
-def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+    return members.repartition("block").sortWithinPartitions("block").mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
 
 
 def _likeliest(members: DataFrame) -> DataFrame:
     """Pairs (a, b) to count first, from rows of (block, id, size, sketch): fewer in each block than it has sets."""
 
-    def choose(t: pa.Table) -> pa.RecordBatch:
-        ids = t["id"].to_numpy()
-        i, j, apart = _near(t["size"].to_numpy(), t["sketch"].to_pylist())
+    def choose(rows: dict) -> tuple[np.ndarray, ...]:
+        ids = rows["id"]
+        i, j, apart = _near(rows["size"], rows["sketch"])
         kept = _spanning(len(ids), i, j, apart)
-        return _pairs(ids[i[kept]], ids[j[kept]])
+        return np.minimum(ids[i[kept]], ids[j[kept]]), np.maximum(ids[i[kept]], ids[j[kept]])
 
-    return _by_block(members.select("block", "id", "size", "sketch"), choose, "a bigint, b bigint").distinct()
+    return _by_block(members.select("block", "id", "size", "sketch"), choose, ("a", "b")).distinct()
 
 
 def _undecided(members: DataFrame) -> DataFrame:
@@ -259,23 +259,28 @@ def _undecided(members: DataFrame) -> DataFrame:
     sets of limited size together, or two.
     """
 
-    def find(t: pa.Table) -> pa.RecordBatch:
-        ids, part, size, own = (t[c].to_numpy() for c in ("id", "part", "size", "own"))
-        i, j, _ = _near(size, t["sketch"].to_pylist()) if (part != part[0]).any() else [np.zeros(0, int)] * 3
+    none = [np.zeros(0, np.int64)] * 3
+
+    def find(rows: dict) -> tuple[np.ndarray, ...]:
+        ids, part, size, own = (rows[c] for c in ("id", "part", "size", "own"))
+        if (part == part[0]).all():
+            return none
+        i, j, _ = _near(size, rows["sketch"])
         # Two sections of a long list meet here; pairs within one meet elsewhere.
         open_ = (part[i] != part[j]) & ((own[i] != own[j]) | (own == own[0]).all())
         i, j = i[open_], j[open_]
-        here, lists = t["list"][0].as_py(), [set(x) for x in t["lists"].to_pylist()] if len(i) else []
+        if not len(i):
+            return none
+        here, lists = rows["list"][0], [set(x) for x in rows["lists"].to_pylist()]
         kept = np.array([min(lists[a] & lists[b], default=here) >= here for a, b in zip(i.tolist(), j.tolist())], bool)
         i, j = i[kept], j[kept]
         section = np.cumsum(size) // ELEMENTS
         sections = len(ids) * np.minimum(section[i], section[j]) + np.maximum(section[i], section[j])
         task, who = np.unique(np.stack([np.tile(sections, 2), np.concatenate([i, j])]), axis=1)
-        block = mix(task.astype(np.uint64) + np.uint64(t["block"][0].as_py() % 2**64)).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(block), pa.array(ids[who]), pa.array(part[who])], names=["block", "id", "part"])
+        return mix(task.astype(np.uint64) + rows["block"][:1].view(np.uint64)).view(np.int64), ids[who], part[who]
 
     columns = ("block", "list", "own", "id", "part", "size", "sketch", "lists")
-    return _by_block(members.select(*columns), find, "block bigint, id bigint, part bigint")
+    return _by_block(members.select(*columns), find, ("block", "id", "part"))
 
 
 def _joining(members: DataFrame) -> DataFrame:
@@ -285,9 +290,9 @@ def _joining(members: DataFrame) -> DataFrame:
     out or links found before have joined their parts. So there are fewer links than parts.
     """
 
-    def join(t: pa.Table) -> pa.RecordBatch:
-        ids, part = t["id"].to_numpy(), np.unique(t["part"].to_numpy(), return_inverse=True)[1]
-        sets = [x.values.to_numpy().view(np.uint64) for x in t["elements"]]
+    def join(rows: dict) -> tuple[np.ndarray, ...]:
+        ids, part = rows["id"], np.unique(rows["part"], return_inverse=True)[1]
+        sets = [x.values.to_numpy().view(np.uint64) for x in rows["elements"]]
         size = np.array([len(x) for x in sets])
         i, j, apart = _near(size, [_sketch(x) for x in sets])
         order = np.argsort(apart, kind="stable")
@@ -299,10 +304,10 @@ def _joining(members: DataFrame) -> DataFrame:
                 if 100 * shared >= PERCENT * (both - shared):
                     links.append((a, b))
                     part[part == part[a]] = part[b]
-        found = np.array(links, int).reshape(-1, 2)
-        return _pairs(ids[found[:, 0]], ids[found[:, 1]])
+        found = ids[np.array(links, int).reshape(-1, 2)]
+        return found.min(1), found.max(1)
 
-    return _by_block(members.select("block", "id", "part", "elements"), join, "a bigint, b bigint")
+    return _by_block(members.select("block", "id", "part", "elements"), join, ("a", "b"))
 
 
 def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
