@@ -7,6 +7,8 @@ exactly a base-10 integer; everything else gives null instead of failing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,22 +79,41 @@ def compose_key(parts: list[str | Column], sep: str = ":", prefix: str = "") ->
 
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: A field that no message has. An object with it is put behind each text, to see where the text ends.
+JSON_END = "end of text 5d1f0c"
 
 
-def json_object(col: str | Column, schema: T.StructType) -> Column:
-    """Text that is exactly one JSON object, as a struct of ``schema``; null for any other text.
+def with_json_object(col: str | Column, schema: T.StructType, use: Callable[[Column], Column]) -> Column:
+    """``use(fields)`` for text that is exactly one JSON object, ``fields`` being a struct of ``schema``; null for any other text.
 
-    The text is parsed as the content of a list, so that whatever follows the object counts as well.
+    The text is parsed once, as the first of two objects in a list. Whatever follows it
+    makes the list longer, shorter or invalid.
     """
-    found = F.from_json(F.concat(F.lit("["), _c(col), F.lit("]")), T.ArrayType(schema), STRICT_JSON)
-    return F.when(is_json_object(col) & (F.size(found) == 1), F.get(found, 0))
+    marked = T.ArrayType(T.StructType([*schema, T.StructField(JSON_END, T.IntegerType())]))
+    found = F.from_json(F.concat(F.lit("["), _c(col), F.lit(f',{{"{JSON_END}":1}}]')), marked, STRICT_JSON)
+
+    def exact(two: Column) -> Column:
+        first = F.get(two, 0)
+        ends = (F.size(two) == 2) & first.isNotNull() & first[JSON_END].isNull() & (F.get(two, 1)[JSON_END] == 1)
+        return F.when(ends, use(first))
+
+    return F.get(F.transform(F.array(found), exact), 0)
+
+
+def json_object(col: str | Column, schema: T.StructType) -> Column:
+    """Text that is exactly one JSON object, as a struct of ``schema``; null for any other text."""
+    return with_json_object(col, schema, lambda fields: F.struct(*[fields[f.name].alias(f.name) for f in schema]))
+
+
+def variant_text(value: Column) -> Column:
+    """A parsed JSON value if it is a text, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def json_text(col: str | Column, field: str) -> Column:
     """A field of a JSON object if it is a text; null for numbers, other values and other texts."""
-    value = F.try_variant_get(F.when(is_json_object(col), F.try_parse_json(_c(col))), f"$.{field}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", json_object(
-        col, T.StructType([T.StructField(field, T.StringType())])).getField(field))
+    schema = T.StructType([T.StructField(field, T.VariantType())])
+    return with_json_object(col, schema, lambda fields: variant_text(fields[field]))
 
 
 def json_fields(col: str | Column, fields: dict[str, str]) -> Column:
@@ -102,22 +123,25 @@ def json_fields(col: str | Column, fields: dict[str, str]) -> Column:
     integer fields are parsed strictly, so a number written as a string is
     accepted. Text that is not exactly one JSON object gives a null struct.
     """
-    parsed = json_object(col, T.StructType([T.StructField(name, T.StringType()) for name in fields]))
-    out = []
-    for name, type_name in fields.items():
-        raw = parsed.getField(name)
-        if type_name in ("bigint", "int", "long"):
-            out.append(strict_integer(raw, type_name).alias(name))
-        elif type_name == "string":
-            out.append(raw.alias(name))
-        else:
-            out.append(raw.try_cast(type_name).alias(name))
-    return F.when(parsed.isNotNull(), F.struct(*out))
+
+    def typed(parsed: Column) -> Column:
+        out = []
+        for name, type_name in fields.items():
+            raw = parsed[name]
+            if type_name in ("bigint", "int", "long"):
+                out.append(strict_integer(raw, type_name).alias(name))
+            elif type_name == "string":
+                out.append(raw.alias(name))
+            else:
+                out.append(raw.try_cast(type_name).alias(name))
+        return F.struct(*out)
+
+    return with_json_object(col, T.StructType([T.StructField(name, T.StringType()) for name in fields]), typed)
 
 
 def is_json_object(col: str | Column) -> Column:
-    """True when the text is one valid JSON object; false for other JSON, bad JSON and null."""
-    return F.coalesce(F.json_object_keys(_c(col)).isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object; false for other JSON, bad JSON and null."""
+    return F.coalesce(with_json_object(col, T.StructType([]), lambda _: F.lit(True)), F.lit(False))
 
 
 def json_encode(cols: list[str]) -> Column:

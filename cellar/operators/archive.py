@@ -172,3 +172,20 @@ def changed_columns(archive: DataFrame, changes: DataFrame, key: str, version_co
     diffs = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_a.{c}")), F.lit(c)) for c in others]),
                      lambda x: x.isNotNull())
     return changes.join(latest, key).select(*changes.columns, diffs.alias("changed_columns"))
+
+
+def reconcile(source: DataFrame, archive: DataFrame, row_id: str) -> DataFrame:
+    """Compare a whole archive with its source: one row per id with ``status`` and ``copies``, its number of archived rows.
+
+    An id is ``missing`` from the archive, ``deleted`` at the source, ``current`` if some archived row
+    equals the source's in every column (nulls equal), else ``stale``. Equal rows of both sides are first
+    counted together, then the ids. Both counts use one shuffle by id.
+    """
+    side = lambda rows, in_source: rows.select(*source.columns, F.lit(in_source).alias("_source"))
+    both = side(source, 1).union(side(archive, 0)).repartition(row_id)
+    rows = both.groupBy(*source.columns).agg(F.sum("_source").alias("_source"), F.sum(1 - F.col("_source")).alias("_archive"))
+    ids = rows.groupBy(row_id).agg(F.max("_source").alias("_source"), F.sum("_archive").cast("bigint").alias("copies"),
+                                   F.max((F.col("_source") > 0) & (F.col("_archive") > 0)).alias("_same"))
+    status = (F.when(F.col("copies") == 0, "missing").when(F.col("_source") == 0, "deleted")
+              .when(F.col("_same"), "current").otherwise("stale"))
+    return ids.select(row_id, status.alias("status"), "copies")

@@ -462,3 +462,88 @@ def mutate_rows(cells: DataFrame, mutations: DataFrame, now_ms: int) -> DataFram
     winners = winners.checkpoint()
     dels = mutations.where(op.startswith("delete_"))
     return delete_in_order(winners, dels).select(*CELL)
+
+
+# ---- chosen columns ------------------------------------------------------------------------
+
+def of_columns(columns: list[tuple[str, bytes | None]]) -> Column:
+    """Whether a cell is in one of the columns (family, qualifier); without a qualifier, the whole family."""
+    return reduce(lambda a, b: a | b, [
+        (F.col("family") == f) if q is None else (F.col("family") == f) & (F.col("qualifier") == blit(q)) for f, q in columns])
+
+
+def get_columns(cells: DataFrame, requests: DataFrame, columns: list[tuple[str, bytes | None]]) -> DataFrame:
+    """Each request with ``cells``: the newest version of those of the ``columns`` that its ``row_key`` has.
+
+    They are sorted by family and qualifier. A row without any gives an empty array, and
+    a repeated request the same result again.
+    """
+    wanted = cells.where(of_columns(columns)).join(requests.select("row_key").distinct(), "row_key", "left_semi")
+    item = F.struct("family", "qualifier", "ts", "value")
+    rows = newest(wanted).groupBy("row_key").agg(F.array_sort(F.collect_list(item)).alias("cells"))
+    empty = F.array().cast(rows.schema["cells"].dataType)
+    return requests.join(rows, "row_key", "left").select(*requests.columns, F.coalesce("cells", empty).alias("cells"))
+
+
+def scan_reverse(cells: DataFrame, columns: list[tuple[str, bytes | None]], start: bytes | None = None,
+                 stop: bytes | None = None) -> DataFrame:
+    """The newest cells of chosen ``columns`` from row key ``start`` (by default the greatest) down to just above ``stop``.
+
+    ``position`` counts the rows from 1 in that order; rows without a wanted cell have none.
+    Only distinct row keys are numbered, and no task holds them all.
+    """
+    bounds = [of_columns(columns)]
+    if start is not None:
+        bounds.append(F.col("row_key") <= blit(start))
+    if stop is not None:
+        bounds.append(F.col("row_key") > blit(stop))
+    latest = newest(cells.where(reduce(lambda a, b: a & b, bounds)))
+    places = number_rows(latest.select("row_key").distinct(), [F.col("row_key").desc()])
+    return latest.join(places, "row_key").select("position", *CELL)
+
+
+def newest_in_ranges(cells: DataFrame, general: tuple[int, int], by_family: dict[str, tuple[int, int]]) -> DataFrame:
+    """The newest version of each column whose ts lies in [min, max) of its family, or else in the ``general`` range."""
+    inside = lambda r: (F.col("ts") >= r[0]) & (F.col("ts") < r[1])
+    own = [(F.col("family") == f) & inside(r) for f, r in by_family.items()]
+    rest = ~F.col("family").isin(*by_family) & inside(general) if by_family else inside(general)
+    return newest(cells.where(reduce(lambda a, b: a | b, [*own, rest]))).select(*CELL)
+
+
+# ---- tables to cells -----------------------------------------------------------------------
+
+def from_table(table: DataFrame, key: str, mapping: dict[str, tuple[str, bytes]], ts: int) -> DataFrame:
+    """The cells of a relational table: one for each value that isn't null, at ``ts``.
+
+    ``mapping`` gives each column's (family, qualifier); the row key is ``key``. Values are UTF-8 text, times
+    whole microseconds since 1970.
+    """
+    def text(name: str) -> Column:
+        is_time = table.schema[name].dataType.typeName() == "timestamp"
+        return (F.unix_micros(name) if is_time else F.col(name)).cast("string").cast("binary")
+
+    put = F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(f).alias("family"), blit(q).alias("qualifier"), text(c).alias("value")))
+                    for c, (f, q) in mapping.items()])
+    cell = table.select(text(key).alias("row_key"), F.explode(put).alias("c")).where("c IS NOT NULL")
+    return cell.select("row_key", "c.family", "c.qualifier", F.lit(ts).cast("bigint").alias("ts"), "c.value")
+
+
+def to_typed_rows(cells: DataFrame, key: str, mapping: dict[str, tuple[str, bytes]], schema) -> DataFrame:
+    """The rows from which :func:`from_table` made ``cells``, with the types of ``schema``."""
+    def typed(raw: Column, name: str) -> Column:
+        kind = schema[name].dataType
+        text = raw.cast("string")
+        return F.timestamp_micros(text.cast("bigint")).alias(name) if kind.typeName() == "timestamp" else text.cast(kind).alias(name)
+
+    values = [F.max_by("value", F.when(of_columns([c]), F.struct("ts", "value"))).alias(name) for name, c in mapping.items()]
+    rows = cells.groupBy("row_key").agg(*values)
+    return rows.select(*[typed(F.col("row_key" if f.name == key else f.name), f.name) for f in schema if f.name == key or f.name in mapping])
+
+
+def check_copy(table: DataFrame, copy: DataFrame, key: str) -> None:
+    """Raise ValueError, naming some keys, unless both hold the same rows, one for each key. Nulls are equal."""
+    found = table.select(F.col(key).alias("_key"), F.struct(*table.columns).alias("_a")).join(
+        copy.select(F.col(key).alias("_other"), F.struct(*table.columns).alias("_b")), F.col("_key").eqNullSafe(F.col("_other")), "full")
+    wrong = found.where(~F.col("_a").eqNullSafe(F.col("_b"))).select(F.coalesce("_key", "_other")).limit(5).collect()
+    if wrong:
+        raise ValueError(f"the copy differs from the table, for example at {key} {[r[0] for r in wrong]}")

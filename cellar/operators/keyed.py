@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.scalar import strip_space
@@ -205,3 +205,31 @@ def query_by_example(df: DataFrame, example: dict) -> DataFrame:
     """Rows equal to every non-null field of ``example``; an all-null example keeps every row."""
     conds = [F.col(c) == F.lit(v) for c, v in example.items() if v is not None]
     return df.where(reduce(lambda a, b: a & b, conds, F.lit(True)))
+
+
+def history(base: DataFrame, changes: DataFrame, key: str | list[str], seq: str, time: str, op: str = "op") -> DataFrame:
+    """All versions that the rows of a keyed table have had, each with the time in which it held.
+
+    The base row is a key's first version, without a ``valid_from``. In the order of ``seq`` each upsert
+    starts a version, and each change, deletes included, ends the one before at its ``time``. Versions
+    without a ``valid_to`` are the table as it is now. Changes with another op don't count, and
+    repeats of a ``seq`` count once. Base and changes are brought together by one shuffle.
+    """
+    keys = _keys(key)
+    values = [c for c in base.columns if c not in keys]
+    norm = normalized_op(op)
+    valid = changes.where(norm.isin("UPSERT", "DELETE")).select(
+        *keys, *values, F.col(seq).alias("_seq"), F.col(time).alias("valid_from"), (norm == "UPSERT").alias("_starts"))
+    start = base.select(*keys, *values, F.lit(None).cast(valid.schema["_seq"].dataType).alias("_seq"),
+                        F.lit(None).cast("timestamp").alias("valid_from"), F.lit(True).alias("_starts"))
+    steps = start.unionByName(valid).repartition(*keys).dropDuplicates([*keys, "_seq"])
+    order = Window.partitionBy(*keys).orderBy(F.col("_seq").asc_nulls_first())
+    dated = steps.withColumn("valid_to", F.lead("valid_from").over(order)).withColumn(
+        "version", F.count_if("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return dated.where("_starts").select(*keys, "version", *values, "valid_from", "valid_to")
+
+
+def as_of(versions: DataFrame, moment: Column) -> DataFrame:
+    """The rows of :func:`history` that held at ``moment``: from ``valid_from`` on, until just before ``valid_to``."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    return versions.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.scalar import strip_space
+from cellar.sources.tables import mark, new_snapshot_id, snapshot_path
 
 INLINE_LIMIT = 2465792          # objects of this size or more go to the file tier
 MAX_UPLOAD = 512000000          # uploads above this many bytes are rejected
@@ -188,3 +189,39 @@ def bucket_usage(buckets: DataFrame, objects: DataFrame, blobs: DataFrame) -> Da
     cols = ["objects", "total_size", "inline_size", "file_objects", "missing_files"]
     return buckets.select("name").join(usage, "name", "left").select(
         "name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def cleanup(objects: DataFrame, blobs: DataFrame, as_of: Column) -> DataFrame:
+    """What a cleaned store lacks: (kind, name, reason, bytes) of each object and file to remove.
+
+    Objects go once they have ``expired``, and file-tier objects without a file as ``missing_payload``. Then
+    files go that no remaining object has: as ``expired`` if an expired object had them, else as ``orphan``.
+    Only paths and sizes are compared; contents stay where they are.
+    """
+    expires = F.unix_micros("created") + F.col("ttl").cast("bigint") * 1000
+    catalog = objects.select("key", "tier", "path", F.coalesce(F.length("content"), F.lit(0)).cast("bigint").alias("bytes"),
+                             F.coalesce(expires <= F.unix_micros(as_of), F.lit(False)).alias("expired"))
+    files = blobs.select("path", F.coalesce(F.length("content"), F.lit(0)).cast("bigint").alias("bytes"))
+    stored = files.select("path", F.lit(True).alias("stored")).distinct()
+    judged = catalog.join(stored, "path", "left").withColumn(
+        "reason", F.when(F.col("expired"), "expired").when((F.col("tier") == "file") & F.col("stored").isNull(), "missing_payload"))
+    uses = judged.where("path IS NOT NULL").groupBy("path").agg(
+        F.max(F.col("reason").isNull()).alias("used"), F.max("expired").alias("had_expired"))
+    unused = files.join(uses, "path", "left").where(~F.coalesce("used", F.lit(False)))
+    return judged.where("reason IS NOT NULL").select(F.lit("object").alias("kind"), F.col("key").alias("name"), "reason", "bytes").union(
+        unused.select(F.lit("file"), "path", F.when(F.col("had_expired"), "expired").otherwise("orphan"), "bytes"))
+
+
+def publish_clean_store(objects: DataFrame, blobs: DataFrame, removals: DataFrame, root: str, label: str) -> str:
+    """Write catalog and files without the ``removals`` as one new state of the store, and return its folder.
+
+    The state is complete, and found by ``latest_snapshot_path``, only once both tables are written. So readers see
+    either both as they were or both clean.
+    """
+    spark, path = objects.sparkSession, snapshot_path(root, new_snapshot_id(label))
+    gone = lambda kind, column: removals.where(F.col("kind") == kind).select(F.col("name").alias(column))
+    objects.join(gone("object", "key"), "key", "left_anti").select(*objects.columns).write.parquet(f"{path}/objects")
+    blobs.join(gone("file", "path"), "path", "left_anti").select(*blobs.columns).write.parquet(f"{path}/object_blobs")
+    removals.write.parquet(f"{path}/removals")
+    mark(spark, path, "_SUCCESS")
+    return path

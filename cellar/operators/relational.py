@@ -22,7 +22,7 @@ def _segments(ranged: DataFrame) -> DataFrame:
     return ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
 
 
-def number_rows(df: DataFrame, order_cols: list[str], partitions: int | None = None,
+def number_rows(df: DataFrame, order_cols: list[str | Column], partitions: int | None = None,
                 name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` in the total order ``order_cols`` without a single-partition window.
 
@@ -95,3 +95,34 @@ def time_series(df: DataFrame, time_col: str, series_cols: list[str], start, end
 def wide_series(long: DataFrame, time_col: str, series_col: str, value_col: str, series: list) -> DataFrame:
     """One column per series value (listed, so no extra pass discovers them), one row per time."""
     return long.groupBy(time_col).pivot(series_col, series).agg(F.first(value_col))
+
+
+def _merged(spans: DataFrame, by: list[str], gap: int) -> DataFrame:
+    """Join the spans of each group that follow each other by at most ``gap``, and number the results (``_n``)."""
+    order = Window.partitionBy(*by).orderBy("session_start")
+    # Differences of 64-bit numbers need more digits.
+    apart = F.col("session_start").cast("decimal(20,0)") - F.lag("session_end").over(order)
+    numbered = spans.withColumn("_new", F.when(apart <= gap, 0).otherwise(1)).withColumn(
+        "_n", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    sums = [c for c in spans.columns if c not in (*by, "_part", "session_start", "session_end")]
+    return numbered.groupBy(*by, "_n").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                                           *[F.sum(c).alias(c) for c in sums])
+
+
+def sessions(events: DataFrame, group: str, time: str, gap: int, counts: dict[str, Column], part: int = 1000) -> DataFrame:
+    """Split each group's events where more than ``gap`` passes between two: group, session_start, session_end and ``counts``.
+
+    Events within one stretch of length ``gap`` always belong together, so they are summed up first, in
+    whatever order they came. What is left of a group is cut into parts of ``part``
+    stretches, which different tasks merge. Only the first and last session of a part can go on in
+    another; a last step merges these. So no task sees all events of a group.
+    """
+    t = F.col(time)
+    stretch = F.expr(f"`{time}` div {gap}") - F.when(t < 0, 1).otherwise(0)
+    short = events.groupBy(group, stretch.alias("_stretch")).agg(
+        F.min(t).alias("session_start"), F.max(t).alias("session_end"), *[c.alias(n) for n, c in counts.items()])
+    parts = _merged(short.withColumn("_part", F.expr(f"_stretch div {part}")).drop("_stretch"), [group, "_part"], gap)
+    last = F.max("_n").over(Window.partitionBy(group, "_part"))
+    marked = parts.withColumn("_edge", (F.col("_n") == 1) | (F.col("_n") == last))
+    columns = [group, "session_start", "session_end", *counts]
+    return marked.where("NOT _edge").select(*columns).union(_merged(marked.where("_edge").select(*columns), [group], gap).select(*columns))

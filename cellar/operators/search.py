@@ -11,6 +11,7 @@ term. Predicates return Columns and compose with ``&`` and ``|``.
 
 from __future__ import annotations
 
+import math
 import re
 from functools import reduce
 
@@ -278,3 +279,36 @@ def cursor_pages(matches: DataFrame, order_cols: list[str], page_size: int) -> D
     """
     numbered = number_rows(matches, order_cols)
     return numbered.withColumn("page", (F.floor((F.col("position") - 1) / page_size) + 1).cast("int"))
+
+
+def ranked(docs: DataFrame, text_col: str, id_col: str, queries: dict[str, str], folder: str, top: int = 10) -> DataFrame:
+    """The ``top`` most relevant documents of each query: (query, rank, id, score).
+
+    A document scores for each term of the query that it holds: more, the rarer the term is in the
+    collection and the oftener it occurs in the document, measured by the document's length (BM25 with k1 = 1.2
+    and b = 0.75). Ties go to the smaller id. Texts are read once: the lengths and term counts of all documents are
+    written to ``folder``, and statistics and scores come from there. Only the best of each
+    partition leave it, so matches are never sorted as a whole.
+    """
+    spark = docs.sparkSession
+    terms = sorted({t for q in queries.values() for t in analyze(q)})
+    split = docs.select(F.col(id_col).alias("id"), tokens(text_col).alias("_tokens"))
+    counts = F.array(*[F.size("_tokens") - F.size(F.array_remove("_tokens", t)) for t in terms]).cast("array<int>")
+    split.select("id", F.size("_tokens").alias("length"), counts.alias("found")).where("length > 0").write.parquet(folder)
+    held = spark.read.schema("id string, length int, found array<int>").parquet(folder)
+    stats = held.agg(F.count("id"), F.avg("length"), *[F.count_if(F.col("found")[i] > 0) for i in range(len(terms))]).first()
+    documents, mean, holding = stats[0], stats[1] or 1.0, stats[2:]
+    best = []
+    for name, query in queries.items():
+        asked = [terms.index(t) for t in dict.fromkeys(analyze(query))]
+        if not asked:
+            continue
+        score = sum((F.when(F.col("found")[i] > 0, math.log(1 + (documents - holding[i] + 0.5) / (holding[i] + 0.5)) * 2.2 * F.col("found")[i] / (
+            F.col("found")[i] + 1.2 * (0.25 + 0.75 * F.col("length") / mean))).otherwise(0.0) for i in asked), F.lit(0.0))
+        matches = held.where(reduce(lambda a, b: a | b, [F.col("found")[i] > 0 for i in asked]))
+        scored = matches.select("id", F.round(score, 6).alias("score")).orderBy(F.desc("score"), "id").limit(top)
+        # At most ``top`` rows are numbered.
+        best.append(scored.select(F.lit(name).alias("query"), F.row_number().over(Window.orderBy(F.desc("score"), "id")).alias("rank"), "id", "score"))
+    if not best:
+        return spark.createDataFrame([], "query string, rank int, id string, score double")
+    return reduce(DataFrame.union, best)

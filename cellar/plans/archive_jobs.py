@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellar.operators import archive as A
+from cellar.operators import bucketed_archive
 from cellar.session import work_dir
 from cellar.sources.tables import (has_mark, latest_snapshot_path, mark, new_snapshot_id, publish_snapshot,
                                   read_table)
@@ -188,3 +189,33 @@ def archive_changed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each run-date change of an archived user_id: which columns differ from the newest archived row."""
     changes = A.changed_rows(read_table(spark, tables_dir, "user_stats"), RUN_DATE)
     return A.changed_columns(read_table(spark, tables_dir, "stat_archive"), changes, MERGE_KEY, "last_update_time")
+
+RECONCILED_IDS_SQL = """
+WITH u AS (SELECT id, cc_id, user_id, join_hand_up_count, hand_up_count, join_vies_answer_count, vies_answer_count,
+                  create_time, last_update_time FROM user_stats),
+a AS (SELECT id, cc_id, user_id, join_hand_up_count, hand_up_count, join_vies_answer_count, vies_answer_count,
+             create_time, last_update_time FROM stat_archive),
+n AS (SELECT id, count(*) AS copies FROM a GROUP BY id),
+same AS (SELECT DISTINCT id FROM (SELECT * FROM u INTERSECT SELECT * FROM a))
+SELECT coalesce(u.id, n.id) AS id,
+       CASE WHEN n.id IS NULL THEN 'missing' WHEN u.id IS NULL THEN 'deleted'
+            WHEN u.id IN (SELECT id FROM same) THEN 'current' ELSE 'stale' END AS status,
+       coalesce(n.copies, 0) AS copies
+FROM u FULL JOIN n ON u.id = n.id
+"""
+
+
+def archive_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which user_stats rows the archive lacks, holds outdated or still keeps after their deletion."""
+    return A.reconcile(read_table(spark, tables_dir, "user_stats"), read_table(spark, tables_dir, "stat_archive"), "id")
+
+
+MISSED_DAYS = [f"2026-03-{d:02}" for d in range(8, 15)]
+
+
+def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge seven missed days of user_stats changes into the archive, one published run each, and report the runs."""
+    root = work_dir(spark, "archive_buckets")
+    source = read_table(spark, tables_dir, "user_stats")
+    bucketed_archive.create(read_table(spark, tables_dir, "stat_archive").select(*source.columns), root, MERGE_KEY)
+    return bucketed_archive.backfill(source, root, MERGE_KEY, MISSED_DAYS)

@@ -319,3 +319,63 @@ FROM cells GROUP BY row_key
 def cells_row_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per row key: families, columns, versions and value bytes."""
     return W.row_sizes(_cells(spark, tables_dir))
+
+_WANTED_COLUMNS = "(family = 'info' AND qualifier = 'name'::BLOB) OR (family = 'stat' AND qualifier = 'score'::BLOB) OR family = 'hist'"
+
+CHOSEN_COLUMNS_SQL = f"""
+WITH {_NEWEST},
+r AS (SELECT row_key, list({{'family': family, 'qualifier': qualifier, 'ts': ts, 'value': value}} ORDER BY family, qualifier) AS cells
+      FROM n WHERE {_WANTED_COLUMNS} GROUP BY row_key)
+SELECT m.seq, m.row_key, coalesce(r.cells, []) AS cells FROM cell_mutations m LEFT JOIN r ON r.row_key = m.row_key
+"""
+
+REVERSE_SCAN_SQL = f"""
+WITH {_NEWEST}
+SELECT dense_rank() OVER (ORDER BY row_key DESC) AS position, row_key, family, qualifier, ts, value FROM n
+WHERE row_key > '0000000010'::BLOB AND ((family = 'info' AND qualifier = 'city'::BLOB) OR family = 'stat')
+"""
+
+NEWEST_IN_FAMILY_RANGES_SQL = """
+SELECT row_key, family, qualifier, ts, value FROM cells
+WHERE CASE family WHEN 'info' THEN ts >= 1772409600000 AND ts < 1772928000000
+                  WHEN 'hist' THEN ts >= 1773100800000 AND ts < 1773273600000
+                  ELSE ts >= 1772668800000 AND ts < 1773100800000 END
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) = 1
+"""
+
+
+def cells_get_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two columns and a whole family of every row that the mutation batch names."""
+    requests = read_table(spark, tables_dir, "cell_mutations").select("seq", "row_key")
+    return W.get_columns(read_table(spark, tables_dir, "cells"), requests, [("info", b"name"), ("stat", b"score"), ("hist", None)])
+
+
+def cells_scan_reverse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city and all counters of each row, from the last row key down to the eleventh."""
+    return W.scan_reverse(read_table(spark, tables_dir, "cells"), [("info", b"city"), ("stat", None)], stop=b"0000000010")
+
+
+def cells_family_time_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest cells of 5 to 9 March; of family info, those of 2 to 7 March, and of hist, those of 10 and 11 March."""
+    return W.newest_in_ranges(read_table(spark, tables_dir, "cells"), (1772668800000, 1773100800000),
+                              {"info": (1772409600000, 1772928000000), "hist": (1773100800000, 1773273600000)})
+
+
+USER_CELLS = {
+    **{c: ("info", c.encode()) for c in ("cc_id", "user_id", "create_time", "last_update_time")},
+    **{c: ("stat", c.encode()) for c in ("join_hand_up_count", "hand_up_count", "join_vies_answer_count", "vies_answer_count")}}
+
+USER_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT CAST(id AS VARCHAR)::BLOB AS row_key, '{f}' AS family, '{c}'::BLOB AS qualifier, 1773619200000 AS ts, "
+    + (f"encode(CAST(epoch_us({c}) AS VARCHAR))" if c.endswith("_time") else f"encode(CAST({c} AS VARCHAR))")
+    + f" AS value FROM user_stats WHERE {c} IS NOT NULL" for c, (f, _) in USER_CELLS.items())
+
+
+def table_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write user_stats as cells, and check that the stored cells give the same rows again."""
+    table = read_table(spark, tables_dir, "user_stats")
+    root = work_dir(spark, "user_cells")
+    path = publish_snapshot(W.from_table(table, "id", USER_CELLS, NOW_MS), root, new_snapshot_id("load"))
+    cells = spark.read.parquet(path)
+    W.check_copy(table, W.to_typed_rows(cells, "id", USER_CELLS, table.schema), "id")
+    return cells

@@ -145,3 +145,19 @@ def salted_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def query_by_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows matching the example (state QX, city and population unset)."""
     return K.query_by_example(_pop(spark, tables_dir), {"state": "QX", "city": None, "population": None})
+
+POPULATION_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) *, upper(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) AS o FROM population_changes),
+s AS (SELECT state, city, population, NULL::BIGINT AS seq, NULL::TIMESTAMPTZ AS t, true AS starts FROM city_population
+      UNION ALL
+      SELECT state, city, population, seq, changed_at, o = 'UPSERT' FROM c WHERE o IN ('UPSERT', 'DELETE')),
+v AS (SELECT *, lead(t) OVER w AS valid_to, CAST(count_if(starts) OVER w AS INT) AS version FROM s
+      WINDOW w AS (PARTITION BY state, city ORDER BY seq NULLS FIRST))
+SELECT state, city, version, population, t AS valid_from, valid_to FROM v WHERE starts
+"""
+
+
+def keyed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that each city's population has had, with the time in which it held."""
+    return K.history(read_table(spark, tables_dir, "city_population"), read_table(spark, tables_dir, "population_changes"),
+                     POP_KEY, "seq", "changed_at")

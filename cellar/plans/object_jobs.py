@@ -133,3 +133,25 @@ def objects_expired(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects whose time-to-live has run out by 2026-03-16 00:00 UTC (the TTL is kept as metadata)."""
     return O.expired(_t(spark, tables_dir, "objects"), F.lit(dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc))) \
         .select("bucket", "key", "created", "ttl", "expired_at")
+
+
+STORE_REMOVALS_SQL = """
+WITH o AS (SELECT *, coalesce(epoch_us(created) + CAST(ttl AS BIGINT) * 1000 <= epoch_us(TIMESTAMPTZ '2026-03-10 00:00:00+00'), false) AS old
+           FROM objects),
+j AS (SELECT *, CASE WHEN old THEN 'expired'
+                     WHEN tier = 'file' AND (path IS NULL OR path NOT IN (SELECT path FROM object_blobs)) THEN 'missing_payload' END AS reason
+      FROM o)
+SELECT 'object' AS kind, key AS name, reason, CAST(coalesce(octet_length(content), 0) AS BIGINT) AS bytes FROM j WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'file', path, CASE WHEN path IN (SELECT path FROM j WHERE old AND path IS NOT NULL) THEN 'expired' ELSE 'orphan' END,
+       CAST(coalesce(octet_length(content), 0) AS BIGINT)
+FROM object_blobs WHERE path NOT IN (SELECT path FROM j WHERE reason IS NULL AND path IS NOT NULL)
+"""
+
+
+def objects_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the object store without what had expired or lost its other half by 10 March, and list what was removed."""
+    objects, blobs = read_table(spark, tables_dir, "objects"), read_table(spark, tables_dir, "object_blobs")
+    as_of = F.lit(dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc))
+    path = O.publish_clean_store(objects, blobs, O.cleanup(objects, blobs, as_of), work_dir(spark, "object_store"), "clean")
+    return spark.read.parquet(f"{path}/removals")

@@ -204,3 +204,23 @@ def load_documents(spark: SparkSession, collection: DataFrame, batch: DataFrame,
     path = work_dir(spark, "search_collection")
     Q.add_documents(collection, batch, text_fields).write.parquet(path)
     return spark.read.parquet(path)
+
+FREE_TEXT_QUERIES = {"q1": "zika lodor", "q2": "Gridota lismar", "q3": "fulis"}
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH d AS (SELECT id, regexp_extract_all(lower(body_t), '[\p{L}\p{N}]+') AS tk FROM search_docs),
+l AS (SELECT id, tk, len(tk) AS d FROM d WHERE len(tk) > 0),
+c AS (SELECT count(*) AS n_docs, avg(d) AS mean FROM l),
+q(query, term) AS (VALUES ('q1', 'zika'), ('q1', 'lodor'), ('q2', 'gridota'), ('q2', 'lismar'), ('q3', 'fulis')),
+f AS (SELECT query, term, id, d, len(list_filter(tk, lambda x: x = term)) AS f FROM l, q),
+h AS (SELECT *, count(*) OVER (PARTITION BY query, term) AS n FROM f WHERE f > 0),
+s AS (SELECT query, id, round(sum(ln(1 + (n_docs - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * d / mean))), 6) AS score
+      FROM h, c GROUP BY query, id)
+SELECT query, CAST(row_number() OVER w AS INT) AS rank, id, score FROM s
+WINDOW w AS (PARTITION BY query ORDER BY score DESC, id) QUALIFY rank <= 10
+"""
+
+
+def search_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most relevant documents of three free-text queries."""
+    return Q.ranked(_docs(spark, tables_dir), "body_t", "id", FREE_TEXT_QUERIES, work_dir(spark, "term_counts"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cellar.functions.scalar import (fields_on_whitespace, json_fields, json_text,
                                      split_drop_trailing, strict_integer, strip_space)
-from cellar.streaming.messages import MESSAGE_ID, decode_messages
-from cellar.streaming.sinks import BatchFolderSink, latest_per_key, read_batches, run_available
+from cellar.streaming.messages import MESSAGE_ID, decode_messages, of_topic, user_events
+from cellar.streaming.sinks import BatchFolderSink, compact, latest_per_key, read_batches, run_available
 
 
 def unique_messages(stream: DataFrame, late: str | None = None) -> DataFrame:
@@ -426,3 +426,33 @@ def late_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
     return audit.groupBy("topic", "partition").agg(
         F.sum("messages").alias("messages"), F.sum("late_messages").alias("late_messages"),
         (F.coalesce(F.max("max_delay_us"), F.lit(0)) / 1e6).alias("max_delay_seconds"))
+
+
+EVENT_ROWS = ("timestamp timestamp, partition int, offset bigint, event_time bigint, user_id string, device_id string, "
+              "event_name string, prod_id string")
+
+
+def event_log(stream: DataFrame, root: str):
+    """A writer that stores the valid user events of each micro-batch under ``root``."""
+    events = lambda batch: user_events(of_topic(batch, "user_events")).where("event_time IS NOT NULL")
+    return stream.writeStream.foreachBatch(BatchFolderSink(root, events))
+
+
+def compact_events(spark: SparkSession, root: str) -> int | None:
+    """Bring the stored batches of :func:`event_log` into one base, with redelivered events once."""
+    return compact(spark, root, EVENT_ROWS, lambda rows: rows.dropDuplicates(["partition", "offset"]))
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The current profile of each user from the events stored under ``root``.
+
+    Events are summed up by user and product first, so that a very active user becomes a few rows.
+    """
+    events = read_batches(spark, root, EVENT_ROWS).dropDuplicates(["partition", "offset"])
+    newest = F.max(F.when(F.col("device_id").isNotNull(), F.struct("event_time", "timestamp", "partition", "offset", "device_id")))
+    by_product = events.groupBy("user_id", "prod_id").agg(
+        F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_name") == "purchase").alias("purchases"), newest.alias("_device"))
+    return by_product.groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("events").alias("events"),
+        F.sum("purchases").alias("purchases"), F.count("prod_id").alias("products"), F.max("_device")["device_id"].alias("last_device"))

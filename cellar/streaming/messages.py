@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cellar.functions.scalar import bytes_to_text
+from cellar.functions.scalar import bytes_to_text, strict_integer, strip_space, variant_text, with_json_object
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -37,3 +38,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         bytes_to_text("key").alias("key_text"),
         bytes_to_text("value").alias("value_text"),
     )
+
+
+#: Fields of a user event. Those of any type are texts only if the JSON value is one.
+_EVENT = T.StructType([T.StructField("event_time", T.StringType()), *[
+    T.StructField(c, T.VariantType()) for c in ("user_id", "device_id", "event_name", "prod_id")]])
+
+
+def user_events(messages: DataFrame) -> DataFrame:
+    """The events in messages with a text user_id, with all texts trimmed.
+
+    Adds event_time (null unless it is an integer or a text that holds one), user_id, device_id, event_name and
+    prod_id to timestamp, partition and offset. Messages that are no such JSON object are left out.
+    """
+    texts = ("user_id", "device_id", "event_name", "prod_id")
+    event = with_json_object(F.col("value").cast("string"), _EVENT, lambda e: F.struct(
+        strict_integer(e["event_time"]).alias("event_time"), *[strip_space(variant_text(e[c])).alias(c) for c in texts]))
+    return messages.select("timestamp", "partition", "offset", event.alias("_e")).where("_e.user_id IS NOT NULL").select(
+        "timestamp", "partition", "offset", "_e.*")

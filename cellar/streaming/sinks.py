@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cellar.sources.tables import path_exists
+from cellar.sources.tables import _fs_and_path, list_snapshots, path_exists, publish_snapshot, snapshot_path
 
 
 class BatchFolderSink:
@@ -46,12 +46,44 @@ class BatchFolderSink:
                 batch.unpersist()
 
 
+def _batches(spark: SparkSession, root: str, after: int) -> list[int]:
+    """The numbers of the complete batches under ``root`` that follow batch ``after``."""
+    fs, path = _fs_and_path(spark, root)
+    if not fs.exists(path):
+        return []
+    found = [f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith("batch_id=")]
+    return sorted(n for f in found if (n := int(f.getName().split("=")[1])) > after and fs.exists(f.suffix("/_SUCCESS")))
+
+
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batch folders under ``root`` with their batch_id; empty when no batch has landed."""
+    """What all batches under ``root`` have written, with their batch_id; empty when none has landed.
+
+    After :func:`compact`, only the newest base and the batches after it are opened.
+    """
     full = f"{schema}, batch_id bigint"
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
+    bases = list_snapshots(spark, f"{root}/_bases")
+    if not bases:
+        return spark.read.schema(full).parquet(root) if path_exists(spark, root) else spark.createDataFrame([], full)
+    base = spark.read.schema(full).parquet(snapshot_path(f"{root}/_bases", bases[-1]))
+    newer = [f"{root}/batch_id={n}" for n in _batches(spark, root, int(bases[-1]))]
+    return base.unionByName(spark.read.schema(full).option("basePath", root).parquet(*newer)) if newer else base
+
+
+def compact(spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
+    """Write the newest base and all complete batches after it as one new base; returns its last batch, or None without any new.
+
+    ``merge`` may leave out rows that no reader needs, such as repeats and older versions; it keeps all columns. The new base counts
+    from the moment it is complete. Readers that began before go on with the files that they know, as none is
+    removed, and the stream may write further batches meanwhile.
+    """
+    bases = list_snapshots(spark, f"{root}/_bases")
+    new = _batches(spark, root, int(bases[-1]) if bases else -1)
+    if not new:
+        return None
+    rows = read_batches(spark, root, schema).where(F.col("batch_id") <= new[-1])
+    # Names of equal length sort by number.
+    publish_snapshot(merge(rows) if merge else rows, f"{root}/_bases", f"{new[-1]:019}")
+    return new[-1]
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -62,14 +94,15 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None,
-           no_data_batches: bool) -> StreamingQuery:
+           no_data_batches: bool, every: str | None = None) -> StreamingQuery:
     """Start ``writer`` with per-query settings.
 
     A query copies the session's settings when it starts, so these are set
     only around ``start()``: ``state_partitions`` is the number of state store
     partitions (fixed by the first run of a checkpoint); ``no_data_batches``
     runs extra micro-batches without input only to evict expired state, which a
-    run over what is available now can leave to the next run.
+    run over what is available now can leave to the next run. With ``every``, the query
+    starts a batch at that interval until it is stopped.
     """
     spark = SparkSession.active()
     wanted = {"spark.sql.streaming.noDataMicroBatches.enabled": str(no_data_batches).lower()}
@@ -79,7 +112,8 @@ def _start(writer: DataStreamWriter, checkpoint: str, state_partitions: int | No
     try:
         for k, v in wanted.items():
             spark.conf.set(k, v)
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(
+            **{"processingTime": every} if every else {"availableNow": True}).start()
     finally:
         for k, v in saved.items():
             if v is None:
@@ -88,6 +122,12 @@ def _start(writer: DataStreamWriter, checkpoint: str, state_partitions: int | No
                 spark.conf.set(k, v)
 
 
+def run_until_stopped(writer: DataStreamWriter, checkpoint: str, every: str = "10 seconds",
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query that takes up new input every so often until its ``stop()``. A later start goes on from the checkpoint."""
+    return _start(writer, checkpoint, state_partitions, False, every)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None,
                   no_data_batches: bool = False) -> StreamingQuery:
     """Run a query over everything available now (respecting rate limits), then stop; failures raise."""
