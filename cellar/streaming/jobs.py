@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the message log.
 
-Every job reads a message stream, removes redelivered copies by (topic,
-partition, offset), and writes through a checkpointed sink, so a restart resumes
+Every job reads a message stream, counts redelivered copies of a (topic,
+partition, offset) once, and writes through a checkpointed sink, so a restart resumes
 after the last committed micro-batch. Windows use the message timestamp. However
-late a message arrives, it counts: the ids of all messages stay in the state
+late a message arrives, it counts. Results that are merged on reading leave copies out there; their
+rejects keep them. Streams that count or append need the ids of all messages in the state
 store, which for a long-running log should be RocksDB, as ``get_session`` sets it. Each function runs its query over everything available and
 returns the sink's contents as a batch DataFrame.
 """
@@ -35,6 +36,14 @@ def topic_text(stream: DataFrame, topic: str, late: str | None = None) -> DataFr
     return unique_messages(stream.where(F.col("topic") == topic), late).withColumn("text", F.col("value").cast("string"))
 
 
+def delivered_text(stream: DataFrame, topic: str) -> DataFrame:
+    """Messages of one topic with the value decoded as ``text``, redelivered copies included.
+
+    For results that are merged on reading, where a copy changes nothing. Such a stream keeps no state.
+    """
+    return stream.where(F.col("topic") == topic).withColumn("text", F.col("value").cast("string"))
+
+
 def population_record(text: str = "text") -> list:
     """state, city and population of 'state,city,population' text; population null unless field 3,
     trimmed, is a base-10 integer. Extra fields are ignored."""
@@ -62,15 +71,15 @@ def _ms(ts: str = "timestamp"):
 def messages_decode(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """All messages once each, keys and values decoded as UTF-8 text."""
     sink = f"{root}/decoded"
-    run_available(decode_messages(unique_messages(stream)).writeStream.foreachBatch(BatchFolderSink(sink)),
+    run_available(decode_messages(stream).writeStream.foreachBatch(BatchFolderSink(sink)),
                   f"{root}/checkpoint")
     return read_batches(spark, sink, "topic string, partition int, offset bigint, timestamp timestamp, "
-                                     "key_text string, value_text string").drop("batch_id")
+                                     "key_text string, value_text string").drop("batch_id").dropDuplicates(MESSAGE_ID)
 
 
 def json_logs(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """c1 and c2 of JSON log records; values that are not a JSON object go to rejects."""
-    msgs = topic_text(stream, "log_json").withColumn("_f", json_fields("text", {"c1": "string", "c2": "string"}))
+    msgs = delivered_text(stream, "log_json").withColumn("_f", json_fields("text", {"c1": "string", "c2": "string"}))
 
     def good(b):
         return b.where(F.col("_f").isNotNull()).select("partition", "offset", "_f.c1", "_f.c2")
@@ -81,19 +90,20 @@ def json_logs(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
 
     sink = BatchFolderSink(f"{root}/logs", good, {f"{root}/rejects": bad})
     run_available(msgs.writeStream.foreachBatch(sink), f"{root}/checkpoint")
-    return read_batches(spark, f"{root}/logs", "partition int, offset bigint, c1 string, c2 string").drop("batch_id")
+    return read_batches(spark, f"{root}/logs", "partition int, offset bigint, c1 string, c2 string").drop(
+        "batch_id").dropDuplicates(["partition", "offset"])
 
 
 def shard_records(spark: SparkSession, stream: DataFrame, root: str, shard: int | None = None) -> DataFrame:
     """Records of one shard (a partition) or all: the first two comma-separated fields joined by a comma."""
-    msgs = topic_text(stream, "shard_records")
+    msgs = delivered_text(stream, "shard_records")
     if shard is not None:
         msgs = msgs.where(F.col("partition") == shard)
     parts = F.split(F.col("text"), ",", -1)
     record = F.when(F.size(parts) >= 2, F.concat_ws(",", F.get(parts, 0), F.get(parts, 1)))
     out = msgs.select(F.col("partition").alias("shard"), "offset", record.alias("record"))
     run_available(out.writeStream.foreachBatch(BatchFolderSink(f"{root}/records")), f"{root}/checkpoint")
-    return read_batches(spark, f"{root}/records", "shard int, offset bigint, record string").drop("batch_id")
+    return read_batches(spark, f"{root}/records", "shard int, offset bigint, record string").drop("batch_id").dropDuplicates(["shard", "offset"])
 
 
 def batch_sql(spark: SparkSession, stream: DataFrame, root: str, query: str, view: str = "population_batch") -> DataFrame:
@@ -193,7 +203,7 @@ def _current_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def text_to_cells(spark: SparkSession, stream: DataFrame, root: str, family: str = "cf1") -> DataFrame:
     """Lines 'rowkey word word' as puts of cf1:col1 and cf1:col2 at the message time; short lines are rejected."""
-    msgs = topic_text(stream, "cell_lines").withColumn("_f", fields_on_whitespace(F.coalesce("text", F.lit(""))))
+    msgs = delivered_text(stream, "cell_lines").withColumn("_f", fields_on_whitespace(F.coalesce("text", F.lit(""))))
 
     def puts(b):
         ok = b.where(F.size("_f") >= 3)
@@ -216,7 +226,7 @@ def text_to_cells(spark: SparkSession, stream: DataFrame, root: str, family: str
 def json_to_cells(spark: SparkSession, stream: DataFrame, root: str, family: str = "cf1",
                   qualifier: str = "col1") -> DataFrame:
     """JSON {key, value} records as puts of value at (key, cf1:col1); the newest put per row key wins."""
-    msgs = topic_text(stream, "kv_json")
+    msgs = delivered_text(stream, "kv_json")
     parsed = msgs.select("*", json_text("text", "key").alias("_k"), json_text("text", "value").alias("_v"))
     ok = F.col("_k").isNotNull() & F.col("_v").isNotNull()
 
@@ -241,7 +251,7 @@ def population_upsert(spark: SparkSession, base: DataFrame, stream: DataFrame, r
     """Upsert valid population messages into the keyed table by (state, city); the message with the
     greatest (timestamp, partition, offset) wins a key. Each micro-batch appends its per-key
     winners; the table is base rows merged with them on read."""
-    valid_rows = topic_text(stream, "population")
+    valid_rows = delivered_text(stream, "population")
 
     def upserts(b):
         valid, _ = valid_population(b)
@@ -271,7 +281,7 @@ EVENT_FIELDS = {"event_time": "bigint", "user_id": "string", "device_id": "strin
 def event_upsert(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Upsert JSON user events by (event_time, user_id), text fields trimmed; the greatest
     (timestamp, partition, offset) wins. Events without a JSON object, event_time or user_id are rejected."""
-    msgs = topic_text(stream, "user_events")
+    msgs = delivered_text(stream, "user_events")
     ev = json_fields("text", EVENT_FIELDS)
     parsed = msgs.select("timestamp", "partition", "offset", "text", ev.getField("event_time").alias("event_time"),
                          *[strip_space(ev.getField(c)).alias(c) for c in ("user_id", "device_id", "event_name", "prod_id")])
