@@ -547,3 +547,48 @@ def check_copy(table: DataFrame, copy: DataFrame, key: str) -> None:
     wrong = found.where(~F.col("_a").eqNullSafe(F.col("_b"))).select(F.coalesce("_key", "_other")).limit(5).collect()
     if wrong:
         raise ValueError(f"the copy differs from the table, for example at {key} {[r[0] for r in wrong]}")
+
+
+# ---- bulk loading --------------------------------------------------------------------------
+
+def write_sorted_files(cells: DataFrame, split_keys: list[bytes], path: str) -> DataFrame:
+    """Write the cells as sorted files, each within one region and family, and return the list of files.
+
+    Regions are cut by ``split_keys``. Of cells at the same coordinate the greatest value stays. The files of a region
+    and family follow each other in the order row_key, qualifier, newest first, without overlap, so a store
+    can adopt them as they are. The list, also kept under ``path``/list, has region, family, file, first_key, last_key, cells
+    and ``start``, the number of cells in the files before.
+
+    One range shuffle sorts everything, so a hot row is spread over several files.
+    """
+    order = [F.col("region"), F.col("folder"), F.col("row_key"), F.col("qualifier"), F.col("ts").desc()]
+    distinct = cells.groupBy(*COLUMN, "ts").agg(F.max("value").alias("value"))
+    # Folders are named by the hex form of the family: its text may be empty or hold any character.
+    placed = distinct.withColumn("region", range_of(sorted(split_keys))).withColumn(
+        "folder", F.concat(F.lit("f"), F.hex(F.col("family").cast("binary"))))
+    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").partitionBy(
+        "region", "folder").parquet(f"{path}/cells")
+    stored = _stored_files(cells.sparkSession, path)
+    files = stored.groupBy("region", "family", "file").agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.count(F.lit(1)).alias("cells"),
+        F.min(F.struct("row_key", "qualifier", (-F.col("ts")).alias("age"))).alias("_first"))
+    before = Window.partitionBy("region", "family").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    files.withColumn("start", F.coalesce(F.sum("cells").over(before), F.lit(0))).drop("_first").write.parquet(f"{path}/list")
+    return cells.sparkSession.read.parquet(f"{path}/list")
+
+
+def _stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """The cells under ``path`` with their region, file name and row number in the file (from 0)."""
+    schema = "row_key binary, family string, qualifier binary, ts bigint, value binary, region int, folder string"
+    return spark.read.schema(schema).parquet(f"{path}/cells").select(
+        "region", *CELL, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def read_sorted_files(spark: SparkSession, path: str) -> DataFrame:
+    """Load what :func:`write_sorted_files` wrote: each cell with its ``position`` (from 1) in its region and family.
+
+    The list of files is broadcast. It has at most one row per writing task, plus one per region and family.
+    """
+    starts = spark.read.parquet(f"{path}/list").select("file", "start")
+    return _stored_files(spark, path).join(F.broadcast(starts), "file").select(
+        "region", "family", (F.col("start") + F.col("row") + 1).alias("position"), "row_key", "qualifier", "ts", "value")

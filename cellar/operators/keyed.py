@@ -12,8 +12,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellar.functions.scalar import strip_space
+from cellar.operators.relational import running_agg
 
 
 def _keys(key: str | list[str]) -> list[str]:
@@ -233,3 +235,35 @@ def as_of(versions: DataFrame, moment: Column) -> DataFrame:
     """The rows of :func:`history` that held at ``moment``: from ``valid_from`` on, until just before ``valid_to``."""
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
     return versions.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+
+
+def beside_moments(moments: DataFrame, base: DataFrame, changes: DataFrame, key: str | list[str], seq: str, time: str,
+                   op: str = "op") -> DataFrame:
+    """Each row of ``moments`` with what the keyed table held for its key at its own ``time``.
+
+    Adds ``in_table`` and ``held`` (the table's other columns, null where the key was absent). Of the changes
+    made by then the one with the highest ``seq`` decides, even if an earlier one carries a later time; without
+    any, the base row stands. Rows with a null key or time find nothing.
+
+    Rows and changes are laid out by key and time, and each row takes the newest change before it as a
+    running maximum. A key with very many rows is spread over tasks, and no row is compared with more than one change.
+    """
+    keys = _keys(key)
+    values = [c for c in base.columns if c not in keys]
+    norm = normalized_op(op)
+    known = [F.col(k).isNotNull() for k in keys]
+    write = lambda number, stays: F.struct(number.alias("seq"), stays.alias("stays"), F.struct(*values).alias("row"))
+    no_row = F.lit(None).cast(T.StructType([T.StructField("seq", changes.schema[seq].dataType), T.StructField("stays", T.BooleanType()),
+                                            T.StructField("row", T.StructType([base.schema[v] for v in values]))]))
+    row = F.struct(*moments.columns)
+    no_moment = F.lit(None).cast(moments.select(row.alias("m")).schema["m"].dataType)
+    # A null time sorts first, so the base row precedes all changes; these precede rows of the same time.
+    start = base.where(reduce(lambda a, b: a & b, known)).select(
+        *keys, F.lit(None).cast("timestamp").alias("_at"), F.lit(0).alias("_kind"),
+        write(F.lit(None).cast(changes.schema[seq].dataType), F.lit(True)).alias("_write"), no_moment.alias("_row"))
+    later = changes.where(norm.isin("UPSERT", "DELETE") & F.col(time).isNotNull()).select(
+        *keys, F.col(time).alias("_at"), F.lit(0).alias("_kind"), write(F.col(seq), norm == "UPSERT").alias("_write"), no_moment.alias("_row"))
+    asked = moments.select(*keys, F.col(time).alias("_at"), F.lit(1).alias("_kind"), no_row.alias("_write"), row.alias("_row"))
+    newest = running_agg(start.unionByName(later).unionByName(asked), keys, ["_at", "_kind"], "_write", "max", "_newest")
+    stays = F.coalesce(F.col("_newest.stays"), F.lit(False)) & F.col("_at").isNotNull() & reduce(lambda a, b: a & b, known)
+    return newest.where("_kind = 1").select("_row.*", stays.alias("in_table"), F.when(stays, F.col("_newest.row")).alias("held"))

@@ -138,6 +138,8 @@ WHERE (family = 'info' AND v <= 1) OR (family = 'stat' AND v <= 3)
 
 WITHOUT_HIST_SQL = "SELECT * FROM cells WHERE family <> 'hist'"
 
+REGION_SPLITS = [b"0000000100", b"0100000000", b"\xff"]
+
 SPLIT_RANGE_SIZES_SQL = r"""
 WITH c AS (SELECT *, CAST(row_key >= '0000000100'::BLOB AS INT) + CAST(row_key >= '0100000000'::BLOB AS INT)
                      + CAST(row_key >= '\xFF'::BLOB AS INT) AS range_id FROM cells),
@@ -286,7 +288,7 @@ def cells_drop_family(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cells_split_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes of the four ranges cut by 0000000100, 0100000000 and 0xFF."""
-    return W.split_ranges(spark, _cells(spark, tables_dir), [b"0000000100", b"0100000000", b"\xff"])
+    return W.split_ranges(spark, _cells(spark, tables_dir), REGION_SPLITS)
 
 
 def cells_balanced_split_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,3 +381,19 @@ def table_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = spark.read.parquet(path)
     W.check_copy(table, W.to_typed_rows(cells, "id", USER_CELLS, table.schema), "id")
     return cells
+
+
+BULK_LOADED_CELLS_SQL = r"""
+WITH c AS (SELECT row_key, family, qualifier, ts, max(value) AS value FROM cells GROUP BY ALL)
+SELECT CAST(row_key >= '0000000100'::BLOB AS INT) + CAST(row_key >= '0100000000'::BLOB AS INT)
+       + CAST(row_key >= '\xFF'::BLOB AS INT) AS region, family,
+       row_number() OVER (PARTITION BY region, family ORDER BY row_key, qualifier, ts DESC) AS position, row_key, qualifier, ts, value
+FROM c
+"""
+
+
+def cells_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all cells as sorted files per region and family, and load them again."""
+    path = work_dir(spark, "cell_files")
+    W.write_sorted_files(_cells(spark, tables_dir), REGION_SPLITS, path)
+    return W.read_sorted_files(spark, path)
