@@ -1,19 +1,22 @@
 """User functions: scalar (with a setup hook), table functions and grouped aggregates.
 
 Scalar and aggregate functions run as Arrow-batched pandas UDFs; the setup
-hook of a scalar function runs once per task, before its first batch. A
-grouped aggregate can be split in two phases (per salted sub-group, then per
-group) when the user supplies a combine step, so a hot group is spread over
-many tasks instead of being collected into one.
+hook of a scalar function runs once per task, before its first batch. When the
+user supplies a combine step, a grouped aggregate starts where its rows are read and
+only partial results move, so no task ever holds the rows of a hot group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 
 def scalar_udf(setup: Callable[[], Callable[..., pd.Series]], return_type: str):
@@ -44,23 +47,45 @@ def grouped_udaf(fn: Callable[[pd.Series], float], return_type: str = "double"):
     return F.pandas_udf(agg, return_type)
 
 
+def _per_group(table: pa.Table, keys: list[str], fn: Callable[[pd.Series], float], kind: pa.DataType) -> pa.Table:
+    """``fn`` of the column ``_value`` for each group of a table."""
+    values = table["_value"].to_pandas()
+    groups = table.select(keys).append_column("_at", pa.array(np.arange(len(values)))).group_by(keys).aggregate([("_at", "list")])
+    found = [fn(values.iloc[at]) for at in groups["_at_list"].to_pylist()]
+    return groups.select(keys).append_column("_value", pa.array(found, kind))
+
+
 def apply_udaf(df: DataFrame, keys: list[str], value: str | Column, fn: Callable[[pd.Series], float],
-               name: str, combine: Callable[[pd.Series], float] | None = None, salt_buckets: int = 32,
-               return_type: str = "double") -> DataFrame:
+               name: str, combine: Callable[[pd.Series], float] | None = None, return_type: str = "double",
+               keep: int = 100_000) -> DataFrame:
     """Aggregate ``value`` per group with a user function.
 
     With ``combine`` (which must turn partial results of ``fn`` over disjoint
-    parts into the result over their union) the first phase runs per
-    (group, salt) and the second over the partials; without it, each group is
+    parts into the result over their union) each task aggregates its batches of rows as it reads them. What is
+    shuffled is about one partial result per task and group; a task keeps at most about ``keep`` of them at a time. Without ``combine``, each group is
     aggregated in one task, which suits only groups of bounded size.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    first = grouped_udaf(fn, return_type)
+    rows = df.select(*keys, (F.col(value) if isinstance(value, str) else value).alias("_value"))
     if combine is None:
-        return df.groupBy(*keys).agg(first(v).alias(name))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)).alias("_salt")
-    partial = df.groupBy(*keys, salt).agg(first(v).alias("_partial"))
-    return partial.groupBy(*keys).agg(grouped_udaf(combine, return_type)(F.col("_partial")).alias(name))
+        return rows.groupBy(*keys).agg(grouped_udaf(fn, return_type)("_value").alias(name))
+    schema = StructType([*rows.schema.fields[:-1], StructField("_value", StructType.fromDDL(f"v {return_type}")["v"].dataType)])
+    kind = to_arrow_type(schema["_value"].dataType)
+
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(_per_group(pa.Table.from_batches([batch]), keys, fn, kind))
+            size += held[-1].num_rows
+            if size > keep:
+                merged = _per_group(pa.concat_tables(held), keys, combine, kind)
+                held, size = [merged], merged.num_rows
+                if size > keep // 2:
+                    yield from merged.to_batches()
+                    held, size = [], 0
+        if held:
+            yield from _per_group(pa.concat_tables(held), keys, combine, kind).to_batches()
+
+    return rows.mapInArrow(partials, schema).groupBy(*keys).agg(grouped_udaf(combine, return_type)("_value").alias(name))
 
 
 def register_udtf(spark: SparkSession, name: str, cls):

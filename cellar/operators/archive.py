@@ -71,10 +71,11 @@ def archive_snapshot(spark: SparkSession, source: DataFrame, archive_path: str,
                      partition_col: str = "daytime") -> DataFrame:
     """Append a full copy of ``source`` under the partition ``partition_col = run_date``.
 
-    Other dates stay as they are; returns the partition of ``run_date`` read back.
+    Other dates stay as they are; returns the partition of ``run_date`` read back. Each task writes
+    the rows it has read, without a shuffle.
     """
     stamped = source.withColumn(partition_col, F.lit(run_date))
-    write_partitioned(stamped, archive_path, [partition_col])
+    stamped.write.mode("append").partitionBy(partition_col).parquet(archive_path)
     return (spark.read.schema(stamped.schema).parquet(archive_path)
             .where(F.col(partition_col) == F.lit(run_date)))
 

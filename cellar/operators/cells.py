@@ -204,23 +204,33 @@ def delete(cells: DataFrame, deletes: DataFrame, versions_of: DataFrame | None =
 
     ``ts`` on a delete is its bound (null: no bound); ``delete_column`` without
     ts removes the column's newest version in ``versions_of`` (default: the
-    cells). Deletes are reduced per scope before the anti-joins, so a hot row
+    cells).
+
+    All cells move once, to meet one summary per row key of the deletes. It settles whole-row deletes,
+    and only the cells of rows with finer deletes go on to those. These are reduced per scope first, so a hot row
     costs one row on the delete side.
     """
     op = F.col("op")
-    out = cells
-
-    def anti(frame: DataFrame, d: DataFrame, keys: list[str], cond: Column) -> DataFrame:
-        on = reduce(lambda a, b: a & b, [F.col(f"c.{k}") == F.col(f"d.{k}") for k in keys]) & cond
-        return frame.alias("c").join(d.alias("d"), on, "left_anti")
-
-    for name, keys in DELETE_SCOPES:
+    finer = F.coalesce(F.col("_finer"), F.lit(False))
+    per_row = deletes.groupBy(F.col("row_key").alias("_row")).agg(
+        F.max(F.when(op == "delete_row", _bound())).alias("_t"), F.bool_or(op != "delete_row").alias("_finer"))
+    # Both branches below read the cells under the same condition, so that they share one shuffle.
+    met = cells.where("row_key IS NOT NULL").join(per_row, F.col("row_key") == F.col("_row"), "left").where(
+        F.col("_t").isNull() | (F.col("ts") > F.col("_t")))
+    out = met.where(finer).select(*cells.columns)
+
+    def without(frame: DataFrame, d: DataFrame, keys: list[str], gone: Column) -> DataFrame:
+        # An outer join, as anti-joins would be moved to before the choice of rows.
+        on = reduce(lambda a, b: a & b, [F.col(f"c.{k}") == F.col(f"d.{k}") for k in keys])
+        return frame.alias("c").join(d.alias("d"), on, "left").where(~F.coalesce(gone, F.lit(False))).select("c.*")
+
+    for name, keys in DELETE_SCOPES[1:]:
         bounds = deletes.where(op == name).groupBy(*keys).agg(F.max(_bound()).alias("_t"))
-        out = anti(out, bounds, keys, F.col("c.ts") <= F.col("d._t"))
-    family_versions, column_versions = _exact_deletes(cells if versions_of is None else versions_of, deletes)
-    out = anti(out, family_versions.select(*FAMILY_VERSION).distinct(), FAMILY_VERSION, F.lit(True))
-    out = anti(out, column_versions.select(*COLUMN, "ts").distinct(), COLUMN + ["ts"], F.lit(True))
-    return out.select(*cells.columns)
+        out = without(out, bounds, keys, F.col("c.ts") <= F.col("d._t"))
+    exact = _exact_deletes(cells if versions_of is None else versions_of, deletes)
+    for versions, keys in zip(exact, (FAMILY_VERSION, COLUMN + ["ts"])):
+        out = without(out, versions.groupBy(*keys).agg(F.lit(True).alias("_gone")), keys, F.col("d._gone"))
+    return out.union(met.where(~finer).select(*cells.columns)).union(cells.where("row_key IS NULL"))
 
 
 DELETE_SCOPES = [("delete_row", ["row_key"]), ("delete_family", ["row_key", "family"]), ("delete_columns", COLUMN)]

@@ -115,8 +115,8 @@ def l2_norm(values: pd.Series) -> float:
 
 
 def udaf_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Euclidean norm of views per category, aggregated in two phases over salted sub-groups."""
-    docs = read_table(spark, tables_dir, "search_docs").select("category_s", "views_l", "id")
+    """The Euclidean norm of views per category, aggregated where the rows are read and then combined."""
+    docs = read_table(spark, tables_dir, "search_docs").select("category_s", "views_l")
     return apply_udaf(docs, ["category_s"], "views_l", l2_norm, "views_norm", combine=l2_norm)
 
 

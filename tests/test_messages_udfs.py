@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cellar.functions.udfs import apply_udaf
 from cellar.plans import message_jobs as M
 from cellar.plans import udf_jobs as U
 from tests.oracle import assert_same
@@ -138,3 +139,20 @@ def test_number_rows_is_a_permutation_in_sort_order(spark):
     assert sorted(r.position for r in got) == list(range(1, len(rows) + 1))
     by_pos = [r.k for r in sorted(got, key=lambda r: r.position)]
     assert by_pos == sorted((r[0] for r in rows), key=lambda k: (k is not None, k if k is not None else 0))
+
+
+@pytest.mark.parametrize("keep", [3, 100_000])
+def test_aggregate_of_many_batches(spark, keep):
+    """One group holds most rows; keys may be null or larger than a floating-point number holds exactly."""
+    rows = [(None if i % 7 == 0 else 2**60 + (i % 5 if i % 3 == 0 else 0), "x" if i % 2 else None, i % 11 or None) for i in range(900)]
+    want = defaultdict(float)
+    for a, b, v in rows:
+        want[a, b] += (v or 0) ** 2
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = {(r.a, r.b): r.norm for r in apply_udaf(spark.createDataFrame(rows, "a bigint, b string, v int"), ["a", "b"], "v",
+                                                      U.l2_norm, "norm", combine=U.l2_norm, keep=keep).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == pytest.approx({k: math.sqrt(v) for k, v in want.items()})

@@ -7,6 +7,7 @@ import io
 import pytest
 
 from cellar.operators import archive as A
+from cellar.operators import cells as W
 from cellar.plans import cell_jobs, function_jobs, keyed_jobs, search_jobs
 from cellar.sources.tables import read_table
 
@@ -71,3 +72,23 @@ def test_merge_on_a_set_skips_the_archive_shuffle(spark, tables):
     assert anti > full_row  # the archive's anti-join feeds the shuffle of every row
     anti, full_row = depths(plan(A.archive_incremental(archive, changes, "user_id", archive_is_distinct=True)))
     assert anti < full_row  # the archive streams straight to the output
+
+
+def test_deletes_move_all_cells_once(spark, tables):
+    """Without broadcasts, the scan of the cells feeds one shuffle, which both branches of the plan read."""
+    cells, deletes = read_table(spark, tables, "cells"), read_table(spark, tables, "cell_mutations").where(
+        "op LIKE 'delete%' AND NOT (op = 'delete_column' AND ts IS NULL)")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        p = plan(W.delete(cells, deletes, versions_of=cells.limit(0)))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    lines = p.splitlines()
+    # Scans that read values are those of the whole cells; that of cells without a row key has no shuffle.
+    scans = [i for i, x in enumerate(lines) if "FileScan" in x and "cells.parquet" in x and "value" in x.split("ReadSchema")[1]]
+    shuffled = [i for i in scans if "IsNull(row_key)" not in lines[i]]
+    assert len(shuffled) == 1 and "ReusedExchange" in p
