@@ -36,6 +36,17 @@ NEVER = np.iinfo(np.int64).max
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 
 
+@functools.cache
+def _unsure() -> np.ndarray:
+    """For each code point, whether Unicode tables of another version than Python's may treat it differently.
+
+    These are the characters that Python doesn't know, and the younger ones that are put in order or taken apart in normal forms.
+    """
+    old = unicodedata.ucd_3_2_0
+    return np.fromiter((unicodedata.category(c) == "Cn" or old.category(c) == "Cn" and bool(
+        unicodedata.combining(c) or unicodedata.decomposition(c)) for c in map(chr, range(0x110000))), bool, 0x110000)
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte value: itself if printable, else one from U+0100 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -53,6 +64,7 @@ class WordBpe:
         split = next((p["pattern"]["Regex"] for p in d["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"), None)
         if model["type"] != "BPE" or not suffix or not split or d["decoder"]:
             raise ValueError("expected a BPE model with word ends, a split pattern and no decoder")
+        self.definition = definition
         self.pattern = regex.compile(split)
         self.letters = dict(enumerate(_byte_letters()))
         vocab = dict(model["vocab"])
@@ -84,8 +96,24 @@ class WordBpe:
         self.final = {t.removesuffix(suffix): i for t, i in vocab.items() if sound[i] and t.endswith(suffix)}
         self.single = {t: i for t, i in vocab.items() if len(t) == 1}
         self.longest = max(map(len, [*self.inner, *self.final]))
+        #: Words of the texts at hand that the tokenizers library has cut.
+        self.whole: set[str] = set()
         self._forget()
 
+    @functools.cached_property
+    def _library(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.definition)
+
+    def _library_words(self, text: str) -> list[str]:
+        """The words of a text, normalized and cut by the tokenizers library with its own Unicode tables."""
+        spelled = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(text))
+        byte = {letter: b for b, letter in self.letters.items()}
+        words = [bytes(byte[c] for c in w).decode() for w, _ in spelled]
+        self.whole.update(words)
+        return words
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.flat: list[np.ndarray] = []
@@ -176,7 +204,7 @@ class WordBpe:
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new stretches between white space and remember them."""
-        words = [self.pattern.findall(c) for c in chunks]
+        words = [[c] if c in self.whole else self.pattern.findall(c) for c in chunks]
         new = list(dict.fromkeys(w for ws in words for w in ws))
         spelled = [w.encode().decode("latin-1").translate(self.letters) for w in new]
         cuts = [self._propose(s) for s in spelled]
@@ -204,6 +232,9 @@ class WordBpe:
                 out.append("\0" + part)  # no other stretch begins so: see below
                 continue
             if not part.isascii():
+                if _unsure()[np.frombuffer(part.encode("utf-32-le"), np.uint32)].any():
+                    out += self._library_words(part)
+                    continue
                 # Characters are lower-cased one by one, so a sigma never takes its final form.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
@@ -213,6 +244,7 @@ class WordBpe:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """Token ids of each text; special tokens that a text spells out get their own ids."""
+        self.whole.clear()
         chunks = [self._chunks(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()

@@ -124,8 +124,8 @@ def _parse(data: memoryview | bytes, start: int = 0) -> tuple[dict, int]:
             "payload": payload}, end + 4
 
 
-def _member(data: memoryview, start: int) -> tuple[dict | None, int]:
-    """The record in the gzip member at ``start`` (None if the member is empty) and where the member ends."""
+def _member(data: memoryview, start: int) -> tuple[bytes, int]:
+    """What the gzip member at ``start`` holds and where it ends. Raises ValueError, with the reason, if it can't be unpacked."""
     unpack, parts, end = zlib.decompressobj(31), [], start
     try:
         while not unpack.eof and end < len(data):
@@ -138,34 +138,46 @@ def _member(data: memoryview, start: int) -> tuple[dict | None, int]:
         raise ValueError("damaged member") from e
     if not unpack.eof:
         raise ValueError("member is cut")
-    text, end = b"".join(parts), end - len(unpack.unused_data)
-    if not text:
-        return None, end
-    record, stop = _parse(text)
-    if stop != len(text):
-        raise ValueError("bytes after the record in its member")
-    return record, end
+    return b"".join(parts), end - len(unpack.unused_data)
 
 
-def salvage(content: bytes) -> Iterator[dict]:
-    """The records of an archive in order, and the gaps between them: dicts with the fields of ``FOUND``."""
+def _members_records(data: memoryview, start: int) -> tuple[list[dict], int]:
+    """All that :func:`salvage` finds in the gzip member at ``start``, and where the member ends.
+
+    The member's bytes count for the first find and the others have no length, as the parts of a member have no place in the file.
+    """
+    text, end = _member(data, start)
+    found = list(salvage(text, packed=False))
+    if found and all(x["kind"] == "gap" for x in found):
+        raise ValueError(found[0]["reason"])
+    return [{**x, "start": start, "length": 0 if n else end - start} for n, x in enumerate(found)], end
+
+
+def salvage(content: bytes, packed: bool = True) -> Iterator[dict]:
+    """The records of an archive in order, and the gaps between them: dicts with the fields of ``FOUND``.
+
+    A gzip member may hold any number of records. ``packed=False`` reads content without gzip members.
+    """
     data = memoryview(content)
     at, gap, reason = 0, None, None
     while at < len(data):
         try:
-            record, end = (_member if data[at:at + 3] == MEMBER else _parse)(data, at)
+            if packed and data[at:at + 3] == MEMBER:
+                found, end = _members_records(data, at)
+            else:
+                record, end = _parse(data, at)
+                found = [{"kind": "record", "start": at, "length": end - at, **record}]
         except ValueError as e:
             if gap is None:
                 gap, reason = at, str(e)
-            member = content.find(MEMBER, at + 1)
+            member = content.find(MEMBER, at + 1) if packed else -1
             line = VERSION_LINE.search(content, at + 1, member + 10 if member >= 0 else len(content))
             at = min((x for x in (member, line.start() if line else -1) if x >= 0), default=len(data))
             continue
         if gap is not None:
             yield {"kind": "gap", "start": gap, "length": at - gap, "reason": reason}
             gap = None
-        if record:
-            yield {"kind": "record", "start": at, "length": end - at, **record}
+        yield from found
         at = end
     if gap is not None:
         yield {"kind": "gap", "start": gap, "length": len(data) - gap, "reason": reason}

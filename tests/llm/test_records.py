@@ -4,6 +4,7 @@ import base64
 import glob
 import gzip
 import hashlib
+import itertools
 import random
 import re
 import time
@@ -91,6 +92,18 @@ def test_salvage_of_damaged_archives(packed):
     assert found(b"") == [] and found(b"no archive") == [("gap", None)]
 
 
+def test_many_records_in_one_member():
+    records = [warc._record(i, "u", b"p%d" % i, hashlib.sha1(b"p%d" % i).digest(), i, "2026-01-01T00:00:00Z") for i in range(5)]
+    found = lambda b: [(x["kind"], x.get("record_id")) for x in warc.salvage(b)]
+    page = lambda i: ("record", f"<urn:page:{i}>")
+    data = gzip.compress(b"".join(records)) + gzip.compress(b"") + gzip.compress(records[0])
+    assert found(data) == [*map(page, range(5)), page(0)]
+    # Deliberately damaged: the second record has another payload than its digest says.
+    hurt = gzip.compress(records[0] + records[1].replace(b"p1", b"q1") + b"".join(records[2:]))
+    assert found(hurt + data) == [page(0), ("gap", None), *map(page, [2, 3, 4, 0, 1, 2, 3, 4, 0])]
+    assert sum(x["length"] for x in warc.salvage(hurt)) == len(hurt)
+
+
 def test_headers_of_any_length():
     url = "http://made.up/" + "x" * (2 << 20)
     record = warc._record(1, url, b"a", hashlib.sha1(b"a").digest(), 1, "2026-01-01T00:00:00Z")
@@ -161,3 +174,21 @@ def test_pages_of_open_tags_end_in_time():
         page = f"<p>first</p>{part * (1_000_000 // len(part))}{after}"
         assert leaf_blocks(page)[0].text == "first"
     assert time.monotonic() - start < 60
+
+
+def test_labels_are_the_most_probable_of_all():
+    """Viterbi's labels score as much as the best of all labellings, under made-up weights."""
+    r = random.Random(8)
+    for _ in range(40):
+        texts = [r.choice(["One. ", "menu ", "a b c d e f. "]) * r.randint(1, 4) for _ in range(r.randint(1, 8))]
+        blocks = leaf_blocks("".join(r.choice(["<p>{}</p>", "<li>{}</li>", "<h2><a href=x>{}</a></h2>"]).format(t) for t in texts))
+        names = html_text.features(blocks)
+        model = html_text.BlockLabels({x: r.gauss(0, 1) for x in sorted(set().union(*names))},
+                                      np.array([[r.gauss(0, 1) for _ in "ab"] for _ in "ab"]))
+
+        def score(labels):
+            own = sum(model.weights[x] for label, f in zip(labels, names) if label for x in f)
+            return own + sum(model.steps[int(a), int(b)] for a, b in zip(labels, labels[1:]))
+
+        best = max(score(labels) for labels in itertools.product([False, True], repeat=len(blocks)))
+        assert score(model.main(blocks)) == pytest.approx(best)

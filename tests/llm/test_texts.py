@@ -1,9 +1,12 @@
 """Encoding, similarity, decontamination, quality and sharding against plain versions on small made-up rows."""
 
 import collections
+import hashlib
 import os
 import random
 import re
+import unicodedata
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -44,6 +47,30 @@ def test_encoding_equals_the_library(spark, made_up):
         assert row.ids == want and row.decoded == known.decode(want, skip_special_tokens=False)
 
 
+def test_encoding_of_characters_of_any_unicode_version():
+    """Every character to U+30FFF, and marks that normal forms put in order."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    letters = [chr(c) for c in range(0x31000) if not 0xD800 <= c < 0xE000]
+    marks = [c for c in letters if unicodedata.category(c)[0] == "M"]
+    texts = [f"a{c}b's {c}{c}" for c in letters] + [f"x{m}\u0321" for m in marks] + [f"x{m}\u0301 <|endoftext|>" for m in marks]
+    want = [x.ids for x in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    assert bpe.WordBpe(definition).encode(texts).to_pylist() == want
+
+
+def test_digests_and_sizes_of_documents(spark, made_up, tmp_path):
+    frame(spark, made_up).write.parquet(f"{tmp_path}/documents.parquet")
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in jobs.token_round_trip(spark, str(tmp_path)).collect():
+        ids = known.encode(made_up[row.doc_id] or "", add_special_tokens=False).ids
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (
+            len(ids), sha(" ".join(map(str, ids))), sha(known.decode(ids, skip_special_tokens=False)))
+    for row in jobs.document_shards(spark, str(tmp_path)).collect():
+        text = (made_up[row.doc_id] or "").encode()
+        assert row["size"] == len(text) + 8 and row.text_crc32 in ({zlib.crc32(text)} if text else {0, None})
+
+
 def plain_groups(texts):
     sets = []
     for t in texts:
