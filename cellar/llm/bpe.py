@@ -41,10 +41,12 @@ def _unsure() -> np.ndarray:
     """For each code point, whether Unicode tables of another version than Python's may treat it differently.
 
     These are the characters that Python doesn't know, and the younger ones that are put in order or taken apart in normal forms.
+    Those after the ideographs are rare and all count as such.
     """
-    old = unicodedata.ucd_3_2_0
-    return np.fromiter((unicodedata.category(c) == "Cn" or old.category(c) == "Cn" and bool(
-        unicodedata.combining(c) or unicodedata.decomposition(c)) for c in map(chr, range(0x110000))), bool, 0x110000)
+    old, unsure = unicodedata.ucd_3_2_0, np.ones(0x110000, bool)
+    unsure[:0x32400] = np.fromiter((unicodedata.category(c) == "Cn" or old.category(c) == "Cn" and bool(
+        unicodedata.combining(c) or unicodedata.decomposition(c)) for c in map(chr, range(0x32400))), bool, 0x32400)
+    return unsure
 
 
 def _byte_letters() -> list[str]:
