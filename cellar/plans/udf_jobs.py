@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import hashlib
 import math
-import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +44,38 @@ def canonical_text(value, type_name: str | None = None) -> str:
     return str(value)
 
 
+def canonical_texts(values: pd.Series, type_name: str) -> pa.Array:
+    """``canonical_text`` of a whole column at once."""
+    known = values.notna().to_numpy()
+    held = values[known]
+    if type_name in INTEGRAL:
+        # Exact integers may come as text.
+        texts = held if held.dtype == object else held.astype("int64").astype(str)
+    elif type_name in ("float", "double"):
+        texts = held.to_numpy("float64").astype(str)
+    elif type_name == "boolean":
+        texts = np.where(held.to_numpy(bool), "true", "false")
+    elif type_name == "binary":
+        texts = [bytes(v).hex() for v in held]
+    else:
+        texts = held
+    found = pa.array(np.asarray(texts, object), pa.string(), from_pandas=True) if len(held) else pa.array([], pa.string())
+    places = np.where(known, np.cumsum(known) - 1, 0)
+    return pc.fill_null(found.take(pa.array(places, mask=~known)), NULL_TEXT)
+
+
 def fingerprint_setup(types: list[str], salt: str = "cellar-row-v1"):
     """Setup hook: prepare the salted hasher once per task and return the batch function."""
     prefix = hashlib.md5(salt.encode())
 
+    def digest(text: bytes) -> str:
+        h = prefix.copy()
+        h.update(text)
+        return h.hexdigest()
+
     def fingerprint(*cols: pd.Series) -> pd.Series:
-        out = []
-        for values in zip(*[c.astype(object).where(c.notna(), None) for c in cols]):
-            h = prefix.copy()
-            h.update("|".join(canonical_text(v, t) for v, t in zip(values, types)).encode())
-            out.append(h.hexdigest())
-        return pd.Series(out)
+        rows = pc.binary_join_element_wise(*map(canonical_texts, cols, types), "|")
+        return pd.Series([digest(r) for r in rows.cast(pa.binary()).to_pylist()], dtype=object)
 
     return fingerprint
 
@@ -88,24 +111,25 @@ def udf_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("id", fp(*exact_arguments(NINE_TYPES)).alias("fingerprint"))
 
 
-TOKEN_RE = re.compile(r"[^\W_]+")
-
-
-@F.udtf(returnType="pos int, token string")
+@F.arrow_udtf(returnType="id string, pos int, token string")
 class Tokens:
-    """Table function: one row per lower-cased token of a text, with its position."""
+    """Table function over a table (id, text): one row per lower-cased token of each text, with its position."""
 
-    def eval(self, text: str):
-        for i, tok in enumerate(TOKEN_RE.findall((text or "").lower())):
-            yield i, tok
+    def eval(self, texts: pa.RecordBatch) -> Iterator[pa.Table]:
+        pieces = pc.split_pattern_regex(pc.utf8_lower(texts.column(1)), r"[^\p{L}\p{N}]+")
+        row, token = pc.list_parent_indices(pieces).to_numpy(), pc.list_flatten(pieces)
+        # Texts that begin or end between tokens have an empty piece there.
+        real = pc.not_equal(token, "")
+        row, token = row[real.to_numpy(zero_copy_only=False)], token.filter(real)
+        pos = np.arange(len(row)) - np.searchsorted(row, row)
+        yield pa.table({"id": texts.column(0).take(pa.array(row)), "pos": pa.array(pos, pa.int32()), "token": token})
 
 
 def udtf_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Title tokens of every search document through the table function tokens(), joined laterally."""
+    """Title tokens of every search document through the table function tokens(), a batch of rows at a time."""
     register_udtf(spark, "tokens", Tokens)
-    view = "search_docs_titles"
-    read_table(spark, tables_dir, "search_docs").select("id", "title_t").createOrReplaceTempView(view)
-    return spark.sql(f"SELECT d.id, t.pos, t.token FROM {view} d, LATERAL tokens(d.title_t) t")
+    read_table(spark, tables_dir, "search_docs").select("id", "title_t").createOrReplaceTempView("search_docs_titles")
+    return spark.sql("SELECT id, pos, token FROM tokens(TABLE(search_docs_titles))")
 
 
 def l2_norm(values: pd.Series) -> float:

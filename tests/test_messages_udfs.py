@@ -156,3 +156,29 @@ def test_aggregate_of_many_batches(spark, keep):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert got == pytest.approx({k: math.sqrt(v) for k, v in want.items()})
+
+
+def test_columns_have_the_canonical_texts_of_their_values():
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(1)
+    numbers = [*(rng.normal(size=300) * 10.0 ** rng.integers(-30, 30, 300)), 0.0, -0.0, 1e16, 1e15, 1e-4, 1e-5, np.inf, None]
+    columns = {"double": numbers, "float": np.float32([0.1, 16777216, 1e-7]), "bigint": [str(2**60 + 1), None, "-3"],
+               "int": [1, None, -7], "boolean": [True, None, False], "binary": [b"\xff\x00", b"", None],
+               "string": ["a|b", "", None, "é"]}
+    for kind, values in columns.items():
+        for part in (pd.Series(values), pd.Series(values)[:1], pd.Series(values)[:0], pd.Series([None])):
+            want = [U.canonical_text(v if not pd.isna(v) else None, kind) for v in part]
+            assert U.canonical_texts(part, kind).to_pylist() == want, kind
+
+
+def test_tokens_of_odd_texts(spark):
+    from cellar.functions.udfs import register_udtf
+
+    register_udtf(spark, "tokens", U.Tokens)
+    texts = {1: "  Two_words, ", 2: None, 3: "", 4: "--", 5: "É1 x", 6: "a"}
+    spark.createDataFrame([(str(i), t) for i, t in texts.items()], "id string, text string").createOrReplaceTempView("odd_texts")
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM tokens(TABLE(odd_texts))").collect())
+    assert got == [("1", 0, "two"), ("1", 1, "words"), ("5", 0, "é1"), ("5", 1, "x"), ("6", 0, "a")]
+    assert spark.sql("SELECT * FROM tokens(TABLE(SELECT * FROM odd_texts WHERE id IS NULL))").count() == 0
