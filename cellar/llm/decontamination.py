@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from cellar.llm.batches import by_text_size, with_columns, with_fields
+from cellar.session import work_dir
 
 #: Characters of benchmark text that tasks hold at a time; a larger benchmark takes more passes.
 BLOCK_CHARS = 1_000_000
@@ -223,7 +224,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tolerance: float = 0.
     Items of fewer than ``shortest`` characters must stand in it without edits, and not
     within longer words. Null and blank items are left out; items of equal text are all reported. Documents
     are searched whole, and those without text have no leaks. Documents are passed once
-    for each million characters of benchmark, and never shuffled. An input
+    for each million characters of benchmark, and never shuffled; what earlier passes
+    found is written to the session's shared folder, so that a task holds one part of the benchmark at a time. An input
     column named ``leaks`` is replaced.
     """
     leak = StructType([StructField("item_id", LongType()), StructField("edits", IntegerType())])
@@ -245,6 +247,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tolerance: float = 0.
 
         return docs.mapInArrow(run, with_fields(docs.schema, new))
 
+    spark = documents.sparkSession
     for n, items in enumerate(_blocks(benchmark)):
+        if n:
+            path = work_dir(spark, "leaks")
+            documents.write.parquet(path)
+            documents = spark.read.schema(documents.schema).parquet(path)
         documents = search(documents, items, n == 0)
     return documents

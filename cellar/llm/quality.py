@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from cellar.llm.batches import by_text_size, with_columns, with_fields
 from cellar.llm.words import text_bytes, word_hashes
+from cellar.session import work_dir
 
 #: Weights: the first half for words, the second for shapes.
 BUCKETS = 1 << 21
@@ -89,32 +90,30 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def telling_features(parts: list[tuple[np.ndarray, ...]], grade: np.ndarray, least_z: float) -> np.ndarray:
-    """Whether each bucket goes with some grade or better, or with less, by ``least_z`` standard deviations."""
-    n, sums, squares = len(grade), np.zeros(BUCKETS), np.full(BUCKETS, 1e-9)
-    better = np.array([grade >= k for k in range(1, int(grade.max(initial=1)) + 1)], float)
-    away = (better - better.mean(1, keepdims=True)) / np.maximum(better.std(1, keepdims=True), 1e-9)
-    together = np.zeros((len(away), BUCKETS))
-    for text, bucket, value in parts:
-        sums += np.bincount(bucket, value, BUCKETS)
-        squares += np.bincount(bucket, value**2, BUCKETS)
-        for total, a in zip(together, away):
-            total += np.bincount(bucket, value * a[text], BUCKETS)
+def telling_features(described: DataFrame, grades: dict[int, int], least_z: float) -> DataFrame:
+    """The buckets that go with some grade or better, or with less, by ``least_z`` standard deviations.
+
+    ``described`` has a row (text, grade, bucket, value) per feature of a text, and ``grades`` the number of texts of each grade.
+    """
+    n = sum(grades.values())
+    value, sums, tests = F.col("value").cast("double"), F.sum("value"), []
+    for k in range(1, max(1, *grades) + 1):
+        share = sum(c for g, c in grades.items() if g >= k) / n
+        away = F.when(F.col("grade") >= k, 1 - share).otherwise(-share) / max((share * (1 - share)) ** 0.5, 1e-9)
+        tests.append(F.abs(F.sum(value * away)))
     # Shapes nearly all texts have, so values are taken from their mean.
-    spread = np.sqrt(np.maximum(squares - sums**2 / n, 1e-9))
-    return (np.abs(together) >= least_z * spread).any(0) & (squares > 1e-6)
+    spread = F.sqrt(F.greatest(F.sum(value * value) - sums * sums / n, F.lit(1e-9)))
+    return described.groupBy("bucket").agg(
+        (F.greatest(*tests, F.lit(0.0)) >= least_z * spread).alias("telling")).where("telling").select("bucket")
 
 
-def fit(parts: list[tuple[np.ndarray, ...]], grade: np.ndarray, rounds: int = 500, least_z: float = 5.0,
+def fit(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, rounds: int = 500,
         sparsity: float = 1e-3) -> GradeModel:
     """Fit weights and thresholds to rated texts by likelihood, with a small penalty on the sum of absolute weights.
 
-    ``parts`` hold text number, bucket and value of all features, some texts in each. Only telling
-    features have a weight. The many chance words have none, so that long texts aren't judged by their length.
+    ``text``, ``bucket`` and ``value`` describe one feature each, and ``grade`` one text each.
     """
     n, last = len(grade), int(grade.max(initial=1))
-    telling = telling_features(parts, grade, least_z)
-    text, bucket, value = (np.concatenate(x) for x in zip(*[[x[telling[p[1]]] for x in p] for p in parts]))
     used, column = np.unique(bucket, return_inverse=True)
     share = np.array([(grade >= k).mean() for k in range(1, last + 1)]).clip(0.01, 0.99)
     thresholds = -np.log(share / (1 - share))
@@ -142,13 +141,18 @@ def fit(parts: list[tuple[np.ndarray, ...]], grade: np.ndarray, rounds: int = 50
     return GradeModel(weights, thresholds)
 
 
-def train(documents: DataFrame, ratings: DataFrame, sample: int = 8000) -> GradeModel:
+def train(documents: DataFrame, ratings: DataFrame, sample: int = 8000, least_z: float = 5.0) -> GradeModel:
     """Train on documents with ratings (doc_id, grade), grades from 0, the worst.
 
     Training uses the ``sample`` rated documents whose ids have the smallest
-    hashes, which bounds what reaches the driver; null grades don't count. Of a
+    hashes; null grades don't count. Of a
     doc_id with several ratings the lowest is taken. Without ratings, every text gets the same grade.
+
+    Only features that tell grades apart by ``least_z`` standard deviations have a weight. The many chance words have
+    none, so that long texts aren't judged by their length. They are left out where the texts are read, so that what
+    reaches the driver doesn't grow with the length of texts.
     """
+    spark, folder = documents.sparkSession, work_dir(documents.sparkSession, "ratings")
     rated = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").select("doc_id", F.col("grade").cast("int").alias("grade"))
     chosen = rated.groupBy("doc_id").agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     # At most ``sample`` rows.
@@ -162,16 +166,19 @@ def train(documents: DataFrame, ratings: DataFrame, sample: int = 8000) -> Grade
                 [batch.column(batch.schema.get_field_index("grade")), pa.ListArray.from_arrays(cuts, pa.array(bucket, pa.int32())),
                  pa.ListArray.from_arrays(cuts, pa.array(value, pa.float32()))], names=["grade", "buckets", "shares"])
 
-    found = texts.mapInArrow(describe, "grade int, buckets array<int>, shares array<float>").toArrow().combine_chunks()
-    if not found.num_rows:
+    described = texts.mapInArrow(describe, "grade int, buckets array<int>, shares array<float>")
+    described.withColumn("text", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    grade = stored.select("text", "grade").orderBy("text").toArrow()
+    if not grade.num_rows:
         return GradeModel(np.zeros(BUCKETS, np.float32), np.zeros(1))
-    parts, at = [], 0
-    for batch in found.to_batches(max_chunksize=500):
-        sizes = np.diff(batch["buckets"].offsets.to_numpy())
-        parts.append((np.repeat(np.arange(at, at + len(sizes), dtype=np.int32), sizes), batch["buckets"].flatten().to_numpy(),
-                      batch["shares"].flatten().to_numpy()))
-        at += len(sizes)
-    return fit(parts, found["grade"].to_numpy().astype(np.int64))
+    numbers, grade = grade["text"].to_numpy(), grade["grade"].to_numpy().astype(np.int64)
+    each = stored.select("text", "grade", F.inline(F.arrays_zip(F.col("buckets").alias("bucket"), F.col("shares").alias("value"))))
+    telling = telling_features(each, dict(enumerate(np.bincount(grade).tolist())), least_z)
+    # At most ``BUCKETS`` rows of one number.
+    found = each.join(F.broadcast(telling), "bucket").select("text", "bucket", "value").orderBy("text", "bucket").toArrow()
+    return fit(np.searchsorted(numbers, found["text"].to_numpy()), found["bucket"].to_numpy(),
+               found["value"].to_numpy().astype(float), grade)
 
 
 def grade(documents: DataFrame, model: GradeModel, column: str = "text") -> DataFrame:

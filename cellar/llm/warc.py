@@ -2,8 +2,8 @@
 
 Archives are written as one gzip member per record through Spark's text writer,
 so they land on any file system that Spark knows and a retried task leaves no
-doubled records. Its line separator is an empty gzip member, which readers of
-such files pass over.
+doubled records. Its lines hold some members each, and its line separator is an
+empty gzip member, which readers of such files pass over.
 
 The reader takes compressed and plain records. Where a record fails a check it
 searches on for the next gzip member or version line that holds a valid record,
@@ -30,6 +30,8 @@ from cellar.llm.batches import by_text_size
 MEMBER = b"\x1f\x8b\x08"
 NOTHING = gzip.compress(b"", mtime=0)
 VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
+#: Lines of each archive. One line holds the records of about a megabyte of pages.
+LINES = 1000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 #: What the reader returns: ``kind`` is "record" or "gap".
@@ -61,14 +63,26 @@ def _record(page: int | None, url: str | None, payload: bytes, sha1: bytes, late
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, path: str, records_per_file: int = 20_000) -> None:
+def _joined(members: list[bytes], limit: int) -> Iterator[bytes]:
+    """The members in order, joined up to ``limit`` bytes."""
+    held, size = [], 0
+    for m in members:
+        if held and size + len(m) > limit:
+            yield b"".join(held)
+            held, size = [], 0
+        held.append(m)
+        size += len(m)
+    yield b"".join(held)
+
+
+def write_archives(pages: DataFrame, path: str, file_bytes: int = 64 << 20) -> None:
     """Write one record per row of (page_id, url, html) as gzipped WARC files in the new folder ``path``.
 
     The payload is the html in UTF-8; a null html is an empty payload. Of the
     pages with equal payloads, that with the largest page_id is stored as a
     response and the others as revisits that refer to it; rows that repeat that
     page_id are stored as responses too. A null page_id ranks below all others.
-    Files hold at most ``records_per_file`` records. Other columns are ignored.
+    Files hold at most about ``file_bytes`` bytes, or one record if that is larger. Other columns are ignored.
     """
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -77,15 +91,22 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 20_000)
     latest = rows.groupBy("sha1").agg(F.max("page_id").alias("latest"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = size = 0
         for batch in by_text_size(batches, "payload"):
             columns = [batch.column(batch.schema.get_field_index(c)).to_pylist()
                        for c in ("page_id", "url", "payload", "sha1", "latest")]
             members = [gzip.compress(_record(*row, date), mtime=0) for row in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
-
-    members = rows.join(latest, "sha1").mapInArrow(pack, "member binary")
-    (members.select(F.col("member").cast("string")).write.option("encoding", "ISO-8859-1")
-     .option("lineSep", NOTHING.decode("latin-1")).option("maxRecordsPerFile", records_per_file).text(path))
+            for line in _joined(members, file_bytes):
+                if lines and size + len(line) > file_bytes:
+                    # Spark begins a file after so many lines. Empty ones fill up this file.
+                    yield pa.RecordBatch.from_arrays([pa.array([b""] * (LINES - lines), pa.binary())], names=["members"])
+                    lines = size = 0
+                yield pa.RecordBatch.from_arrays([pa.array([line], pa.binary())], names=["members"])
+                lines, size = (lines + 1, size + len(line)) if lines + 1 < LINES else (0, 0)
+
+    packed = rows.join(latest, "sha1").mapInArrow(pack, "members binary")
+    (packed.select(F.col("members").cast("string")).write.option("encoding", "ISO-8859-1")
+     .option("lineSep", NOTHING.decode("latin-1")).option("maxRecordsPerFile", LINES).text(path))
 
 
 def _parse(data: memoryview | bytes, start: int = 0) -> tuple[dict, int]:

@@ -76,6 +76,21 @@ def test_archives_round_trip(spark, tmp_path):
     assert sum(f.count(b"WARC/1.1\r\n") for f in files) == len(pages)
 
 
+def test_archives_are_cut_by_bytes(spark, tmp_path):
+    r = random.Random(8)
+    # Made-up pages that hardly compress; the last is larger than a file should be.
+    pages = [(i, "u", "".join(chr(r.randrange(33, 127)) for _ in range(n))) for i, n in enumerate([3000] * 40 + [10] * 40 + [30_000])]
+    path = str(tmp_path / "w")
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1), path, 10_000)
+    sizes = []
+    for f in glob.glob(path + "/part-*"):
+        with open(f, "rb") as x:
+            sizes.append(len(x.read().replace(warc.NOTHING, b"")))
+    assert len(sizes) > 12 and sorted(sizes)[-2] <= 10_000 < max(sizes) < 31_000
+    got = warc.stored_pages(warc.read_archives(spark, path)).orderBy("page_id").collect()
+    assert [(x.page_id, x.payload_bytes, x.payload_digest) for x in got] == [(i, len(t), digest(t.encode())) for i, _, t in pages]
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_salvage_of_damaged_archives(packed):
     texts = [f"page {i} ".encode() * 40 for i in range(5)]

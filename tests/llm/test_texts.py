@@ -8,6 +8,7 @@ import re
 import unicodedata
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,20 @@ def test_leaks_with_edits(spark):
     assert decontamination.find_leaks(frame(spark, texts), benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_large_benchmarks_are_searched_part_by_part(spark, monkeypatch):
+    r = random.Random(9)
+    items = ["".join(r.choices("etaoinshrdlu ", k=60)) for _ in range(12)]  # made-up items
+    texts = [f"{items[i]} and {items[-i]}" for i in range(12)] + ODD
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    leaks = lambda found: [(x.doc_id, x.leaks) for x in found.orderBy("doc_id").collect()]
+    want = leaks(decontamination.find_leaks(frame(spark, texts), benchmark))
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 200)
+    found = decontamination.find_leaks(frame(spark, texts), benchmark)
+    assert leaks(found) == want and sum(len(x) for _, x in want) == 22
+    # A task holds one part of the benchmark at a time.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_short_items_are_found_word_for_word(spark):
     # Made-up questions and texts.
     items = ["Who wrote Emma?", "2+2", "art", "什么是光", "a question of more than 25 characters", " "]
@@ -162,6 +177,28 @@ def test_grades_of_unseen_documents(spark, tables):
     assert all(a >= b for r in held for a, b in zip(r.tails, r.tails[1:]))
 
 
+def test_telling_features_equal_a_plain_count(spark):
+    r = random.Random(10)
+    grade = [r.randrange(3) for _ in range(200)]
+    # Made-up features: the first goes with the best grade, the second with the worst, the others with none.
+    rows = [(i, g, b, float(r.randrange(1, 4))) for i, g in enumerate(grade) for b in range(12)
+            if r.random() < (0.9 if b == 0 and g == 2 or b == 1 and g == 0 else 0.3)]
+    want = set()
+    for b in range(12):
+        value = np.zeros(200)
+        for i, _, _, v in (x for x in rows if x[2] == b):
+            value[i] = v
+        for k in (1, 2):
+            better = np.array(grade) >= k
+            together = (value * (better - better.mean()) / better.std()).sum()
+            if abs(together) >= 4 * value.std() * 200**0.5:
+                want.add(b)
+    each = spark.createDataFrame(rows, "text bigint, grade int, bucket int, value float")
+    counts = {g: grade.count(g) for g in range(3)}
+    assert {x.bucket for x in quality.telling_features(each, counts, 4.0).collect()} == want == {0, 1}
+    assert quality.telling_features(each.withColumn("grade", F.lit(0)), {0: 200}, 4.0).count() == 0
+
+
 def test_grading_without_ratings_or_text(spark):
     none = spark.createDataFrame([], "doc_id bigint, grade int")
     assert quality.select(frame(spark, ODD), none).count() == len(ODD)
