@@ -4,12 +4,13 @@ import json
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cellar.functions import scalar
 from cellar.plans import message_jobs
 from cellar.streaming import ingest, jobs
-from cellar.streaming.sinks import compact, read_batches, run_available
+from cellar.streaming.sinks import compact, read_batches, run_available, run_side_by_side
 from cellar.streaming.sources import message_stream
 from tests.oracle import rows_of_spark
 
@@ -58,6 +59,31 @@ def test_ingest_runs_until_stopped_and_resumes(spark, tmp_path):
     assert len(reasons) == sum(not good for *_, good in MESSAGES) and reasons[3] == "not a JSON object"
 
 
+def test_raw_ingestion_resumes_and_keeps_no_ids(spark, tmp_path):
+    landings, root = [str(tmp_path / f"landing{n}") for n in range(2)], str(tmp_path / "out")
+    for n, folder in enumerate(landings):
+        for at in range(0, 12, 3):  # each file repeats a message of the one before
+            land(spark, [("word_lines", str(i), n, i) for i in range(max(0, at - 1), at + 3)], folder)
+    streams = lambda: [message_stream(spark, folder, max_files_per_trigger=1) for folder in landings]
+    jobs.ingest_log(streams(), root, batches=1)
+    midway = jobs.logged_messages(spark, root).count()
+    jobs.ingest_log(streams(), root)
+    got = sorted((r.partition, r.offset, r.value.decode()) for r in jobs.logged_messages(spark, root).collect())
+    assert 0 < midway <= len(got) and got == [(n, i, str(i)) for n in range(2) for i in range(12)]
+    for n in "01":
+        assert "state" not in os.listdir(f"{root}/checkpoint/{n}") and {"0", "1", "2", "3"} <= set(os.listdir(f"{root}/checkpoint/{n}/commits"))
+
+
+def test_one_failed_stream_stops_the_others(spark, tmp_path):
+    land(spark, [("word_lines", "a", 0, 0)], str(tmp_path / "landing"))
+    stream = lambda: message_stream(spark, str(tmp_path / "landing"))
+    writers = {str(tmp_path / "good"): stream().writeStream.format("noop"),
+               str(tmp_path / "bad"): stream().select(F.raise_error(F.lit("broken"))).writeStream.format("noop")}
+    with pytest.raises(StreamingQueryException, match="broken"):
+        run_side_by_side(writers)
+    assert not spark.streams.active
+
+
 def test_compaction_changes_no_profile(spark, small_tables, tmp_path):
     landing, root, checkpoint = (str(tmp_path / n) for n in ("landing", "events", "checkpoint"))
     log = spark.read.parquet(f"{small_tables}/messages.parquet")
