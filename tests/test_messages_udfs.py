@@ -182,3 +182,11 @@ def test_tokens_of_odd_texts(spark):
     got = sorted(tuple(r) for r in spark.sql("SELECT * FROM tokens(TABLE(odd_texts))").collect())
     assert got == [("1", 0, "two"), ("1", 1, "words"), ("5", 0, "é1"), ("5", 1, "x"), ("6", 0, "a")]
     assert spark.sql("SELECT * FROM tokens(TABLE(SELECT * FROM odd_texts WHERE id IS NULL))").count() == 0
+
+
+def test_filtered_events_are_parsed_once(spark, small_tables):
+    from cellar.streaming.messages import of_topic, user_events
+
+    log = spark.read.parquet(f"{small_tables}/messages.parquet")
+    events = user_events(of_topic(log, "user_events")).where("event_time IS NOT NULL")
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
