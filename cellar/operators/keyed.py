@@ -255,7 +255,9 @@ def beside_moments(moments: DataFrame, base: DataFrame, changes: DataFrame, key:
     write = lambda number, stays: F.struct(number.alias("seq"), stays.alias("stays"), F.struct(*values).alias("row"))
     no_row = F.lit(None).cast(T.StructType([T.StructField("seq", changes.schema[seq].dataType), T.StructField("stays", T.BooleanType()),
                                             T.StructField("row", T.StructType([base.schema[v] for v in values]))]))
-    row = F.struct(*moments.columns)
+    # Keys and time travel once, as what the rows are laid out by.
+    held_by = {**{k: k for k in keys}, time: "_at"}
+    row = F.struct(*[c for c in moments.columns if c not in held_by])
     no_moment = F.lit(None).cast(moments.select(row.alias("m")).schema["m"].dataType)
     # A null time sorts first, so the base row precedes all changes; these precede rows of the same time.
     start = base.where(reduce(lambda a, b: a & b, known)).select(
@@ -266,4 +268,5 @@ def beside_moments(moments: DataFrame, base: DataFrame, changes: DataFrame, key:
     asked = moments.select(*keys, F.col(time).alias("_at"), F.lit(1).alias("_kind"), no_row.alias("_write"), row.alias("_row"))
     newest = running_agg(start.unionByName(later).unionByName(asked), keys, ["_at", "_kind"], "_write", "max", "_newest")
     stays = F.coalesce(F.col("_newest.stays"), F.lit(False)) & F.col("_at").isNotNull() & reduce(lambda a, b: a & b, known)
-    return newest.where("_kind = 1").select("_row.*", stays.alias("in_table"), F.when(stays, F.col("_newest.row")).alias("held"))
+    columns = [(F.col(held_by[c]).cast(moments.schema[c].dataType) if c in held_by else F.col("_row")[c]).alias(c) for c in moments.columns]
+    return newest.where("_kind = 1").select(*columns, stays.alias("in_table"), F.when(stays, F.col("_newest.row")).alias("held"))

@@ -82,6 +82,17 @@ def test_the_highest_number_by_then_decides(spark):
     assert sorted((x.id, x.in_table, x.held.n if x.held else None) for x in got) == want
 
 
+def test_moments_of_only_a_key_and_a_time(spark):
+    at = dt.datetime(2026, 1, 1)
+    got = keyed.beside_moments(
+        spark.createDataFrame([(at, "a"), (at, "a"), (None, "a"), (at, None)], "t timestamp, k string"),
+        spark.createDataFrame([("a", 1), (None, 2)], "k string, n int"),
+        spark.createDataFrame([], "seq int, op string, k string, n int, t timestamp"), "k", "seq", "t")
+    assert got.columns == ["t", "k", "in_table", "held"]
+    assert sorted(map(str, (tuple(x)[:3] for x in got.collect()))) == sorted(map(str, [
+        (at, "a", True), (at, "a", True), (None, "a", False), (at, None, False)]))
+
+
 def test_lines_without_a_place_or_price_still_count(spark):
     nan = float("nan")
     lines = spark.createDataFrame(

@@ -107,6 +107,25 @@ def test_running_max_and_min_brute_force(spark):
         assert got == want, op
 
 
+@pytest.mark.parametrize("partitions", [1, 6, 40])
+def test_running_sum_of_null_groups_and_equal_places(spark, partitions):
+    """Groups of two columns with nulls; the large ones cover several partitions, and many rows share a place."""
+    import random
+
+    from cellar.operators.relational import running_agg
+
+    r = random.Random(7)
+    rows = [(r.choice([None, None, "a", "b"]), r.choice([None, 1]), i // 3, r.choice([None, i])) for i in range(900)]
+    got = running_agg(spark.createDataFrame(rows, "g string, h int, o long, v long"), ["g", "h"], ["o"], "v", "sum",
+                      partitions=partitions).collect()
+    assert sorted(map(str, (tuple(x)[:4] for x in got))) == sorted(map(str, rows))
+    for g, h in {x[:2] for x in rows}:
+        own = [x for x in got if (x.g, x.h) == (g, h)]
+        for o in {x.o for x in own}:  # the last of the rows that share a place has seen them all
+            upto = [x[3] for x in rows if x[:2] == (g, h) and x[2] <= o and x[3] is not None]
+            assert max((x.running for x in own if x.o == o and x.running is not None), default=None) == (sum(upto) if upto else None)
+
+
 def test_running_max_keeps_every_row_through_a_range_write(spark, data_root, tmp_path):
     # At sf0.1 the segment ids are read by several plan branches; none may lose rows.
     import os

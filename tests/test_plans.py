@@ -8,6 +8,7 @@ import pytest
 
 from cellar.operators import archive as A
 from cellar.operators import cells as W
+from cellar.operators.relational import running_agg
 from cellar.plans import cell_jobs, function_jobs, keyed_jobs, search_jobs
 from cellar.sources.tables import read_table
 
@@ -92,3 +93,15 @@ def test_deletes_move_all_cells_once(spark, tables):
     scans = [i for i, x in enumerate(lines) if "FileScan" in x and "cells.parquet" in x and "value" in x.split("ReadSchema")[1]]
     shuffled = [i for i in scans if "IsNull(row_key)" not in lines[i]]
     assert len(shuffled) == 1 and "ReusedExchange" in p
+
+
+def test_running_totals_do_not_shuffle_the_rows_again(spark):
+    """What earlier partitions add is joined to the rows where they are."""
+    rows = spark.range(1000).selectExpr("id % 7 AS g", "id AS o", "id AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        p = plan(running_agg(rows, ["g"], ["o"], "v", "sum", partitions=6))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
