user_event_sessions: events are read and merged once, and few visits move again

Symptom: Visits wrote 73 MB of shuffle for 39 MB of message log, and read 100 MB.
Evidence: Finished and unfinished visits are two branches of the plan. Spark doesn't see that two dropDuplicates are the same, so each branch parsed and summed up all events. And nearly all visits moved again, as each first and last visit of a user's part counted as unfinished.
Fix: Messages are deduplicated by a plain aggregate, whose results Spark shares between branches. Only visits that touch the edge of a part are merged again: 1,192 rows, not 354,652.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 739 -> 526 s, shuffle 0.76 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 2439 -> 1582 s, shuffle 4.59 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 1342 -> 772 MB; with hot keys, at 1 GB of input CPU 645 -> 487 s, shuffle 0.76 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 352 -> 268 MB.

@@ -113,15 +113,15 @@ def sessions(events: DataFrame, group: str, time: str, gap: int, counts: dict[st
 
     Events within one stretch of length ``gap`` always belong together, so they are summed up first, in
     whatever order they came. What is left of a group is cut into parts of ``part``
-    stretches, which different tasks merge. Only the first and last session of a part can go on in
-    another; a last step merges these. So no task sees all events of a group.
+    stretches, which different tasks merge. Only a session in the first or last stretch of a part can go on in
+    another; a last step merges these few. So no task sees all events of a group.
     """
     t = F.col(time)
-    stretch = F.expr(f"`{time}` div {gap}") - F.when(t < 0, 1).otherwise(0)
-    short = events.groupBy(group, stretch.alias("_stretch")).agg(
+    whole = lambda name, by: F.expr(f"`{name}` div {by} - if(`{name}` % {by} < 0, 1, 0)")  # rounds down below zero, too
+    short = events.groupBy(group, whole(time, gap).alias("_stretch")).agg(
         F.min(t).alias("session_start"), F.max(t).alias("session_end"), *[c.alias(n) for n, c in counts.items()])
-    parts = _merged(short.withColumn("_part", F.expr(f"_stretch div {part}")).drop("_stretch"), [group, "_part"], gap)
-    last = F.max("_n").over(Window.partitionBy(group, "_part"))
-    marked = parts.withColumn("_edge", (F.col("_n") == 1) | (F.col("_n") == last))
+    merged = _merged(short.withColumn("_part", whole("_stretch", part)).drop("_stretch"), [group, "_part"], gap)
+    first, last = (F.pmod(whole(c, gap), F.lit(part)) for c in ("session_start", "session_end"))
+    edge = (first == 0) | (last == part - 1)
     columns = [group, "session_start", "session_end", *counts]
-    return marked.where("NOT _edge").select(*columns).union(_merged(marked.where("_edge").select(*columns), [group], gap).select(*columns))
+    return merged.where(~edge).select(*columns).union(_merged(merged.where(edge).select(*columns), [group], gap).select(*columns))

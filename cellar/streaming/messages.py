@@ -17,8 +17,13 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): redelivered copies count once."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    """One row per (topic, partition, offset): redelivered copies count once.
+
+    This is dropDuplicates written as an aggregate. A plan that uses the result twice then
+    computes what follows only once, since Spark doesn't see that two dropDuplicates are the same.
+    """
+    others = [F.first(c).alias(c) for c in messages.columns if c not in MESSAGE_ID]
+    return messages.groupBy(*MESSAGE_ID).agg(F.lit(1).alias("_one"), *others).select(*messages.columns)
 
 
 def of_topic(messages: DataFrame, topic: str) -> DataFrame:

@@ -107,6 +107,20 @@ def test_running_max_and_min_brute_force(spark):
         assert got == want, op
 
 
+def test_redelivered_messages_count_once(spark):
+    """Ids with nulls are ids too; a message without a value is one, and keeps its other columns."""
+    from cellar.streaming.messages import distinct_messages
+
+    rows = [("a", 0, 1, None, "x"), ("a", 0, 2, "v", None), ("a", 1, 1, "v", "x"), ("b", 0, 1, "v", "x"), (None, None, 1, "w", None)]
+    log = spark.createDataFrame(rows * 3, "topic string, partition int, offset bigint, value string, key string").select(
+        "value", "topic", "partition", "offset", "key")
+    got = distinct_messages(log)
+    assert got.columns == log.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, log.distinct().collect())) and got.count() == len(rows)
+    assert distinct_messages(log.select("offset", "partition", "topic")).count() == len(rows)
+    assert distinct_messages(log.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("partitions", [1, 6, 40])
 def test_running_sum_of_null_groups_and_equal_places(spark, partitions):
     """Groups of two columns with nulls; the large ones cover several partitions, and many rows share a place."""

@@ -9,7 +9,7 @@ import pytest
 from cellar.operators import archive as A
 from cellar.operators import cells as W
 from cellar.operators.relational import running_agg
-from cellar.plans import cell_jobs, function_jobs, keyed_jobs, search_jobs
+from cellar.plans import cell_jobs, function_jobs, keyed_jobs, message_jobs, search_jobs
 from cellar.sources.tables import read_table
 
 
@@ -105,3 +105,14 @@ def test_running_totals_do_not_shuffle_the_rows_again(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+
+
+def test_visits_parse_each_event_once(spark, tables):
+    """Finished visits and those cut at the edge of a part come from the same shuffle."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        p = plan(message_jobs.user_event_sessions(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum("from_json" in x for x in p.splitlines()) == 1 and "ReusedExchange" in p
